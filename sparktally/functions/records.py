@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Only the domain field of a record is materialized; the parser skips the rest.
 _RECORD_SCHEMA = "domain VARIANT"
 
+# A JSON object ends with its closing brace, optionally followed by JSON white space. The
+# parser stops after the first value, so this rejects records with text after the object.
+_OBJECT_END = r"\}[ \t\n\r]*$"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -15,7 +19,8 @@ def _col(c: str | Column) -> Column:
 
 def record_domain_field(value: str | Column) -> Column:
     """The raw `domain` field of a record as a VARIANT; NULL if the value is not a JSON object."""
-    return F.from_json(_col(value), _RECORD_SCHEMA).getField("domain")
+    v = _col(value)
+    return F.when(F.regexp_like(v, F.lit(_OBJECT_END)), F.from_json(v, _RECORD_SCHEMA).getField("domain"))
 
 
 def record_domain(value: str | Column) -> Column:
@@ -34,7 +39,8 @@ def record_domain(value: str | Column) -> Column:
 def record_problem(value: str | Column) -> Column:
     """Why a record yields no domain: 'not_object', 'no_domain', 'empty_domain', or NULL if it does."""
     field = record_domain_field(value)
-    parsed = F.try_parse_json(_col(value))
+    v = _col(value)
+    parsed = F.when(F.regexp_like(v, F.lit(_OBJECT_END)), F.try_parse_json(v))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     is_string = F.coalesce(F.schema_of_variant(field) == F.lit("STRING"), F.lit(False))
     domain = F.variant_get(field, "$", "string")
