@@ -299,6 +299,7 @@ LATEST_CELLS_SQL = "WITH" + RANK_CTE + "SELECT row_key, family, qualifier, value
 RANK_SLOTS_SQL = "WITH" + RANK_CTE + "SELECT row_key, slot, value FROM slots"
 EXTRACT_DOMAIN_SQL = "WITH" + RANK_CTE + "SELECT row_key, slot, domain FROM doms"
 DOMAIN_RANK_SQL = "WITH" + RANK_CTE + "SELECT domain, cnt FROM counts ORDER BY cnt DESC, domain"
+DOMAIN_COUNTS_SQL = "WITH" + RANK_CTE + "SELECT domain, cnt FROM counts"
 INVERT_PAIRS_SQL = "WITH" + RANK_CTE + "SELECT cnt AS key, domain AS value FROM counts"
 TOP_DOMAINS_SQL = (
     "WITH" + RANK_CTE + "SELECT CAST(row_number() OVER (ORDER BY cnt DESC, domain) AS INTEGER) AS place, "
