@@ -185,3 +185,79 @@ FROM text_lines
 WHERE NOT regexp_matches(file_path, '(^|/)[_.][^/]*$')
 GROUP BY file_path
 """
+
+
+def stored_counts(word_stats: DataFrame, family: str = "result", qualifier: str = "num") -> DataFrame:
+    """(row_key, value) of the current count cells of a word-count table."""
+    from sparktally.operators.cells import latest_cells, scan_column
+
+    cells = word_stats.where((F.col("family") == family) & (F.col("qualifier") == qualifier))
+    return scan_column(latest_cells(cells), family, qualifier)
+
+
+def stale_count_keys(word_stats: DataFrame, text_lines: DataFrame) -> DataFrame:
+    """(row_key, value): stored counts whose word is no longer a corpus token."""
+    words = corpus_word_counts(text_lines).select(F.col("word").alias("row_key"))
+    return stored_counts(word_stats).join(words, "row_key", "left_anti")
+
+
+def parse_count(text: str) -> F.Column:
+    """A stored count read as a decimal integer: optional sign and digits only, else NULL."""
+    c = F.col(text)
+    return F.when(c.rlike(r"^[+-]?[0-9]+$"), F.expr(f"try_cast({text} AS BIGINT)"))
+
+
+def count_diff(word_stats: DataFrame, text_lines: DataFrame) -> DataFrame:
+    """(word, old_cnt, new_cnt): stored counts against fresh corpus counts, word by word.
+
+    A full outer join on the word: words only stored get new_cnt NULL, words only in the
+    corpus get old_cnt NULL.
+    """
+    old = stored_counts(word_stats).select(F.col("row_key").alias("word"), parse_count("value").alias("old_cnt"))
+    new = corpus_word_counts(text_lines).withColumnRenamed("cnt", "new_cnt")
+    return old.join(new, "word", "full_outer").select("word", "old_cnt", "new_cnt")
+
+
+def run_stale_count_keys(spark: SparkSession, tables: str) -> DataFrame:
+    return stale_count_keys(read_table(spark, tables, "word_stats"), text_lines_of(spark, tables))
+
+
+def run_count_diff(spark: SparkSession, tables: str) -> DataFrame:
+    return count_diff(read_table(spark, tables, "word_stats"), text_lines_of(spark, tables))
+
+
+_STORED_CTE = """
+stored AS (
+  SELECT row_key, value FROM (SELECT DISTINCT * FROM word_stats WHERE family = 'result' AND qualifier = 'num')
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY version DESC, value DESC) = 1)
+"""
+STALE_COUNT_KEYS_SQL = (
+    "WITH" + CORPUS_CTE + "," + _STORED_CTE
+    + "SELECT row_key, value FROM stored WHERE row_key NOT IN (SELECT word FROM counts)"
+)
+COUNT_DIFF_SQL = (
+    "WITH" + CORPUS_CTE + "," + _STORED_CTE
+    + """SELECT coalesce(s.row_key, c.word) AS word,
+  CASE WHEN regexp_full_match(s.value, '[+-]?[0-9]+') THEN TRY_CAST(s.value AS BIGINT) END AS old_cnt,
+  c.cnt AS new_cnt
+FROM stored s FULL OUTER JOIN counts c ON s.row_key = c.word"""
+)
+
+
+def run_approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated number of distinct corpus words."""
+    from sparktally.operators.sketches import approx_distinct
+
+    return approx_distinct(corpus_tokens(text_lines_of(spark, tables)), "word", "distinct_words")
+
+
+# Heavy-hitter cut: a word is reported when it fills at least 0.075% of all token occurrences,
+# between the 0.05% that may never be reported and the 0.1% that must always be.
+HEAVY_HITTER_SHARE = 0.00075
+
+
+def run_approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The corpus words that fill at least a fixed share of all tokens, with their counts."""
+    from sparktally.operators.sketches import heavy_hitters
+
+    return heavy_hitters(corpus_word_counts(text_lines_of(spark, tables)), HEAVY_HITTER_SHARE)

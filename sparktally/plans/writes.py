@@ -214,7 +214,7 @@ def run_seqfile_sink(spark: SparkSession, tables: str) -> DataFrame:
     return read_pairs_seqfile(spark, path, "domain", "cnt")
 
 
-def read_word_count_text(spark: SparkSession, path: str) -> DataFrame:
+def read_word_count_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """(word, cnt) from a folder of word<TAB>count lines."""
     pairs = parse_pairs_text(read_lines(spark, path), "word", "cnt")
     return pairs.select("word", F.col("cnt").cast("bigint").alias("cnt"))
@@ -282,3 +282,26 @@ TABLE_EXPORT_TEXT_SQL = (
     + f") AS value FROM {_current('sentence_cells')}"
 )
 TEXT_SINK_SQL = f"SELECT word || chr(9) || CAST(cnt AS VARCHAR) AS value FROM {_CORPUS_COUNTS}"
+
+
+def word_count_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Counts every word in the files of folder `source` and writes `word<TAB>count` lines,
+    sorted by word, into the new folder `target`; fails without writing if `target` exists.
+
+    Hidden files are skipped and compressed files decompressed. Returns the written counts
+    read back, ordered by word.
+    """
+    from sparktally.operators.text import tokenize
+    from sparktally.sources.dumps import spread
+
+    lines = spread(read_lines(spark, source))
+    counts = tokenize(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    write_pairs_text(counts.orderBy("word"), "word", "cnt", target)
+    return read_word_count_text(spark, target).orderBy("word")
+
+
+def merge_word_count_outputs(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Merges several `word<TAB>count` output folders into one (word, cnt) by summing."""
+    from sparktally.plans.corpus import merge_word_counts
+
+    return merge_word_counts(read_word_count_text(spark, folders))

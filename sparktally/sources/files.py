@@ -17,13 +17,14 @@ _TEXT_WRITABLE = "org.apache.hadoop.io.Text"
 _INT_WRITABLE = "org.apache.hadoop.io.IntWritable"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line (column `value`) of the files of a folder, file or glob, recursively.
 
     Files whose base name starts with '_' or '.' are skipped, empty lines are rows, and
     .gz/.bz2 files are decompressed transparently.
     """
-    return spark.read.option("recursiveFileLookup", "true").text(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    return spark.read.option("recursiveFileLookup", "true").text(paths)
 
 
 def write_lines(df: DataFrame, column: str | Column, path: str) -> None:
