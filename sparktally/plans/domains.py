@@ -336,6 +336,10 @@ DOMAIN_RANK_BY_DAY_SQL = (
     "WITH" + _OBS_CTE + "SELECT CAST(to_timestamp(version / 1000) AS DATE) AS day, domain, count(*) AS cnt "
     "FROM obs_dom WHERE domain <> '' GROUP BY ALL"
 )
+DOMAIN_RANK_BY_HOUR_SQL = (
+    "WITH" + _OBS_CTE + "SELECT make_timestamp((version // 3600000) * 3600000000) AS hour_start, domain, "
+    "count(*) AS cnt FROM obs_dom WHERE domain <> '' GROUP BY ALL"
+)
 DOMAIN_RANK_DELTA_SQL = f"""
 WITH snaps AS (
   SELECT 'then' AS snap, * FROM rank_cells WHERE version < {DELTA_AS_OF_MS}
