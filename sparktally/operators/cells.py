@@ -136,23 +136,23 @@ def table_census(dump: DataFrame) -> DataFrame:
 def version_trim(dump: DataFrame, max_versions: dict[str, int | None]) -> DataFrame:
     """Keeps the newest `max_versions[family]` distinct versions of every cell.
 
-    Versions order by version descending, then value descending. A family mapped to None keeps
-    all versions; families not in the mapping are dropped. Each family is trimmed with a literal
-    limit, which lets Spark cut every partition to that many rows per cell before the shuffle,
-    so a cell with a huge history does not travel whole.
+    Versions order by version descending, then value descending; exact repeats count once. A
+    family mapped to None keeps all versions; families not in the mapping are dropped. Each
+    family is trimmed with a literal limit on a dense rank, which lets Spark cut every map
+    partition to that many versions per cell before the one shuffle by cell; the repeats are
+    then removed within that partitioning, without another shuffle.
     """
     from pyspark.sql import Window
 
-    rows = stored_rows(dump)
     parts = []
     for family, limit in sorted(max_versions.items()):
-        fam = rows.where(F.col("family") == family)
+        fam = dump.select(*CELL_COLUMNS).where(F.col("family") == family)
         if limit is not None:
             w = Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc(), F.col("value").desc())
-            fam = fam.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= F.lit(int(limit))).drop("_n")
-        parts.append(fam)
+            fam = fam.withColumn("_n", F.dense_rank().over(w)).where(F.col("_n") <= F.lit(int(limit))).drop("_n")
+        parts.append(fam.distinct())
     if not parts:
-        return rows.where(F.lit(False))
+        return dump.select(*CELL_COLUMNS).where(F.lit(False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -37,8 +37,14 @@ def rank_slots(cells: DataFrame, n: int = SLOTS, prefix: str = SLOT_PREFIX) -> D
 
 
 def with_domain(df: DataFrame, value: str = "value", domain: str = "domain") -> DataFrame:
-    """Adds the decoded domain and keeps only rows whose record yields a non-empty one."""
-    return df.withColumn(domain, record_domain(value)).where(F.col(domain) != F.lit(""))
+    """Adds the decoded domain and keeps only rows whose record yields a non-empty one.
+
+    The domain is produced by a one-element generator: Catalyst does not inline a generator's
+    output into the filter above it, so each record is parsed once instead of once for the
+    filter and again for the projection.
+    """
+    decoded = df.select("*", F.explode(F.array(record_domain(value))).alias(domain))
+    return decoded.where(F.col(domain) != F.lit(""))
 
 
 def slot_domains(cells: DataFrame, n: int = SLOTS) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.operators.cells import latest_cells
 from sparktally.operators.counts import count_by_key
 from sparktally.operators.puts import batch_report, dedup_puts, late_puts, valid_puts, with_reason
 from sparktally.session import new_work_folder
@@ -37,12 +36,21 @@ def split_put_log(puts: DataFrame, families: DataFrame, accepted_path: str, quar
     return accepted.unionByName(rejected)
 
 
-def current_versions(spark: SparkSession, tables: str, names=KEYED_TABLES) -> DataFrame:
-    """(table_name, row_key, family, qualifier, version) of the current cells of each dump."""
-    parts = [
-        latest_cells(read_table(spark, tables, n)).select(F.lit(n).alias("table_name"), "row_key", "family", "qualifier", "version")
-        for n in names
-    ]
+def current_versions(spark: SparkSession, tables: str, cells: DataFrame | None = None, names=KEYED_TABLES) -> DataFrame:
+    """(table_name, row_key, family, qualifier, version): the newest stored version per cell.
+
+    With `cells` (target, row_key, family, qualifier), only those cells are looked up: each dump
+    is first semi-joined with them, so the aggregation touches only the rows of cells that
+    received puts rather than whole tables.
+    """
+    key = ["row_key", "family", "qualifier"]
+    parts = []
+    for n in names:
+        dump = read_table(spark, tables, n)
+        if cells is not None:
+            dump = dump.join(cells.where(F.col("target") == n).select(*key).distinct(), key, "left_semi")
+        newest = dump.groupBy(*key).agg(F.max("version").alias("version"))
+        parts.append(newest.select(F.lit(n).alias("table_name"), *key, "version"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -69,7 +77,7 @@ def run_batch_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_late_puts(spark: SparkSession, tables: str) -> DataFrame:
     valid = valid_puts(put_log(spark, tables), table_families(spark, tables))
-    return late_puts(valid, current_versions(spark, tables))
+    return late_puts(valid, current_versions(spark, tables, valid))
 
 
 # DuckDB statements over the same tables stating what the put-log jobs return.
