@@ -89,17 +89,18 @@ class KeyedStore:
         """The highest version ever written to the table, kept as a table property."""
         return int(self._properties(name).get(NEWEST_VERSION_PROPERTY, "0") or 0)
 
-    def _record_newest(self, name: str, rows: DataFrame) -> None:
-        """Raises the recorded newest version to the highest version in `rows`.
+    def _record_newest(self, name: str, rows: DataFrame) -> int:
+        """Raises the recorded newest version to the highest version in `rows`; returns the row count.
 
         `rows` is a batch about to be written; its maximum is one small aggregate, so the
         table never has to be scanned to find a version newer than everything stored.
         """
-        top = rows.agg(F.max("version")).first()[0]
+        top, n = rows.agg(F.max("version"), F.count(F.lit(1))).first()
         if top is not None and int(top) > self.newest_version(name):
             self.spark.sql(
                 f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{NEWEST_VERSION_PROPERTY}' = '{int(top)}')"
             )
+        return int(n)
 
     def next_version(self, name: str) -> int:
         """A version newer than every stored one: the current time in ms, or the newest plus one."""
@@ -135,16 +136,16 @@ class KeyedStore:
         if "version" not in batch.columns:
             batch = batch.withColumn("version", F.lit(version if version is not None else self.next_version(name)))
         valid, rejected = self.split_batch(name, batch.select(*CELL_COLUMNS))
-        self._record_newest(name, valid)
-        valid.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
+        if self._record_newest(name, valid):
+            valid.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
         return rejected
 
     def load(self, name: str, dump: DataFrame) -> None:
         """Bulk-loads stored versions, as a dump holds them, keeping the declared families only."""
         fams = self.families(name)
         rows = dump.where(F.col("family").isin(fams))
-        self._record_newest(name, rows)
-        rows.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
+        if self._record_newest(name, rows):
+            rows.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
 
     def compact(self, name: str, keep_all_versions: bool = False) -> str:
         """Rewrites a table to its current cells, or to its declared versions per family.

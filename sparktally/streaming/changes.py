@@ -1,48 +1,67 @@
-"""A stateful operator that tracks the newest value per key and emits the changes.
+"""Tracking the newest value per key across micro-batches, with retractions.
 
-For each key the state holds the newest (version, value) seen so far: the highest version,
-ties going to the greatest value. When a micro-batch brings a newer one, the operator emits a
-retraction (-1) of the value it replaces and an addition (+1) of the new value. Summing the
-signed rows of any report computed from the values gives the report over the newest values,
-however late or out of order the rows arrive, with state of one row per key.
+A key's newest value is its highest (version, value). Each micro-batch is merged with a
+Parquet table of the values seen in earlier batches: where the batch brings a newer value, the
+merge emits a retraction (-1) of the value it replaces and an addition (+1) of the new one, and
+the new value is appended to the table. Summing the signed rows of a report computed from the
+values gives that report over the newest values, however late or out of order rows arrive.
+
+Rows written by a batch carry its batch id, and a batch reads only the rows of earlier batches,
+so a batch that is retried after a failure computes the same changes and overwrites its own
+earlier output. Everything runs as DataFrame joins and aggregates in the JVM.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
+
+from sparktally.sources.files import path_exists
+
 
+def apply_newest_values(
+    batch: DataFrame,
+    seen: str,
+    key: Sequence[str],
+    epoch: int,
+    emit: Callable[[DataFrame], None],
+    partition: str | None = None,
+    version: str = "version",
+    value: str = "value",
+) -> None:
+    """Passes the signed changes (*key, version, value, sign) that `batch` makes to `emit`,
+    then records the batch's newest values in the folder `seen` under `epoch`.
 
-def newest_value_changes(stream: DataFrame, key: Sequence[str], version: str = "version", value: str = "value") -> DataFrame:
-    """Signed changes (*key, version, value, sign) of the newest value of each key."""
+    With `partition`, a column derived from the key, `seen` is partitioned by it and only the
+    partitions the batch touches are read. Their distinct values in one batch are brought to the
+    driver, so the column must have a small domain per batch (a calendar day, for instance).
+    """
+    spark = batch.sparkSession
     key = list(key)
-    fields = [stream.schema[k] for k in key]
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-    out_schema = f"{key_ddl}, {version} bigint, {value} string, sign int"
-    state_schema = "version bigint, value string"
-
-    def update(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            top = pdf.sort_values([version, value], ascending=False, kind="stable").iloc[0]
-            cand = (int(top[version]), str(top[value]))
-            if best is None or cand > best:
-                best = cand
-        old = tuple(state.get) if state.exists else None
-        if best is None or (old is not None and best <= (int(old[0]), str(old[1]))):
-            return
-        rows = []
-        if old is not None:
-            rows.append((*k, int(old[0]), str(old[1]), -1))
-        rows.append((*k, best[0], best[1], 1))
-        state.update(best)
-        yield pd.DataFrame(rows, columns=[*key, version, value, "sign"])
-
-    return stream.groupBy(*key).applyInPandasWithState(
-        update, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    carry = [partition] if partition and partition not in key else []
+    newest = batch.groupBy(*key, *carry).agg(F.max(F.struct(version, value)).alias("_new"))
+    if path_exists(spark, seen):
+        earlier = spark.read.parquet(seen).where(F.col("epoch") < F.lit(epoch))
+        if partition:
+            touched = [r[0] for r in newest.select(partition).distinct().collect()]
+            earlier = earlier.where(F.col(partition).isin(touched))
+        old = earlier.groupBy(*key).agg(F.max(F.struct(version, value)).alias("_old"))
+        merged = newest.join(old, key, "left")
+    else:
+        merged = newest.withColumn("_old", F.lit(None).cast(newest.schema["_new"].dataType))
+    changed = merged.where(F.col("_old").isNull() | (F.col("_new") > F.col("_old"))).persist()
+    try:
+        added = changed.select(*key, F.col("_new.version").alias(version), F.col("_new.value").alias(value), F.lit(1).alias("sign"))
+        removed = changed.where(F.col("_old").isNotNull()).select(
+            *key, F.col("_old.version").alias(version), F.col("_old.value").alias(value), F.lit(-1).alias("sign")
+        )
+        emit(added.unionByName(removed))
+        rows = changed.select(*key, *carry, F.col("_new.version").alias(version), F.col("_new.value").alias(value))
+        parts = [partition, "epoch"] if partition else ["epoch"]
+        rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy(*parts).parquet(seen)
+    finally:
+        changed.unpersist()

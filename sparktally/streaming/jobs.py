@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparktally.operators.puts import dedup_puts, with_reason
-from sparktally.operators.slots import slot_rows, utc_hour, with_domain
+from sparktally.operators.slots import slot_rows, utc_day, utc_hour, with_domain
+from sparktally.sources.files import path_exists
 from sparktally.operators.text import tokenize
 from sparktally.plans.writes import put_counts
 from sparktally.sources.store import KeyedStore
-from sparktally.streaming.changes import newest_value_changes
+from sparktally.streaming.changes import apply_newest_values
 
 PUT_LOG_SCHEMA = (
     "put_id BIGINT, batch_id BIGINT, target STRING, row_key STRING, family STRING, qualifier STRING, "
@@ -118,26 +119,30 @@ def start_domain_rank_stream(
     """Maintains domain slot counts over current cells while crawl versions stream in.
 
     A newer version of a slot cell retracts the domain of the value it replaces. Each batch's
-    signed domain changes are written to `deltas` under the batch id; with a `store`, the new
-    totals of the touched domains are upserted into RESULT:NUM of its domain_stats table.
+    signed domain changes are written to `deltas` under the batch id; the newest value of every
+    slot cell is kept beside them in `deltas`/_cells. With a `store`, the new totals of the
+    touched domains are upserted into RESULT:NUM of its domain_stats table.
     """
-    rows = slot_rows(spark.readStream.schema(CELLS_SCHEMA).parquet(source))
-    changes = newest_value_changes(rows.select("row_key", "qualifier", "version", "value"), ["row_key", "qualifier"])
+    rows = slot_rows(spark.readStream.schema(CELLS_SCHEMA).parquet(source)).select("row_key", "qualifier", "version", "value")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        signed = with_domain(batch).groupBy("domain").agg(F.sum("sign").cast("bigint").alias("delta"))
-        _write_epoch(signed, deltas, epoch)
-        if store is not None:
-            touched = spark.read.parquet(deltas).where(F.col("epoch") == epoch).select("domain")
+        def emit(changes: DataFrame) -> None:
+            signed = with_domain(changes).groupBy("domain").agg(F.sum("sign").cast("bigint").alias("delta"))
+            _write_epoch(signed, f"{deltas}/counts", epoch)
+
+        apply_newest_values(batch, f"{deltas}/_cells", ["row_key", "qualifier"], epoch, emit)
+        if store is not None and path_exists(spark, f"{deltas}/counts"):
+            touched = spark.read.parquet(f"{deltas}/counts").where(F.col("epoch") == epoch).select("domain")
             totals = read_domain_counts(spark, deltas, keep_zero=True).join(touched, "domain", "left_semi")
             put_counts(store, "domain_stats", totals, "domain", "cnt", "RESULT", "NUM")
 
-    return _writer(changes, checkpoint, once).outputMode("append").foreachBatch(apply).start()
+    return _writer(rows, checkpoint, once).outputMode("append").foreachBatch(apply).start()
 
 
 def read_domain_counts(spark: SparkSession, deltas: str, keep_zero: bool = False) -> DataFrame:
     """(domain, cnt): the sum of all signed changes per domain."""
-    totals = spark.read.parquet(deltas).groupBy("domain").agg(F.sum("delta").cast("bigint").alias("cnt"))
+    changes = spark.read.parquet(f"{deltas}/counts")
+    totals = changes.groupBy("domain").agg(F.sum("delta").cast("bigint").alias("cnt"))
     return totals if keep_zero else totals.where(F.col("cnt") > 0)
 
 
@@ -148,23 +153,27 @@ def start_hourly_domain_stream(spark: SparkSession, source: str, checkpoint: str
 
     An observation is a stored slot row keyed by (row_key, qualifier, version); repeats count
     once and a greater value at the same key replaces the smaller one, retracting it. No
-    watermark is needed because the state is one row per observation key and counts are
-    additive deltas per (hour, domain).
+    watermark is needed: counts are additive deltas per (hour, domain), and the observations
+    seen so far are kept partitioned by crawl day, so a late row reads only its own day.
     """
-    rows = slot_rows(spark.readStream.schema(CELLS_SCHEMA).parquet(source))
-    # The version is part of the key, so the tracked "version" is constant and value decides.
-    keyed = rows.select("row_key", "qualifier", F.col("version").alias("observed"), F.lit(0).cast("bigint").alias("version"), "value")
-    changes = newest_value_changes(keyed, ["row_key", "qualifier", "observed"])
+    rows = slot_rows(spark.readStream.schema(CELLS_SCHEMA).parquet(source)).select(
+        "row_key", "qualifier", F.col("version").alias("observed"), F.lit(0).cast("bigint").alias("version"), "value",
+        utc_day("version").alias("day"),
+    )
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        hourly = with_domain(batch).withColumn("hour_start", utc_hour("observed"))
-        signed = hourly.groupBy("hour_start", "domain").agg(F.sum("sign").cast("bigint").alias("delta"))
-        _write_epoch(signed, deltas, epoch)
+        def emit(changes: DataFrame) -> None:
+            hourly = with_domain(changes).withColumn("hour_start", utc_hour("observed"))
+            signed = hourly.groupBy("hour_start", "domain").agg(F.sum("sign").cast("bigint").alias("delta"))
+            _write_epoch(signed, f"{deltas}/counts", epoch)
+
+        apply_newest_values(batch, f"{deltas}/_observations", ["row_key", "qualifier", "observed"], epoch, emit, partition="day")
 
-    return _writer(changes, checkpoint, once).outputMode("append").foreachBatch(apply).start()
+    return _writer(rows, checkpoint, once).outputMode("append").foreachBatch(apply).start()
 
 
 def read_hourly_domain_counts(spark: SparkSession, deltas: str) -> DataFrame:
     """(hour_start, domain, cnt) from the signed hourly changes."""
-    totals = spark.read.parquet(deltas).groupBy("hour_start", "domain").agg(F.sum("delta").cast("bigint").alias("cnt"))
+    changes = spark.read.parquet(f"{deltas}/counts")
+    totals = changes.groupBy("hour_start", "domain").agg(F.sum("delta").cast("bigint").alias("cnt"))
     return totals.where(F.col("cnt") > 0)
