@@ -135,13 +135,33 @@ def run_counts_upsert(spark: SparkSession, tables: str) -> DataFrame:
     return upsert_word_counts(spark, tables, corpus_word_counts(text_lines_of(spark, tables)))
 
 
-def run_table_word_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Counts the words of the current content:'' column of the sentence table into word_stats."""
+def column_word_counts(cells: DataFrame, family: str = "content", qualifier: str = "") -> DataFrame:
+    """(word, cnt) over the current values of one column of a keyed table's stored rows.
+
+    Only that column is read: the family and qualifier filters reach the scan (and the family
+    partition of a stored table) before the merge to current values.
+    """
     from sparktally.operators.text import tokenize
     from sparktally.plans.cells import column_values
 
-    texts = column_values(read_table(spark, tables, "sentence_cells"), "content", "")
-    counts = tokenize(texts, "value").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    texts = column_values(cells, family, qualifier)
+    return tokenize(texts, "value").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def table_word_count(
+    store: KeyedStore, source: str, target: str, family: str = "content", qualifier: str = "",
+    out_family: str = "result", out_qualifier: str = "num",
+) -> DataFrame:
+    """Counts the words of one column of table `source` and upserts each count, as decimal
+    text, into out_family:out_qualifier of table `target`. Returns rejected rows (empty words
+    cannot occur, so normally none). A rerun writes the same values again and changes nothing."""
+    counts = column_word_counts(store.stored(source), family, qualifier)
+    return put_counts(store, target, counts, "word", "cnt", out_family, out_qualifier)
+
+
+def run_table_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts the words of the current content:'' column of the sentence table into word_stats."""
+    counts = column_word_counts(read_table(spark, tables, "sentence_cells"))
     return upsert_word_counts(spark, tables, counts)
 
 
@@ -165,18 +185,31 @@ def run_corrupt_rank_records(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path).select("row_key", "slot", "value", "reason")
 
 
-def rank_domains_to_table(spark: SparkSession, dump: DataFrame, store: KeyedStore, work: str) -> None:
-    """Counts domain slots into an intermediate SequenceFile, then upserts RESULT:NUM per domain.
+def rank_domains_to_table(
+    spark: SparkSession, dump: DataFrame, store: KeyedStore, work: str, target: str = "domain_stats"
+) -> None:
+    """Counts domain slots into an intermediate SequenceFile, then upserts RESULT:NUM per domain
+    into table `target` of `store`.
 
-    The intermediate folder is deleted only after both stages succeed; any failure fails the job.
+    The two stages of the original two-job design stay visible: the counts are materialized as a
+    Text/IntWritable SequenceFile under `work`, which the upsert reads. The intermediate folder
+    is deleted only after both stages succeed; any failure fails the job.
     """
     seq = f"{work}/domain-counts.seq"
     write_pairs_seqfile(domain_counts(current_domains(dump)), "domain", "cnt", seq)
     counts = read_pairs_seqfile(spark, seq, "domain", "cnt")
-    put_counts(store, "domain_stats", counts, "domain", "cnt", "RESULT", "NUM")
+    put_counts(store, target, counts, "domain", "cnt", "RESULT", "NUM")
     remove_own_folder(spark, seq)
 
 
+def domain_rank_table(store: KeyedStore, source: str, target: str, work: str) -> DataFrame:
+    """Domain ranking between stored tables: counts the domains of `source`'s current slots into
+    RESULT:NUM of `target`, and returns the counts most frequent first."""
+    dump = store.stored(source)
+    rank_domains_to_table(store.spark, dump, store, work, target)
+    return domain_rank(dump)
+
+
 def run_domain_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Domain slot counts, most frequent first, also upserted into domain_stats."""
     work = new_work_folder(spark, "domain-rank")

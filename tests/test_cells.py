@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,3 +152,35 @@ def test_late_put_loses(spark, store):
     store.put("t", spark.createDataFrame([("k", "c", "", "old", 50)], SCHEMA))
     assert store.current("t").first().value == "new"
     assert store.current("t").where(F.col("version") == 100).count() == 1
+
+
+def test_table_word_count_between_stored_tables(spark, scratch):
+    from sparktally.plans.writes import table_word_count
+
+    from .test_text import SEED
+
+    s = KeyedStore(spark, scratch)
+    s.create("word", ["content"])
+    s.create("stat", ["result"])
+    s.put("word", spark.createDataFrame([(str(i + 1), "content", None, t) for i, t in enumerate(SEED)],
+                                        "row_key string, family string, qualifier string, value string"))
+    table_word_count(s, "word", "stat")
+    got = {r.row_key: r.value for r in s.current("stat").collect()}
+    assert len(got) == 24 and got["Hadoop"] == "5" and got["The"] == "2"
+    table_word_count(s, "word", "stat")
+    assert {r.row_key: r.value for r in s.current("stat").collect()} == got
+
+
+def test_domain_rank_table_between_stored_tables(spark, scratch):
+    from sparktally.plans.writes import domain_rank_table
+
+    s = KeyedStore(spark, scratch)
+    s.create("pages", ["DATA", "META"])
+    s.create("result", ["RESULT"])
+    rows = [("q1", "DATA", "RANK_1", '{"domain":"a"}', 1), ("q1", "DATA", "RANK_2", '{"domain":"a"}', 1),
+            ("q2", "DATA", "RANK_1", '{"domain":"b"}', 1), ("q2", "META", "RANK_1", '{"domain":"z"}', 1)]
+    s.put("pages", spark.createDataFrame(rows, SCHEMA))
+    ranked = [tuple(r) for r in domain_rank_table(s, "pages", "result", f"{scratch}/work").collect()]
+    assert ranked == [("a", 2), ("b", 1)]
+    assert {r.row_key: r.value for r in s.current("result").collect()} == {"a": "2", "b": "1"}
+    assert not os.path.exists(f"{scratch}/work/domain-counts.seq")
