@@ -41,7 +41,14 @@ def apply_newest_values(
     spark = batch.sparkSession
     key = list(key)
     carry = [partition] if partition and partition not in key else []
-    newest = batch.groupBy(*key, *carry).agg(F.max(F.struct(version, value)).alias("_new"))
+    newest = batch.groupBy(*key, *carry).agg(F.max(F.struct(version, value)).alias("_new")).persist()
+    try:
+        _merge(newest, spark, seen, key, carry, epoch, emit, partition, version, value)
+    finally:
+        newest.unpersist()
+
+
+def _merge(newest, spark, seen, key, carry, epoch, emit, partition, version, value) -> None:
     if path_exists(spark, seen):
         earlier = spark.read.parquet(seen).where(F.col("epoch") < F.lit(epoch))
         if partition:
@@ -59,6 +66,9 @@ def apply_newest_values(
         )
         emit(added.unionByName(removed))
         rows = changed.select(*key, *carry, F.col("_new.version").alias(version), F.col("_new.value").alias(value))
+        if partition:
+            # Each task then writes few partition folders, not one file in every folder it holds.
+            rows = rows.repartitionByRange(partition, *key)
         parts = [partition, "epoch"] if partition else ["epoch"]
         rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
