@@ -21,7 +21,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     that already has enough splits is returned unchanged and costs nothing extra.
     """
     spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or spark.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's own splits
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
