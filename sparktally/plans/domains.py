@@ -22,6 +22,7 @@ from sparktally.operators.cells import (
     split_points,
 )
 from sparktally.operators.counts import by_count_order, invert_pairs, sort_by_count, top_k
+from sparktally.functions.records import record_domain
 from sparktally.operators.slots import (
     RESULT_FAMILY,
     SLOTS,
@@ -157,6 +158,65 @@ def family_to_map(dump: DataFrame, family: str = "META") -> DataFrame:
     )
 
 
+def domain_rank_by_engine(dump: DataFrame, engine_family: str = "META", engine_qualifier: str = "engine") -> DataFrame:
+    """(engine, domain, cnt): current domain slot counts per search engine of the keyword.
+
+    The engine is the keyword's current META:engine value, kept exactly ('web' and 'Web' differ);
+    a keyword without one counts under NULL. Slots and engines come out of one merge to current
+    cells; each keyword has one engine cell and at most 20 slots, so the join by row key is
+    bounded per key even for a keyword with a long history.
+    """
+    wanted = (F.col("family") == RESULT_FAMILY) & F.col("qualifier").isin(slot_qualifiers()) | (
+        (F.col("family") == engine_family) & (F.col("qualifier") == engine_qualifier)
+    )
+    cur = latest_cells(dump.where(wanted))
+    engines = cur.where(F.col("family") == engine_family).select("row_key", F.col("value").alias("engine"))
+    domains = slot_domains(cur.where(F.col("family") == RESULT_FAMILY))
+    joined = domains.join(engines, "row_key", "left")
+    return joined.groupBy("engine", "domain").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def keyword_churn(dump: DataFrame, n: int = SLOTS) -> DataFrame:
+    """(row_key, newest_version, previous_version, changed_slots) for keywords with two crawls.
+
+    A crawl is a version at which the keyword stored at least one slot row. For its two newest
+    crawls, a slot's domain is the decoded domain stored at that version (greatest value if a
+    version holds two), or NULL when the slot is absent or undecodable; changed_slots counts the
+    slots 1..n whose domain differs between the two crawls, NULL-safely. Only the two newest
+    versions per keyword are kept, with a limit Spark applies in every partition before the
+    shuffle, so a keyword crawled very often costs no more than one crawled twice.
+    """
+    from pyspark.sql import Window
+
+    obs = slot_rows(dump, n).groupBy("row_key", "slot", "version").agg(F.max("value").alias("value"))
+    newest = Window.partitionBy("row_key").orderBy(F.col("version").desc())
+    two = obs.withColumn("_crawl", F.dense_rank().over(newest)).where(F.col("_crawl") <= F.lit(2))
+    two = two.select("*", F.explode(F.array(record_domain_or_null("value"))).alias("domain"))
+    per_slot = two.groupBy("row_key", "slot").agg(
+        F.max(F.when(F.col("_crawl") == 1, F.col("domain"))).alias("_d1"),
+        F.max(F.when(F.col("_crawl") == 2, F.col("domain"))).alias("_d2"),
+    )
+    versions = two.groupBy("row_key").agg(
+        F.max("version").alias("newest_version"),
+        F.min("version").alias("previous_version"),
+        F.max("_crawl").alias("_crawls"),
+    )
+    changed = per_slot.groupBy("row_key").agg(
+        F.sum(F.when(~F.col("_d1").eqNullSafe(F.col("_d2")), 1).otherwise(0)).cast("bigint").alias("changed_slots")
+    )
+    return (
+        versions.where(F.col("_crawls") == 2)
+        .join(changed, "row_key")
+        .select("row_key", "newest_version", "previous_version", "changed_slots")
+    )
+
+
+def record_domain_or_null(value: str):
+    """The decoded domain of a record, NULL when it yields none (empty included)."""
+    d = record_domain(value)
+    return F.when(d != F.lit(""), d)
+
+
 def approx_distinct_domains_per_day(dump: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(day, distinct_domains): HyperLogLog++ estimate of distinct domains observed per day.
 
@@ -166,6 +226,14 @@ def approx_distinct_domains_per_day(dump: DataFrame, rsd: float = 0.01) -> DataF
     return obs.groupBy("day").agg(F.approx_count_distinct("domain", rsd).alias("distinct_domains"))
 
 
+def run_domain_rank_by_engine(spark: SparkSession, tables: str) -> DataFrame:
+    return domain_rank_by_engine(rank_dump(spark, tables))
+
+
+def run_keyword_churn(spark: SparkSession, tables: str) -> DataFrame:
+    return keyword_churn(rank_dump(spark, tables))
+
+
 def run_family_scan(spark: SparkSession, tables: str) -> DataFrame:
     """All current DATA cells of the search-result table."""
     dump = rank_dump(spark, tables).where(F.col("family") == RESULT_FAMILY)
@@ -383,3 +451,30 @@ SELECT row_key, slot, value,
        ELSE 'empty_domain' END AS reason
 FROM decoded WHERE domain IS NULL OR domain = ''
 """
+
+DOMAIN_RANK_BY_ENGINE_SQL = "WITH" + RANK_CTE + """,
+engines AS (SELECT row_key, value AS engine FROM cur WHERE family = 'META' AND qualifier = 'engine')
+SELECT e.engine, d.domain, count(*) AS cnt FROM doms d LEFT JOIN engines e USING (row_key) GROUP BY ALL"""
+
+KEYWORD_CHURN_SQL = f"""
+WITH obs AS (
+  SELECT row_key, CAST(substr(qualifier, 6) AS INTEGER) AS slot, version, max(value) AS value
+  FROM rank_cells WHERE family = 'DATA' AND qualifier IN ({_SLOT_LIST})
+  GROUP BY row_key, qualifier, version),
+ranked AS (SELECT *, dense_rank() OVER (PARTITION BY row_key ORDER BY version DESC) AS crawl FROM obs),
+two AS (
+  SELECT row_key, slot, version, crawl,
+    nullif(CASE WHEN json_valid(value) THEN
+      CASE WHEN json_type(value) = 'OBJECT' AND json_type(value, '$.domain') = 'VARCHAR'
+           THEN json_extract_string(value, '$.domain') END END, '') AS domain
+  FROM ranked WHERE crawl <= 2),
+per_slot AS (
+  SELECT row_key, slot, max(domain) FILTER (WHERE crawl = 1) AS d1, max(domain) FILTER (WHERE crawl = 2) AS d2
+  FROM two GROUP BY row_key, slot)
+SELECT v.row_key, v.newest_version, v.previous_version, c.changed_slots
+FROM (SELECT row_key, max(version) AS newest_version, min(version) AS previous_version, max(crawl) AS crawls
+      FROM two GROUP BY row_key) v
+JOIN (SELECT row_key, CAST(sum(CASE WHEN d1 IS DISTINCT FROM d2 THEN 1 ELSE 0 END) AS BIGINT) AS changed_slots
+      FROM per_slot GROUP BY row_key) c USING (row_key)
+WHERE v.crawls = 2
+"""

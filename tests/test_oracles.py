@@ -51,6 +51,8 @@ CASES = {
     "widest_rows": (domains.run_widest_rows, domains.WIDEST_ROWS_SQL, True),
     "split_points": (domains.run_split_points, domains.SPLIT_POINTS_SQL, False),
     "cell_history": (domains.run_cell_history, domains.CELL_HISTORY_SQL, True),
+    "domain_rank_by_engine": (domains.run_domain_rank_by_engine, domains.DOMAIN_RANK_BY_ENGINE_SQL, False),
+    "keyword_churn": (domains.run_keyword_churn, domains.KEYWORD_CHURN_SQL, False),
     "count_by_key": (puts.run_count_by_key, puts.COUNT_BY_KEY_SQL, False),
     "put_dedup": (puts.run_put_dedup, puts.PUT_DEDUP_SQL, False),
     "put_validation": (puts.run_put_validation, puts.PUT_VALIDATION_SQL, False),

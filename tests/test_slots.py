@@ -67,3 +67,35 @@ def test_corrupt_slot_reasons(spark):
         11: "not_object",
         12: "not_object",
     }
+
+
+def test_keyword_churn_compares_two_newest_crawls(spark):
+    from sparktally.plans.domains import keyword_churn
+
+    rows = [
+        # k1: three crawls; only versions 3 and 2 count. Slot 1 same, slot 2 changed, slot 3 gone.
+        ("k1", "DATA", "RANK_1", d("a"), 1), ("k1", "DATA", "RANK_1", d("a"), 2), ("k1", "DATA", "RANK_1", d("a"), 3),
+        ("k1", "DATA", "RANK_2", d("x"), 2), ("k1", "DATA", "RANK_2", d("y"), 3),
+        ("k1", "DATA", "RANK_3", d("z"), 2), ("k1", "DATA", "RANK_3", "broken", 3),
+        # k2: one crawl only, so no row.
+        ("k2", "DATA", "RANK_1", d("a"), 5),
+        # k3: two values at one version; the greatest counts.
+        ("k3", "DATA", "RANK_1", d("p"), 1), ("k3", "DATA", "RANK_1", d("q"), 2), ("k3", "DATA", "RANK_1", d("p"), 2),
+    ]
+    df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version bigint")
+    got = sorted(tuple(r) for r in keyword_churn(df).collect())
+    assert got == [("k1", 3, 2, 2), ("k3", 2, 1, 1)]
+
+
+def test_domain_rank_by_engine(spark):
+    from sparktally.plans.domains import domain_rank_by_engine
+
+    rows = [
+        ("k1", "DATA", "RANK_1", d("a"), 1), ("k1", "META", "engine", "web", 1),
+        ("k2", "DATA", "RANK_1", d("a"), 1), ("k2", "META", "engine", "Web", 1), ("k2", "META", "engine", "mobile", 2),
+        ("k3", "DATA", "RANK_2", d("b"), 1),
+    ]
+    df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version bigint")
+    got = sorted(domain_rank_by_engine(df).collect(), key=repr)
+    assert sorted((r.engine, r.domain, r.cnt) for r in got if r.engine) == [("mobile", "a", 1), ("web", "a", 1)]
+    assert [(r.domain, r.cnt) for r in got if r.engine is None] == [("b", 1)]
