@@ -195,20 +195,17 @@ def keyword_churn(dump: DataFrame, n: int = SLOTS) -> DataFrame:
     per_slot = two.groupBy("row_key", "slot").agg(
         F.max(F.when(F.col("_crawl") == 1, F.col("domain"))).alias("_d1"),
         F.max(F.when(F.col("_crawl") == 2, F.col("domain"))).alias("_d2"),
-    )
-    versions = two.groupBy("row_key").agg(
-        F.max("version").alias("newest_version"),
-        F.min("version").alias("previous_version"),
+        F.max("version").alias("_vmax"),
+        F.min("version").alias("_vmin"),
         F.max("_crawl").alias("_crawls"),
     )
-    changed = per_slot.groupBy("row_key").agg(
-        F.sum(F.when(~F.col("_d1").eqNullSafe(F.col("_d2")), 1).otherwise(0)).cast("bigint").alias("changed_slots")
-    )
-    return (
-        versions.where(F.col("_crawls") == 2)
-        .join(changed, "row_key")
-        .select("row_key", "newest_version", "previous_version", "changed_slots")
+    per_key = per_slot.groupBy("row_key").agg(
+        F.max("_vmax").alias("newest_version"),
+        F.min("_vmin").alias("previous_version"),
+        F.max("_crawls").alias("_crawls"),
+        F.sum(F.when(~F.col("_d1").eqNullSafe(F.col("_d2")), 1).otherwise(0)).cast("bigint").alias("changed_slots"),
     )
+    return per_key.where(F.col("_crawls") == 2).select("row_key", "newest_version", "previous_version", "changed_slots")
 
 
 def record_domain_or_null(value: str):
