@@ -24,3 +24,31 @@ def heavy_hitters(counts: DataFrame, share: float, count: str = "cnt") -> DataFr
     """
     total = counts.select(F.sum(count)).scalar()
     return counts.where(F.col(count) >= total * F.lit(share))
+
+
+# Below this many distinct values a group is recounted exactly: with so few values, one
+# collision in the sketch's registers is already a sizeable relative error, while the exact
+# count of such a group is cheap.
+EXACT_BELOW = 1000
+
+
+def distinct_per_group(
+    df: DataFrame, groups: list[str], column: str, alias: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Per group, the number of distinct values of `column`: a HyperLogLog++ estimate for large
+    groups, an exact count for groups whose estimate is below `exact_below`.
+
+    The estimate needs no shuffle of values. Only rows of the small groups take part in the
+    exact recount; those groups are found from the estimates, one row per group.
+    """
+    est = df.groupBy(*groups).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(alias))
+    small = est.where(F.col(alias) < exact_below).select(*groups)
+    exact = (
+        df.join(small, groups, "left_semi")
+        .select(*groups, column)
+        .where(F.col(column).isNotNull())
+        .distinct()
+        .groupBy(*groups)
+        .agg(F.count(F.lit(1)).alias(alias))
+    )
+    return est.where(F.col(alias) >= exact_below).unionByName(exact)

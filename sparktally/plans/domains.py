@@ -215,12 +215,15 @@ def record_domain_or_null(value: str):
 
 
 def approx_distinct_domains_per_day(dump: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(day, distinct_domains): HyperLogLog++ estimate of distinct domains observed per day.
+    """(day, distinct_domains): estimated distinct domains observed per UTC crawl day.
 
-    Each task keeps one fixed-size sketch per day, so memory does not grow with the data.
+    Each task keeps one fixed-size HyperLogLog++ sketch per day, so memory does not grow with
+    the data; days with few domains, where a sketch's discreteness matters, are counted exactly.
     """
+    from sparktally.operators.sketches import distinct_per_group
+
     obs = with_domain(slot_rows(dump)).withColumn("day", utc_day("version"))
-    return obs.groupBy("day").agg(F.approx_count_distinct("domain", rsd).alias("distinct_domains"))
+    return distinct_per_group(obs, ["day"], "domain", "distinct_domains", rsd)
 
 
 def run_domain_rank_by_engine(spark: SparkSession, tables: str) -> DataFrame:
