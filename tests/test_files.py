@@ -83,3 +83,12 @@ def test_seqfile_rejects_values_beyond_32_bits(spark, scratch):
     df = spark.createDataFrame([("big", 2**31)], "k string, v bigint")
     with pytest.raises(Exception, match="32-bit"):
         write_pairs_seqfile(df, "k", "v", f"{scratch}/seq")
+
+
+def test_command_line_word_count(spark, scratch):
+    from sparktally.__main__ import main, table_jobs
+
+    write(f"{scratch}/in/a.txt", b"x y x\n")
+    assert main(["word-count", f"{scratch}/in", f"{scratch}/out"]) == 0
+    assert sorted(r.value for r in read_lines(spark, f"{scratch}/out").collect()) == ["x\t2", "y\t1"]
+    assert {"word_count", "domain_share", "batch_put"} <= set(table_jobs())
