@@ -137,7 +137,10 @@ class KeyedStore:
             batch = batch.withColumn("version", F.lit(version if version is not None else self.next_version(name)))
         valid, rejected = self.split_batch(name, batch.select(*CELL_COLUMNS))
         if self._record_newest(name, valid):
-            valid.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
+            # Files sorted by row key carry tight min/max statistics, so gets and key ranges skip
+            # them even before a compaction rewrites the table.
+            rows = valid.select(*_TABLE_COLUMNS).sortWithinPartitions("family", "row_key")
+            rows.write.insertInto(self.table(name))
         return rejected
 
     def load(self, name: str, dump: DataFrame) -> None:
