@@ -26,10 +26,11 @@ def heavy_hitters(counts: DataFrame, share: float, count: str = "cnt") -> DataFr
     return counts.where(F.col(count) >= total * F.lit(share))
 
 
-# Below this many distinct values a group is recounted exactly: with so few values, one
-# collision in the sketch's registers is already a sizeable relative error, while the exact
-# count of such a group is cheap.
-EXACT_BELOW = 1000
+# Below this many distinct values a group is recounted exactly. With 2^14 registers (1% rsd), a
+# set of 17 values that loses one to a register collision is already 6% off; from 200 values on,
+# a 5% error would take about ten collisions where one is expected, while the exact count of a
+# group this small is cheap.
+EXACT_BELOW = 200
 
 
 def distinct_per_group(

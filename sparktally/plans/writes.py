@@ -97,9 +97,7 @@ def run_create_and_load(spark: SparkSession, tables: str) -> DataFrame:
         store.create(name, fams.keys(), fams)
     staged = f"{work}/_valid_puts"
     valid_puts(read_table(spark, tables, "cell_puts"), families).write.partitionBy("target").parquet(staged)
-    valid = spark.read.parquet(staged)
-    for name in sorted(decl):
-        store.put(name, valid.where(F.col("target") == name).select(*CELL_COLUMNS))
+    store.put_many(spark.read.parquet(staged))
     parts = [store.current(n).select(F.lit(n).alias("table_name"), *CELL_COLUMNS) for n in sorted(decl)]
     out = parts[0]
     for p in parts[1:]:

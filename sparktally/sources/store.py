@@ -43,7 +43,7 @@ class KeyedStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"`{self.database}`.`{name}`")
 
     def create(self, name: str, families: Iterable[str], max_versions: Mapping[str, int | None] | None = None) -> None:
         """Creates an empty table with the given families, dropping any table of that name first.
@@ -143,6 +143,35 @@ class KeyedStore:
             rows.write.insertInto(self.table(name))
         return rejected
 
+    def put_many(self, batch: DataFrame, target: str = "target") -> None:
+        """Appends cells addressed to several tables of the store, one insert per table.
+
+        `batch` has a `target` column naming the table, plus row_key, family, qualifier, value
+        and version. Rows for tables that do not exist, or that fail a table's checks, are not
+        written (validate first to keep them with a reason). One aggregate finds the tables the
+        batch touches and their newest versions, so tables without rows cost nothing.
+        """
+        cells = batch.withColumn("qualifier", F.coalesce(F.col("qualifier"), F.lit("")))
+        touched = cells.groupBy(target).agg(F.max("version").alias("_top")).collect()
+        for row in touched:
+            name = row[target]
+            if name is None or not self.exists(name):
+                continue
+            fams = self.families(name)
+            ok = (
+                (F.col(target) == name)
+                & F.col("row_key").isNotNull() & (F.col("row_key") != "")
+                & F.col("family").isin(fams)
+                & F.col("value").isNotNull()
+            )
+            top = row["_top"]
+            if top is not None and int(top) > self.newest_version(name):
+                self.spark.sql(
+                    f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{NEWEST_VERSION_PROPERTY}' = '{int(top)}')"
+                )
+            rows = cells.where(ok).select(*_TABLE_COLUMNS).sortWithinPartitions("family", "row_key")
+            rows.write.insertInto(self.table(name))
+
     def load(self, name: str, dump: DataFrame) -> None:
         """Bulk-loads stored versions, as a dump holds them, keeping the declared families only."""
         fams = self.families(name)

@@ -94,17 +94,13 @@ def start_put_upsert_stream(
     from sparktally.operators.puts import put_version
 
     puts = dedup_puts(spark.readStream.schema(PUT_LOG_SCHEMA).parquet(source))
-    names = [n for n in store.spark.catalog.listTables(store.database)]
-    tables = sorted(t.name for t in names)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         checked = with_reason(batch, families).persist()
         try:
             _write_epoch(checked.where(F.col("reason").isNotNull()), quarantine, epoch)
             valid = checked.where(F.col("reason").isNull()).withColumn("version", put_version())
-            for name in tables:
-                cells = valid.where(F.col("target") == name).select("row_key", "family", "qualifier", "value", "version")
-                store.put(name, cells)
+            store.put_many(valid.select("target", "row_key", "family", "qualifier", "value", "version"))
         finally:
             checked.unpersist()
 
