@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# log2 of the HLL sketch's register count: 2^14 registers, about 0.8% relative standard error.
+# Below about 2,000 values the sketch keeps hashed coupons instead of registers, so small sets
+# are counted almost exactly.
+HLL_LG_K = 14
 
-def approx_distinct(df: DataFrame, column: str, alias: str, rsd: float = 0.01) -> DataFrame:
-    """One row: a HyperLogLog++ estimate of the distinct values of `column`.
 
-    Each task folds its rows into a fixed-size sketch and only sketches are merged, so no
-    value is shuffled. With rsd = 1% the estimate is within 5% with overwhelming probability.
+def distinct_estimate(column: str, lg_k: int = HLL_LG_K):
+    """Aggregate: estimated number of distinct non-NULL values of `column`.
+
+    Built on mergeable HLL sketches: each task folds its rows into one fixed-size sketch per
+    group and only sketches are shuffled and merged, so no value is shuffled and memory does not
+    grow with the data.
     """
-    return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(alias))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("bigint")
+
+
+def approx_distinct(df: DataFrame, column: str, alias: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One row: the estimated number of distinct values of `column`."""
+    return df.agg(distinct_estimate(column, lg_k).alias(alias))
+
+
+def distinct_per_group(df: DataFrame, groups: list[str], column: str, alias: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per group, the estimated number of distinct values of `column`."""
+    return df.groupBy(*groups).agg(distinct_estimate(column, lg_k).alias(alias))
 
 
 def heavy_hitters(counts: DataFrame, share: float, count: str = "cnt") -> DataFrame:
@@ -24,32 +40,3 @@ def heavy_hitters(counts: DataFrame, share: float, count: str = "cnt") -> DataFr
     """
     total = counts.select(F.sum(count)).scalar()
     return counts.where(F.col(count) >= total * F.lit(share))
-
-
-# Below this many distinct values a group is recounted exactly. With 2^14 registers (1% rsd), a
-# set of 17 values that loses one to a register collision is already 6% off; from 200 values on,
-# a 5% error would take about ten collisions where one is expected, while the exact count of a
-# group this small is cheap.
-EXACT_BELOW = 200
-
-
-def distinct_per_group(
-    df: DataFrame, groups: list[str], column: str, alias: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Per group, the number of distinct values of `column`: a HyperLogLog++ estimate for large
-    groups, an exact count for groups whose estimate is below `exact_below`.
-
-    The estimate needs no shuffle of values. Only rows of the small groups take part in the
-    exact recount; those groups are found from the estimates, one row per group.
-    """
-    est = df.groupBy(*groups).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias(alias))
-    small = est.where(F.col(alias) < exact_below).select(*groups)
-    exact = (
-        df.join(small, groups, "left_semi")
-        .select(*groups, column)
-        .where(F.col(column).isNotNull())
-        .distinct()
-        .groupBy(*groups)
-        .agg(F.count(F.lit(1)).alias(alias))
-    )
-    return est.where(F.col(alias) >= exact_below).unionByName(exact)

@@ -214,16 +214,16 @@ def record_domain_or_null(value: str):
     return F.when(d != F.lit(""), d)
 
 
-def approx_distinct_domains_per_day(dump: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_domains_per_day(dump: DataFrame) -> DataFrame:
     """(day, distinct_domains): estimated distinct domains observed per UTC crawl day.
 
-    Each task keeps one fixed-size HyperLogLog++ sketch per day, so memory does not grow with
-    the data; days with few domains, where a sketch's discreteness matters, are counted exactly.
+    Each task keeps one fixed-size HLL sketch per day and only sketches are shuffled, so memory
+    does not grow with the data; days with few domains are counted almost exactly.
     """
     from sparktally.operators.sketches import distinct_per_group
 
     obs = with_domain(slot_rows(dump)).withColumn("day", utc_day("version"))
-    return distinct_per_group(obs, ["day"], "domain", "distinct_domains", rsd)
+    return distinct_per_group(obs, ["day"], "domain", "distinct_domains")
 
 
 def run_domain_rank_by_engine(spark: SparkSession, tables: str) -> DataFrame:
