@@ -8,7 +8,10 @@ values gives that report over the newest values, however late or out of order ro
 
 Rows written by a batch carry its batch id, and a batch reads only the rows of earlier batches,
 so a batch that is retried after a failure computes the same changes and overwrites its own
-earlier output. Everything runs as DataFrame joins and aggregates in the JVM.
+earlier output. Every few batches the newest value per key is written as a snapshot, and later
+batches read the newest complete snapshot plus the batches after it, so a batch's merge costs
+the number of keys rather than the length of the history. Everything runs as DataFrame joins and
+aggregates in the JVM.
 """
 
 from __future__ import annotations
@@ -20,6 +23,38 @@ from pyspark.sql import functions as F
 
 from sparktally.sources.files import path_exists
 
+# A snapshot of the newest value per key is written after every this many batches.
+SNAPSHOT_EVERY = 10
+_SNAPSHOTS = "_snapshots"
+
+
+def _complete_snapshots(spark, seen: str) -> list[int]:
+    """Batch ids up to which a complete snapshot exists (its commit marker is written last)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{seen}/{_SNAPSHOTS}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return sorted(done)
+
+
+def _values_before(spark, seen: str, epoch: int, columns: list[str]) -> DataFrame | None:
+    """Rows of every batch before `epoch`: the newest snapshot taken before it plus later batches."""
+    if not path_exists(spark, seen):
+        return None
+    earlier = [u for u in _complete_snapshots(spark, seen) if u < epoch]
+    batches = spark.read.parquet(seen).where(F.col("epoch") < F.lit(epoch))
+    if not earlier:
+        return batches.select(*columns)
+    upto = earlier[-1]
+    snapshot = spark.read.parquet(f"{seen}/{_SNAPSHOTS}/upto={upto}")
+    return snapshot.select(*columns).unionByName(batches.where(F.col("epoch") > F.lit(upto)).select(*columns))
+
 
 def apply_newest_values(
     batch: DataFrame,
@@ -49,8 +84,9 @@ def apply_newest_values(
 
 
 def _merge(newest, spark, seen, key, carry, epoch, emit, partition, version, value) -> None:
-    if path_exists(spark, seen):
-        earlier = spark.read.parquet(seen).where(F.col("epoch") < F.lit(epoch))
+    columns = [*key, *carry, version, value]
+    earlier = _values_before(spark, seen, epoch, columns)
+    if earlier is not None:
         if partition:
             touched = [r[0] for r in newest.select(partition).distinct().collect()]
             earlier = earlier.where(F.col(partition).isin(touched))
@@ -75,3 +111,18 @@ def _merge(newest, spark, seen, key, carry, epoch, emit, partition, version, val
         ).partitionBy(*parts).parquet(seen)
     finally:
         changed.unpersist()
+    if epoch > 0 and epoch % SNAPSHOT_EVERY == 0:
+        _write_snapshot(spark, seen, epoch, key, carry, partition, version, value)
+
+
+def _write_snapshot(spark, seen, epoch, key, carry, partition, version, value) -> None:
+    """Writes the newest value per key over batches up to `epoch`; a rerun overwrites it."""
+    rows = _values_before(spark, seen, epoch + 1, [*key, *carry, version, value])
+    newest = rows.groupBy(*key, *carry).agg(F.max(F.struct(version, value)).alias("_n")).select(
+        *key, *carry, F.col("_n").getField(version).alias(version), F.col("_n").getField(value).alias(value)
+    )
+    writer = newest.repartitionByRange(partition, *key) if partition else newest
+    out = writer.write.mode("overwrite")
+    if partition:
+        out = out.partitionBy(partition)
+    out.parquet(f"{seen}/{_SNAPSHOTS}/upto={epoch}")

@@ -90,3 +90,22 @@ def test_put_streams_drop_replays_and_apply_newest(spark, scratch):
     assert got == [("j", "recv", 1767225600123), ("k", "v1", 100)]
     reasons = sorted((r.put_id, r.reason) for r in spark.read.parquet(f"{scratch}/quarantine").collect())
     assert reasons == [(3, "unknown_target"), (5, "bad_family")]
+
+
+def test_snapshots_give_the_same_counts(spark, scratch, monkeypatch):
+    from sparktally.streaming import changes
+
+    monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 1)
+    src, ck, deltas = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/deltas"
+    waves = [
+        [("k1", "DATA", "RANK_1", d("a.example"), 1), ("k2", "DATA", "RANK_1", d("a.example"), 1)],
+        [("k1", "DATA", "RANK_1", d("b.example"), 2)],
+        [("k1", "DATA", "RANK_1", d("stale.example"), 1), ("k2", "DATA", "RANK_1", d("c.example"), 3)],
+        [("k1", "DATA", "RANK_1", d("d.example"), 4)],
+    ]
+    for wave in waves:
+        spark.createDataFrame(wave, CELLS).write.mode("append").parquet(src)
+        run(jobs.start_domain_rank_stream(spark, src, ck, deltas))
+    got = sorted(tuple(r) for r in jobs.read_domain_counts(spark, deltas).collect())
+    assert got == [("c.example", 1), ("d.example", 1)]
+    assert changes._complete_snapshots(spark, f"{deltas}/_cells") == [1, 2, 3]
