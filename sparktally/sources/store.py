@@ -51,7 +51,7 @@ class KeyedStore:
         The old table's files go with it, so no older cell survives.
         """
         fams = sorted(set(families))
-        if not fams or any(not f or "," in f or "=" in f for f in fams):
+        if not fams or any(not f or any(ch in f for ch in ",='`\\") for f in fams):
             raise ValueError(f"invalid families for {name}: {fams}")
         versions = ",".join(f"{f}={'' if (max_versions or {}).get(f) is None else int(max_versions[f])}" for f in fams)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")

@@ -184,3 +184,10 @@ def test_domain_rank_table_between_stored_tables(spark, scratch):
     assert ranked == [("a", 2), ("b", 1)]
     assert {r.row_key: r.value for r in s.current("result").collect()} == {"a": "2", "b": "1"}
     assert not os.path.exists(f"{scratch}/work/domain-counts.seq")
+
+
+def test_family_names_are_checked(spark, scratch):
+    s = KeyedStore(spark, scratch)
+    for bad in ([], [""], ["a,b"], ["it's"]):
+        with pytest.raises(ValueError):
+            s.create("t", bad)
