@@ -28,7 +28,7 @@ from sparktally.sources.files import (
 )
 from sparktally.sources.store import KeyedStore
 
-# How many declared tables a families table may list; DDL for each runs on the driver.
+# How many declared tables a families table may list; DDL for each runs on the Spark driver.
 MAX_DECLARED_TABLES = 10_000
 
 
@@ -36,7 +36,7 @@ def declarations(table_families: DataFrame) -> dict[str, dict[str, int | None]]:
     """{table: {family: max_versions}} from a families table.
 
     The declarations are catalog metadata, one row per (table, family), so they are brought to
-    the driver to issue DDL; their size is checked first.
+    the Spark driver to issue DDL; their size is checked first.
     """
     n = table_families.count()
     if n > MAX_DECLARED_TABLES:
@@ -188,8 +188,8 @@ def rank_domains_to_table(
     """Counts domain slots into an intermediate SequenceFile, then upserts RESULT:NUM per domain
     into table `target` of `store`.
 
-    The two stages of the original two-job design stay visible: the counts are materialized as a
-    Text/IntWritable SequenceFile under `work`, which the upsert reads. The intermediate folder
+    The job runs in two stages: the counts are materialized as a Text/IntWritable SequenceFile
+    under `work`, which the upsert then reads. The intermediate folder
     is deleted only after both stages succeed; any failure fails the job.
     """
     seq = f"{work}/domain-counts.seq"

@@ -71,7 +71,7 @@ def apply_newest_values(
 
     With `partition`, a column derived from the key, `seen` is partitioned by it and only the
     partitions the batch touches are read. Their distinct values in one batch are brought to the
-    driver, so the column must have a small domain per batch (a calendar day, for instance).
+    Spark driver, so the column must have a small domain per batch (a calendar day, for instance).
     """
     spark = batch.sparkSession
     key = list(key)

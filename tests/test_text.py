@@ -8,7 +8,7 @@ from sparktally.operators.counts import sort_by_key, word_counts
 from sparktally.operators.text import corpus_lines, tokenize
 from sparktally.plans.corpus import file_stats, tokens_per_file, vocabulary_size
 
-# The five seed sentences of the original word-count example.
+# Five short sentences with a known word count: 32 tokens, 24 distinct words.
 SEED = [
     "The Apache Hadoop software library is a framework",
     "The common utilities that support the other Hadoop modules",
