@@ -38,11 +38,11 @@ def declarations(table_families: DataFrame) -> dict[str, dict[str, int | None]]:
     The declarations are catalog metadata, one row per (table, family), so they are brought to
     the Spark driver to issue DDL; their size is checked first.
     """
-    n = table_families.count()
-    if n > MAX_DECLARED_TABLES:
-        raise ValueError(f"{n} family declarations; at most {MAX_DECLARED_TABLES} are supported")
+    rows = table_families.select("table_name", "family", "max_versions").distinct().limit(MAX_DECLARED_TABLES + 1).collect()
+    if len(rows) > MAX_DECLARED_TABLES:
+        raise ValueError(f"more than {MAX_DECLARED_TABLES} family declarations are not supported")
     out: dict[str, dict[str, int | None]] = {}
-    for r in table_families.select("table_name", "family", "max_versions").distinct().collect():
+    for r in rows:
         out.setdefault(r["table_name"], {})[r["family"]] = r["max_versions"]
     return out
 
