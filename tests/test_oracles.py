@@ -92,3 +92,24 @@ def test_job_matches_statement(spark, tables, duck, name):
         from .compare import as_rows
 
         assert as_rows(got) == as_rows(want)
+
+
+ODD_CASES = [
+    "word_count", "file_stats", "count_diff", "column_scan", "first_cell", "word_count_by_lang",
+    "table_census", "extract_domain", "domain_rank_delta", "keyword_churn", "put_validation",
+    "batch_report", "late_puts", "batch_put", "version_trim", "table_export_text",
+]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_statement_on_odd_rows(spark, data_root, name):
+    """The same comparison on small tables full of NULLs, repeated rows and repeated keys."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    job, sql, _ = CASES[name]
+    got = [tuple(r) for r in job(spark, odd).collect()]
+    want = duck_over(odd).execute(sql).fetchall()
+    assert same_rows(got, want)
