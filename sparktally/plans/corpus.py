@@ -86,6 +86,16 @@ def merge_word_counts(outputs: DataFrame, word: str = "word", count: str = "cnt"
     return sum_by_key(outputs, word, count, count)
 
 
+def run_document_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Word frequencies of the `text` column of the `documents` table, unsorted.
+
+    The same tokenizer and count as the corpus jobs, applied to a table of whole documents
+    rather than lines; the scan is spread over the cluster's cores before tokenizing.
+    """
+    docs = spread(read_table(spark, tables, "documents").select("text"))
+    return word_counts(tokenize(docs, "text"))
+
+
 def run_tokenize(spark: SparkSession, tables: str) -> DataFrame:
     """Every token of every stored line, hidden files and byte-order marks included."""
     return tokenize(text_lines_of(spark, tables), "line", keep=["file_path", "line_no"])
@@ -145,6 +155,11 @@ tokens AS (
 counts AS (SELECT word, count(*) AS cnt FROM tokens GROUP BY word)
 """
 
+DOCUMENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS cnt
+FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents) GROUP BY word
+"""
+
 TOKENIZE_SQL = r"""
 SELECT file_path, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines
 """

@@ -11,6 +11,7 @@ from .conftest import duck_over
 
 CASES = {
     "word_count": (corpus.run_word_count, corpus.WORD_COUNT_SQL, True),
+    "document_word_count": (corpus.run_document_word_count, corpus.DOCUMENT_WORD_COUNT_SQL, False),
     "tokenize": (corpus.run_tokenize, corpus.TOKENIZE_SQL, False),
     "sum_by_key": (corpus.run_sum_by_key, corpus.TOKENS_PER_FILE_SQL, False),
     "words_by_count": (corpus.run_words_by_count, corpus.WORDS_BY_COUNT_SQL, True),
