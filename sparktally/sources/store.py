@@ -124,9 +124,12 @@ class KeyedStore:
         checked = cells.withColumn("reason", reason)
         return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
-    def put(self, name: str, batch: DataFrame, version: int | None = None) -> DataFrame:
+    def put(self, name: str, batch: DataFrame, version: int | None = None, strict: bool = False) -> DataFrame:
         """Appends the valid cells of `batch` and returns the rejected ones with a reason.
 
+        With `strict`, a batch holding any invalid cell is refused whole: a ValueError names the
+        first reasons found and nothing is written.
+
         `batch` has row_key, family, qualifier and value, and optionally version. Rows without a
         version column get `version`, or a version newer than every stored one. Invalid cells
         change nothing; the valid cells of the same batch are written. The table's current cells
@@ -136,6 +139,10 @@ class KeyedStore:
         if "version" not in batch.columns:
             batch = batch.withColumn("version", F.lit(version if version is not None else self.next_version(name)))
         valid, rejected = self.split_batch(name, batch.select(*CELL_COLUMNS))
+        if strict:
+            bad = rejected.select("reason").distinct().limit(3).collect()
+            if bad:
+                raise ValueError(f"batch for {name} refused: {sorted(r['reason'] for r in bad)}")
         if self._record_newest(name, valid):
             # Files sorted by row key carry tight min/max statistics, so gets and key ranges skip
             # them even before a compaction rewrites the table.

@@ -191,3 +191,11 @@ def test_family_names_are_checked(spark, scratch):
     for bad in ([], [""], ["a,b"], ["it's"]):
         with pytest.raises(ValueError):
             s.create("t", bad)
+
+
+def test_strict_put_refuses_a_bad_batch_whole(spark, store):
+    store.put("t", spark.createDataFrame([("k", "c", "", "a", 1)], SCHEMA))
+    bad = spark.createDataFrame([("k", "c", "", "b", 2), ("j", "nope", "", "x", 2)], SCHEMA)
+    with pytest.raises(ValueError, match="bad_family"):
+        store.put("t", bad, strict=True)
+    assert [tuple(r) for r in store.current("t").collect()] == [("k", "c", "", "a", 1)]
