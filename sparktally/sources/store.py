@@ -186,22 +186,33 @@ class KeyedStore:
         if self._record_newest(name, rows):
             rows.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
 
-    def compact(self, name: str, keep_all_versions: bool = False) -> str:
+    def compact(self, name: str, keep_all_versions: bool = False, families: Iterable[str] | None = None) -> str:
         """Rewrites a table to its current cells, or to its declared versions per family.
 
-        The rows to keep are first written to a staging folder; the table is then overwritten
-        from that copy, so a failure at any point leaves every cell either in the table or in
-        the staging copy. Returns the staging folder, which holds the compacted rows.
+        With `families`, only those family partitions are read and rewritten; the others are
+        left as they are (dynamic partition overwrite), so a large table can be compacted one
+        family at a time. The rows to keep are first written to a staging folder and the table
+        is then overwritten from that copy, so a failure at any point leaves every cell either in
+        the table or in the staging copy. Returns the staging folder.
         """
         staging = f"{self.folder}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        stored = self.stored(name)
+        if families is not None:
+            stored = stored.where(F.col("family").isin(list(families)))
         if keep_all_versions:
-            rows = version_trim(self.stored(name), self.max_versions(name))
+            rows = version_trim(stored, self.max_versions(name))
         else:
-            rows = self.current(name)
+            rows = latest_cells(stored)
         # Range partitioning balances the files even when one family holds most cells, and
         # sorted row keys give each file tight min/max statistics for key lookups and ranges.
         ordered = rows.select(*_TABLE_COLUMNS).repartitionByRange("family", "row_key")
         ordered.sortWithinPartitions("family", "row_key").write.parquet(staging)
         staged = self.spark.read.parquet(staging).select(*_TABLE_COLUMNS)
-        staged.write.insertInto(self.table(name), overwrite=True)
+        mode = "dynamic" if families is not None else "static"
+        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            staged.write.insertInto(self.table(name), overwrite=True)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return staging

@@ -199,3 +199,14 @@ def test_strict_put_refuses_a_bad_batch_whole(spark, store):
     with pytest.raises(ValueError, match="bad_family"):
         store.put("t", bad, strict=True)
     assert [tuple(r) for r in store.current("t").collect()] == [("k", "c", "", "a", 1)]
+
+
+def test_compacting_one_family_leaves_the_others(spark, scratch):
+    s = KeyedStore(spark, scratch)
+    s.create("t", ["a", "b"])
+    rows = [("k", "a", "", "old", 1), ("k", "a", "", "new", 2), ("k", "b", "", "x", 1), ("k", "b", "", "y", 2)]
+    s.put("t", spark.createDataFrame(rows, SCHEMA))
+    s.compact("t", families=["a"])
+    stored = sorted((r.family, r.value) for r in s.stored("t").collect())
+    assert stored == [("a", "new"), ("b", "x"), ("b", "y")]
+    assert sorted((r.family, r.value) for r in s.current("t").collect()) == [("a", "new"), ("b", "y")]
