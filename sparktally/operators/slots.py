@@ -55,7 +55,8 @@ def slot_domains(cells: DataFrame, n: int = SLOTS) -> DataFrame:
 def corrupt_slots(cells: DataFrame, n: int = SLOTS) -> DataFrame:
     """(row_key, slot, value, reason): slots whose record yields no domain, and why."""
     slots = rank_slots(cells, n)
-    return slots.withColumn("reason", record_problem("value")).where(F.col("reason").isNotNull())
+    checked = slots.select("*", F.explode(F.array(record_problem("value"))).alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def domain_counts(domains: DataFrame) -> DataFrame:
