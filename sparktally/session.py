@@ -13,7 +13,9 @@ def build_session(app: str = "sparktally", master: str | None = None, **conf: st
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at run time, and
     splits skewed join partitions. Time zone is UTC so dates derived from epoch versions do not
-    depend on the host.
+    depend on the host. Streaming state (running word counts, seen put ids) lives in RocksDB,
+    which keeps it on local disk instead of the executor heap; a checkpoint must keep the state
+    store it was started with.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -23,6 +25,8 @@ def build_session(app: str = "sparktally", master: str | None = None, **conf: st
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
