@@ -26,6 +26,9 @@ from sparktally.operators.cells import CELL_COLUMNS, latest_cells, version_trim
 FAMILIES_PROPERTY = "keyed.families"
 MAX_VERSIONS_PROPERTY = "keyed.max_versions"
 NEWEST_VERSION_PROPERTY = "keyed.newest_version"
+# 'true' while the table holds exactly one row per cell: set by a full compaction, cleared before
+# any write. Readers then skip the merge to current cells.
+CURRENT_ONLY_PROPERTY = "keyed.current_only"
 _TABLE_COLUMNS = ["row_key", "qualifier", "value", "version", "family"]
 _TABLE_DDL = "row_key STRING, qualifier STRING, value STRING, version BIGINT, family STRING"
 
@@ -82,9 +85,21 @@ class KeyedStore:
         return self.spark.table(self.table(name)).select(*CELL_COLUMNS)
 
     def current(self, name: str) -> DataFrame:
-        """The current cells: one row per (row_key, family, qualifier) with its value and version."""
+        """The current cells: one row per (row_key, family, qualifier) with its value and version.
+
+        Right after a full compaction the stored rows already are the current cells, and they are
+        returned as they are, without a shuffle; otherwise the versions are merged.
+        """
+        if self._properties(name).get(CURRENT_ONLY_PROPERTY) == "true":
+            return self.stored(name)
         return latest_cells(self.stored(name))
 
+    def _set_current_only(self, name: str, flag: bool) -> None:
+        if (self._properties(name).get(CURRENT_ONLY_PROPERTY) == "true") != flag:
+            self.spark.sql(
+                f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{CURRENT_ONLY_PROPERTY}' = '{str(flag).lower()}')"
+            )
+
     def newest_version(self, name: str) -> int:
         """The highest version ever written to the table, kept as a table property."""
         return int(self._properties(name).get(NEWEST_VERSION_PROPERTY, "0") or 0)
@@ -144,6 +159,7 @@ class KeyedStore:
             if bad:
                 raise ValueError(f"batch for {name} refused: {sorted(r['reason'] for r in bad)}")
         if self._record_newest(name, valid):
+            self._set_current_only(name, False)
             # Files sorted by row key carry tight min/max statistics, so gets and key ranges skip
             # them even before a compaction rewrites the table.
             rows = valid.select(*_TABLE_COLUMNS).sortWithinPartitions("family", "row_key")
@@ -176,6 +192,7 @@ class KeyedStore:
                 self.spark.sql(
                     f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{NEWEST_VERSION_PROPERTY}' = '{int(top)}')"
                 )
+            self._set_current_only(name, False)
             rows = cells.where(ok).select(*_TABLE_COLUMNS).sortWithinPartitions("family", "row_key")
             rows.write.insertInto(self.table(name))
 
@@ -184,6 +201,7 @@ class KeyedStore:
         fams = self.families(name)
         rows = dump.where(F.col("family").isin(fams))
         if self._record_newest(name, rows):
+            self._set_current_only(name, False)
             rows.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
 
     def compact(self, name: str, keep_all_versions: bool = False, families: Iterable[str] | None = None) -> str:
@@ -215,4 +233,6 @@ class KeyedStore:
             staged.write.insertInto(self.table(name), overwrite=True)
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        if families is None and not keep_all_versions:
+            self._set_current_only(name, True)
         return staging

@@ -210,3 +210,23 @@ def test_compacting_one_family_leaves_the_others(spark, scratch):
     stored = sorted((r.family, r.value) for r in s.stored("t").collect())
     assert stored == [("a", "new"), ("b", "x"), ("b", "y")]
     assert sorted((r.family, r.value) for r in s.current("t").collect()) == [("a", "new"), ("b", "y")]
+
+
+def test_reads_skip_the_merge_only_while_compacted(spark, store):
+    import contextlib
+    import io
+
+    def plan(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue()
+
+    store.put("t", spark.createDataFrame([("k", "c", "", "a", 1), ("k", "c", "", "b", 2)], SCHEMA))
+    assert "Aggregate" in plan(store.current("t"))
+    store.compact("t")
+    assert "Aggregate" not in plan(store.current("t"))
+    assert [tuple(r) for r in store.current("t").collect()] == [("k", "c", "", "b", 2)]
+    store.put("t", spark.createDataFrame([("k", "c", "", "c", 3)], SCHEMA))
+    assert "Aggregate" in plan(store.current("t"))
+    assert [tuple(r) for r in store.current("t").collect()] == [("k", "c", "", "c", 3)]
