@@ -30,6 +30,7 @@ def table_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs one command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="sparktally")
     sub = parser.add_subparsers(dest="command", required=True)
     wc = sub.add_parser("word-count", help="count the words of a folder of text files")

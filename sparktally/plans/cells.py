@@ -24,6 +24,7 @@ from sparktally.sources.dumps import read_table
 
 
 def sentence_dump(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored rows of the sentence table."""
     return read_table(spark, tables, "sentence_cells")
 
 
@@ -66,35 +67,43 @@ def line_cells(text_lines: DataFrame, family: str = "line") -> DataFrame:
 
 
 def run_column_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """The current content:'' sentence of every row of the sentence table."""
     return column_values(sentence_dump(spark, tables), "content", "")
 
 
 def run_key_range(spark: SparkSession, tables: str) -> DataFrame:
+    """Current cells of the sentence table whose row key lies in ['1', '3') as bytes."""
     cells = latest_cells(key_range(sentence_dump(spark, tables), "1", "3"))
     return cells.select("row_key", "family", "qualifier", "value")
 
 
 def run_value_equals(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows whose current lang:'' value is exactly 'fr'."""
     return value_equals(column_values(sentence_dump(spark, tables), "lang"), "fr")
 
 
 def run_value_any_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows whose current lang:'' value is exactly 'fr' or 'de'."""
     return value_any_of(column_values(sentence_dump(spark, tables), "lang"), ["fr", "de"])
 
 
 def run_first_cell(spark: SparkSession, tables: str) -> DataFrame:
+    """Each row's first current cell by family, then qualifier."""
     return first_cell(latest_cells(sentence_dump(spark, tables)))
 
 
 def run_conditional_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows in ['1', '3') whose current lang:'' value is exactly 'en', in key order."""
     return conditional_scan(sentence_dump(spark, tables), "lang", "en", "1", "3")
 
 
 def run_word_count_by_lang(spark: SparkSession, tables: str) -> DataFrame:
+    """Word frequencies of the current sentences per current language code."""
     return word_count_by_lang(sentence_dump(spark, tables))
 
 
 def run_to_cells(spark: SparkSession, tables: str) -> DataFrame:
+    """One cell per stored text line: path as row key, line number as qualifier."""
     return line_cells(read_table(spark, tables, "text_lines"))
 
 

@@ -234,10 +234,12 @@ def count_diff(word_stats: DataFrame, text_lines: DataFrame) -> DataFrame:
 
 
 def run_stale_count_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored word counts whose word no longer occurs in the corpus."""
     return stale_count_keys(read_table(spark, tables, "word_stats"), text_lines_of(spark, tables))
 
 
 def run_count_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored against fresh corpus word counts, word by word."""
     return count_diff(read_table(spark, tables, "word_stats"), text_lines_of(spark, tables))
 
 

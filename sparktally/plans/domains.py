@@ -227,10 +227,12 @@ def approx_distinct_domains_per_day(dump: DataFrame) -> DataFrame:
 
 
 def run_domain_rank_by_engine(spark: SparkSession, tables: str) -> DataFrame:
+    """Current domain slot counts per search engine."""
     return domain_rank_by_engine(rank_dump(spark, tables))
 
 
 def run_keyword_churn(spark: SparkSession, tables: str) -> DataFrame:
+    """Slots that changed domain between each keyword's two newest crawls."""
     return keyword_churn(rank_dump(spark, tables))
 
 
@@ -252,55 +254,68 @@ def run_latest_cells_view(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_rank_slots(spark: SparkSession, tables: str) -> DataFrame:
+    """The current result slots of every keyword, values undecoded."""
     return rank_slots(current_slots(rank_dump(spark, tables)))
 
 
 def run_extract_domain(spark: SparkSession, tables: str) -> DataFrame:
+    """The decoded domain of every current result slot that has one."""
     return current_domains(rank_dump(spark, tables))
 
 
 def run_domain_counts_ranked(spark: SparkSession, tables: str) -> DataFrame:
+    """Domain slot counts, most frequent first, ties by domain."""
     return domain_rank(rank_dump(spark, tables))
 
 
 def run_invert_pairs(spark: SparkSession, tables: str) -> DataFrame:
+    """Domain slot counts as (count, domain) pairs."""
     return invert_pairs(domain_counts(current_domains(rank_dump(spark, tables))), "domain", "cnt")
 
 
 def run_top_domains(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ten domains filling the most current result slots, with their place."""
     counts = domain_counts(current_domains(rank_dump(spark, tables)))
     return top_k(counts, k, by_count_order("cnt", "domain")).select("place", "domain", "cnt")
 
 
 def run_count_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """How many domains fill each number of slots."""
     return count_histogram(rank_dump(spark, tables))
 
 
 def run_domain_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Each domain's share of all decodable current result slots."""
     return domain_share(rank_dump(spark, tables))
 
 
 def run_domain_reach(spark: SparkSession, tables: str) -> DataFrame:
+    """How many keywords show each domain in their current results."""
     return domain_reach(rank_dump(spark, tables))
 
 
 def run_rank_list(spark: SparkSession, tables: str) -> DataFrame:
+    """Each keyword's current result domains in slot order."""
     return rank_list(rank_dump(spark, tables))
 
 
 def run_keyword_domain_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Decodable slots and distinct domains per keyword."""
     return keyword_domain_count(rank_dump(spark, tables))
 
 
 def run_domain_slot_histogram(spark: SparkSession, tables: str) -> DataFrame:
+    """Keywords holding each domain at each slot position."""
     return domain_slot_histogram(rank_dump(spark, tables))
 
 
 def run_domain_mean_slot(spark: SparkSession, tables: str) -> DataFrame:
+    """Appearances, mean and best slot of each domain."""
     return domain_mean_slot(rank_dump(spark, tables))
 
 
 def run_domain_rank_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Domain slot observations per UTC crawl day over the whole history."""
     return domain_rank_by_day(rank_dump(spark, tables))
 
 
@@ -309,35 +324,43 @@ DELTA_AS_OF_MS = 1775001600000
 
 
 def run_domain_rank_delta(spark: SparkSession, tables: str) -> DataFrame:
+    """Domain slot counts as of 2026-04-01 UTC against now."""
     return domain_rank_delta(rank_dump(spark, tables), DELTA_AS_OF_MS)
 
 
 def run_family_to_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Each keyword's current META cells as one map."""
     return family_to_map(rank_dump(spark, tables))
 
 
 def run_column_census(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct row keys holding each column of the search-result table."""
     return column_census(rank_dump(spark, tables))
 
 
 def run_widest_rows(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The ten row keys with the most stored rows, with their place."""
     per_key = keys_by_rows(rank_dump(spark, tables))
     return top_k(per_key, k, by_count_order("stored_rows", "row_key")).select("place", "row_key", "stored_rows")
 
 
 def run_split_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Fifteen row keys splitting the stored rows into sixteen equal ranges."""
     return split_points(rank_dump(spark, tables), 16)
 
 
 def run_cell_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every stored version of RANK_1 of the monitored keyword, newest first."""
     return cell_history(rank_dump(spark, tables), MONITORED_KEYWORD, RESULT_FAMILY, "RANK_1")
 
 
 def run_approx_domain_distinct_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct domains observed per UTC crawl day."""
     return approx_distinct_domains_per_day(rank_dump(spark, tables))
 
 
 def run_corrupt_slots_view(spark: SparkSession, tables: str) -> DataFrame:
+    """Current result slots whose record yields no domain, with the reason."""
     return corrupt_slots(current_slots(rank_dump(spark, tables)))
 
 

@@ -14,10 +14,12 @@ KEYED_TABLES = ("sentence_cells", "rank_cells", "word_stats")
 
 
 def put_log(spark: SparkSession, tables: str) -> DataFrame:
+    """The put log table."""
     return read_table(spark, tables, "cell_puts")
 
 
 def table_families(spark: SparkSession, tables: str) -> DataFrame:
+    """The declared families of the keyed tables."""
     return read_table(spark, tables, "table_families")
 
 
@@ -63,19 +65,23 @@ def run_count_by_key(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_put_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per put_id of the put log, replays dropped."""
     return dedup_puts(put_log(spark, tables))
 
 
 def run_put_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """Every distinct put with the reason it is rejected (NULL when valid)."""
     work = new_work_folder(spark, "put-validation")
     return split_put_log(put_log(spark, tables), table_families(spark, tables), f"{work}/accepted", f"{work}/quarantine")
 
 
 def run_batch_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, puts, accepted and rejected puts and receipt span per batch."""
     return batch_report(put_log(spark, tables), table_families(spark, tables))
 
 
 def run_late_puts(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid puts older than their cell's current stored version."""
     valid = valid_puts(put_log(spark, tables), table_families(spark, tables))
     return late_puts(valid, current_versions(spark, tables, valid))
 

@@ -60,6 +60,7 @@ def put_counts(
 
 
 def load_dump_table(store: KeyedStore, name: str, decl: dict[str, int | None], dump: DataFrame) -> None:
+    """Creates a table with its declared families and bulk-loads a dump into it."""
     store.create(name, decl.keys(), decl)
     store.load(name, dump)
 
@@ -119,6 +120,7 @@ def run_table_create(spark: SparkSession, tables: str, name: str = "sentence_cel
 
 
 def upsert_word_counts(spark: SparkSession, tables: str, counts: DataFrame) -> DataFrame:
+    """Loads word_stats into a new store, upserts the counts into result:num and returns its current cells."""
     work = new_work_folder(spark, "word-stats")
     decl = declarations(read_table(spark, tables, "table_families"))["word_stats"]
     store = KeyedStore(spark, work)

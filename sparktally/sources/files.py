@@ -60,7 +60,7 @@ def write_pairs_seqfile(df: DataFrame, key: str, value: str, path: str) -> None:
         F.col(key).cast("string").alias("k"),
         F.when(
             F.col(value).isNull() | (F.col(value) > INT32_MAX) | (F.col(value) < -INT32_MAX - 1),
-            F.raise_error(F.concat(F.lit(f"value does not fit a 32-bit SequenceFile integer for key "), F.col(key).cast("string"))),
+            F.raise_error(F.concat(F.lit("value does not fit a 32-bit SequenceFile integer for key "), F.col(key).cast("string"))),
         ).otherwise(F.col(value)).cast("int").alias("v"),
     )
     rdd = checked.rdd.map(lambda r: (r[0], int(r[1])))
@@ -77,6 +77,7 @@ def read_pairs_seqfile(spark: SparkSession, path: str, key: str = "key", value:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
