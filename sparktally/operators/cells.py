@@ -201,3 +201,24 @@ def split_points(dump: DataFrame, parts: int = 16, key: str = "row_key") -> Data
         spans.where(lo <= hi)
         .select(F.explode(F.sequence(lo.cast("int"), hi.cast("int"))).alias("idx"), F.col(key).alias("row_key"))
     )
+
+
+# Rows sampled for estimated split points. The position error of a sampled quantile is about
+# R * sqrt(0.25 / n); with a million rows that is 0.05% of R, far inside a tolerance of 1%.
+SPLIT_SAMPLE_ROWS = 1_000_000
+
+
+def approx_split_points(
+    dump: DataFrame, parts: int = 16, sample_rows: int = SPLIT_SAMPLE_ROWS, seed: int = 17, key: str = "row_key"
+) -> DataFrame:
+    """(idx, row_key): estimated split keys from a uniform sample of about `sample_rows` rows.
+
+    The sample is drawn in the scan, with no shuffle; the exact split points of the sample then
+    need only a sample-sized aggregation. Inputs no larger than `sample_rows` are used whole, so
+    small tables get exact split points. The row count is one scalar aggregate.
+    """
+    rows = dump.select(key)
+    total = rows.count()
+    if total > sample_rows:
+        rows = rows.sample(withReplacement=False, fraction=sample_rows / total, seed=seed)
+    return split_points(rows, parts, key)

@@ -349,6 +349,13 @@ def run_split_points(spark: SparkSession, tables: str) -> DataFrame:
     return split_points(rank_dump(spark, tables), 16)
 
 
+def run_approx_split_points(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated row keys splitting the stored rows into sixteen near-equal ranges."""
+    from sparktally.operators.cells import approx_split_points
+
+    return approx_split_points(rank_dump(spark, tables), 16)
+
+
 def run_cell_history(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored version of RANK_1 of the monitored keyword, newest first."""
     return cell_history(rank_dump(spark, tables), MONITORED_KEYWORD, RESULT_FAMILY, "RANK_1")

@@ -42,7 +42,7 @@ def test_distinct_domains_per_day_within_five_percent(spark, tables):
 
 
 def test_split_point_estimates_lie_near_their_positions(spark, tables):
-    got = {r.idx: r.row_key for r in domains.run_split_points(spark, tables).collect()}
+    got = {r.idx: r.row_key for r in domains.run_approx_split_points(spark, tables).collect()}
     keys = [r[0] for r in duck_over(tables).execute("SELECT row_key FROM rank_cells ORDER BY row_key").fetchall()]
     n = len(keys)
     assert sorted(got) == list(range(1, 16))
@@ -50,3 +50,24 @@ def test_split_point_estimates_lie_near_their_positions(spark, tables):
         target = i * n / 16
         positions = [p for p, k in enumerate(keys) if k == key]
         assert any(abs(p - target) <= n / 100 for p in positions)
+
+
+def test_sampled_split_points_stay_within_one_percent(spark):
+    from sparktally.operators.cells import approx_split_points
+
+    n = 200_000
+    # Made-up keys: a hot key holding a third of the rows, the rest spread over 5,000 keys.
+    df = spark.range(n).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('k', lpad(CAST(id % 5000 AS STRING), 4, '0')) END AS row_key"
+    )
+    keys = sorted(r.row_key for r in df.collect())
+    first = {}
+    last = {}
+    for p, k in enumerate(keys):
+        first.setdefault(k, p)
+        last[k] = p
+    got = {r.idx: r.row_key for r in approx_split_points(df, 16, sample_rows=50_000).collect()}
+    assert sorted(got) == list(range(1, 16))
+    for i, key in got.items():
+        target = i * n / 16
+        assert first[key] - n / 100 <= target <= last[key] + n / 100
