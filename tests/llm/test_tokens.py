@@ -126,7 +126,7 @@ def test_packing_holds_every_id_once(spark, shard_documents):
 
 def test_packing_puts_related_documents_together(spark):
     topics = "volcano saxophone glacier orchard harbour telescope pottery chess falcon tunnel vaccine opera".split()
-    texts = [f"{topic} {topic} {prose(i, 20)} {topic} {topic}" for i in range(4) for topic in topics]
+    texts = [f"{topic} {topic} {prose(20 * i + k, 20)} {topic} {topic}" for i in range(4) for k, topic in enumerate(topics)]
     pieces = packing.pack(documents(spark, texts).coalesce(1), tokenizer_file("word_bpe_49k.json"), window=128).collect()
     kinds = defaultdict(set)
     for p in pieces:
