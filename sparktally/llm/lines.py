@@ -63,7 +63,7 @@ def repeated_runs(docs: DataFrame, window: int = 2) -> DataFrame:
     that chose them, and each window is matched with its first occurrence.
     """
     marks = stored(_fingerprints(docs, window), "line-marks")
-    shared = marks.groupBy("mark").count().filter("count > 1").select("mark")
+    shared = stored(marks.groupBy("mark").count().filter("count > 1").select("mark"), "shared-lines")
     step = F.explode(F.sequence(F.lit(0), F.size("lines") - window)).alias("step")
     windows = marks.join(shared, "mark").select("doc_id", "version", "start", "lines", step).select(
         "doc_id", "version", (F.col("start") + F.col("step")).alias("start"),
@@ -71,7 +71,7 @@ def repeated_runs(docs: DataFrame, window: int = 2) -> DataFrame:
     )
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "version", "start")
     first = windows.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("other")).filter("first <> other")
-    later = windows.join(first.select("lines", "first"), "lines").filter(place > F.col("first"))
+    later = windows.join(stored(first.select("lines", "first"), "first-runs"), "lines").filter(place > F.col("first"))
     return later.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
 
 

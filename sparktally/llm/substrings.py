@@ -50,7 +50,7 @@ def _shared_prefixes(rows: DataFrame, window: int, prefix: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.concatenate(found))], ["key", "mark"])
 
     marks = stored(map_batches(rows.select("key", "text"), run, "key long, mark long"), "prefixes")
-    shared = marks.groupBy("mark").count().filter("count > 1").select("mark")
+    shared = stored(marks.groupBy("mark").count().filter("count > 1").select("mark"), "shared-prefixes")
     return marks.join(shared, "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
 
 
@@ -96,7 +96,7 @@ def repeated_windows(rows: DataFrame, window: int, prefix: int) -> DataFrame:
     groups = stored(_suffix_groups(rows, _shared_prefixes(rows, window, prefix), window, prefix), "suffixes")
     branches = stored(groups.groupBy("mark", "branch").agg(
         F.count("*").alias("n"), F.any_value("before").alias("before"), F.any_value("labels").alias("labels")), "branches")
-    forked = branches.groupBy("mark").count().filter("count > 1").select("mark")
+    forked = stored(branches.groupBy("mark").count().filter("count > 1").select("mark"), "forked-prefixes")
     leaves = branches.join(forked, "mark").select("mark", "branch", "n", "before", F.posexplode("labels").alias("at", "label"))
     leaves = stored(leaves.withColumn("before", F.col("before") - F.col("at")), "leaves")
     nodes = leaves.groupBy("mark", "before", "label").agg(F.sum("n").alias("all")).filter("all > 1")

@@ -16,7 +16,9 @@ from sparktally.session import new_work_folder
 def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """`df` written once to the shared work folder and read back.
 
-    Later steps read the files instead of computing `df` again, also after an executor is lost.
+    Later steps read the files instead of computing `df` again, also after an executor is lost. A
+    table of totals by key is stored before rows join it on that key: a join between two shuffles
+    can be split where a key is frequent, one that reuses the partitions of the totals cannot.
     """
     spark = df.sparkSession
     folder = new_work_folder(spark, purpose)

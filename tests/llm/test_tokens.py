@@ -126,12 +126,12 @@ def test_packing_holds_every_id_once(spark, shard_documents):
 
 def test_packing_puts_related_documents_together(spark):
     topics = "volcano saxophone glacier orchard harbour telescope pottery chess falcon tunnel vaccine opera".split()
-    texts = [f"{topic} {topic} {prose(20 * i + k, 20)} {topic} {topic}" for i in range(4) for k, topic in enumerate(topics)]
-    pieces = packing.pack(documents(spark, texts).coalesce(1), tokenizer_file("word_bpe_49k.json"), window=128).collect()
+    texts = [f"{prose(20 * i + k, 6)} {' '.join([topic] * 10)}" for i in range(4) for k, topic in enumerate(topics)]
+    pieces = packing.pack(documents(spark, texts).coalesce(1), tokenizer_file("word_bpe_49k.json"), window=64).collect()
     kinds = defaultdict(set)
     for p in pieces:
         kinds[p["sequence_id"]].add((p["doc_id"] - 10) % len(topics))
-    assert len(pieces) / len(kinds) > 3 and sum(len(k) for k in kinds.values()) < 2.5 * len(kinds)
+    assert len(pieces) > 2.5 * len(kinds) and sum(len(k) for k in kinds.values()) < 2 * len(kinds)
 
 
 def test_packing_of_an_empty_table_and_repeated_rows(spark):
