@@ -3,10 +3,13 @@
     python -m sparktally word-count SOURCE_FOLDER OUTPUT_FOLDER
     python -m sparktally run JOB TABLES_FOLDER OUTPUT_FOLDER
     python -m sparktally list
+    python -m sparktally table-word-count STORE_FOLDER DATABASE SOURCE_TABLE TARGET_TABLE
+    python -m sparktally table-domain-rank STORE_FOLDER DATABASE SOURCE_TABLE TARGET_TABLE
 
 `word-count` counts the words of a folder of text files into word<TAB>count lines sorted by
 word, refusing an existing output folder. `run` runs one of the table jobs over the Parquet
-tables in TABLES_FOLDER and writes its result as Parquet into OUTPUT_FOLDER.
+tables in TABLES_FOLDER and writes its result as Parquet into OUTPUT_FOLDER. The last two count the
+words (of content:'') or the domains in search-result slots of one stored table into another one.
 """
 
 from __future__ import annotations
@@ -41,6 +44,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("output")
     sub.add_parser("list", help="list the table jobs")
+    for command, what in (("table-word-count", "words"), ("table-domain-rank", "result domains")):
+        between = sub.add_parser(command, help=f"count the {what} of a stored table into another one")
+        for name in ("store", "database", "source", "target"):
+            between.add_argument(name)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -48,11 +55,17 @@ def main(argv: list[str] | None = None) -> int:
             print(name)
         return 0
 
-    from sparktally.session import build_session
+    from sparktally.session import build_session, new_work_folder
+    from sparktally.sources.store import KeyedStore
 
     spark = build_session()
     if args.command == "word-count":
         writes.word_count_files(spark, args.source, args.output)
+    elif args.command == "table-word-count":
+        writes.table_word_count(KeyedStore(spark, args.store, args.database), args.source, args.target)
+    elif args.command == "table-domain-rank":
+        store = KeyedStore(spark, args.store, args.database)
+        writes.domain_rank_table(store, args.source, args.target, new_work_folder(spark, "domain-rank"))
     else:
         table_jobs()[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     return 0

@@ -6,21 +6,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Only the domain field of a record is materialized; the parser skips the rest.
-_RECORD_SCHEMA = "domain VARIANT"
-
-# A JSON object ends with its closing brace, optionally followed by JSON white space. The
-# parser stops after the first value, so this rejects records with text after the object.
-_OBJECT_END = r"\}[ \t\n\r]*$"
+_RECORD_SCHEMA = "ARRAY<STRUCT<domain: VARIANT>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def record_object(value: str | Column) -> Column:
+    """The record as a struct with its raw `domain` field; NULL if the value is not one JSON object.
+
+    The parser stops after the first value of a text. So the record is read as the first element
+    of an array that ends in an empty object: anything after the record breaks or lengthens it.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), _col(value), F.lit("\n,{}]")), _RECORD_SCHEMA, _STRICT_JSON)
+    return F.when(F.size(parsed) == 2, parsed.getItem(0))
+
+
 def record_domain_field(value: str | Column) -> Column:
     """The raw `domain` field of a record as a VARIANT; NULL if the value is not a JSON object."""
-    v = _col(value)
-    return F.when(F.regexp_like(v, F.lit(_OBJECT_END)), F.from_json(v, _RECORD_SCHEMA).getField("domain"))
+    return record_object(value).getField("domain")
 
 
 def record_domain(value: str | Column) -> Column:
@@ -38,14 +44,12 @@ def record_domain(value: str | Column) -> Column:
 
 def record_problem(value: str | Column) -> Column:
     """Why a record yields no domain: 'not_object', 'no_domain', 'empty_domain', or NULL if it does."""
-    field = record_domain_field(value)
-    v = _col(value)
-    parsed = F.when(F.regexp_like(v, F.lit(_OBJECT_END)), F.try_parse_json(v))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    record = record_object(value)
+    field = record.getField("domain")
     is_string = F.coalesce(F.schema_of_variant(field) == F.lit("STRING"), F.lit(False))
     domain = F.variant_get(field, "$", "string")
     return (
-        F.when(~is_object & field.isNull(), F.lit("not_object"))
+        F.when(record.isNull(), F.lit("not_object"))
         .when(~is_string, F.lit("no_domain"))
         .when(domain == F.lit(""), F.lit("empty_domain"))
     )

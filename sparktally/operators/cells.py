@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparktally.session import new_work_folder
+
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "value", "version"]
 
@@ -177,7 +179,10 @@ def split_points(dump: DataFrame, parts: int = 16, key: str = "row_key") -> Data
     from pyspark.sql import Window
 
     per_key = dump.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = per_key.repartitionByRange(key).withColumn("_part", F.spark_partition_id())
+    # Stored, so that both uses below see the same ranges.
+    folder = new_work_folder(dump.sparkSession, "key-ranges")
+    per_key.repartitionByRange(key).withColumn("_part", F.spark_partition_id()).write.parquet(folder)
+    ranged = dump.sparkSession.read.parquet(folder)
     within = Window.partitionBy("_part").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("_upto", F.sum("_n").over(within))
     part_totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_ptotal"))
@@ -214,11 +219,9 @@ def approx_split_points(
     """(idx, row_key): estimated split keys from a uniform sample of about `sample_rows` rows.
 
     The sample is drawn in the scan, with no shuffle; the exact split points of the sample then
-    need only a sample-sized aggregation. Inputs no larger than `sample_rows` are used whole, so
-    small tables get exact split points. The row count is one scalar aggregate.
+    need only a sample-sized aggregation. A sample as large as the table is the table, so small
+    tables get exact split points. The row count is one scalar aggregate.
     """
     rows = dump.select(key)
-    total = rows.count()
-    if total > sample_rows:
-        rows = rows.sample(withReplacement=False, fraction=sample_rows / total, seed=seed)
-    return split_points(rows, parts, key)
+    fraction = min(1.0, sample_rows / max(1, rows.count()))
+    return split_points(rows.sample(withReplacement=False, fraction=fraction, seed=seed), parts, key)

@@ -21,12 +21,12 @@ from sparktally.operators.counts import (
     word_counts,
 )
 from sparktally.operators.text import corpus_lines, corpus_tokens, tokenize
-from sparktally.sources.dumps import read_table, spread
+from sparktally.sources.dumps import read_table
 
 
 def text_lines_of(spark: SparkSession, tables: str) -> DataFrame:
-    """The `text_lines` table, spread over the cluster's cores for tokenizing."""
-    return spread(read_table(spark, tables, "text_lines"))
+    """The `text_lines` table."""
+    return read_table(spark, tables, "text_lines")
 
 
 def corpus_word_counts(text_lines: DataFrame) -> DataFrame:
@@ -90,9 +90,9 @@ def run_document_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Word frequencies of the `text` column of the `documents` table, unsorted.
 
     The same tokenizer and count as the corpus jobs, applied to a table of whole documents
-    rather than lines; the scan is spread over the cluster's cores before tokenizing.
+    rather than lines.
     """
-    docs = spread(read_table(spark, tables, "documents").select("text"))
+    docs = read_table(spark, tables, "documents").select("text")
     return word_counts(tokenize(docs, "text"))
 
 

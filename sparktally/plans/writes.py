@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from sparktally.functions.text import escape_field
 from sparktally.operators.cells import CELL_COLUMNS, latest_cells, to_cells, version_trim
+from sparktally.operators.counts import sort_by_count
 from sparktally.operators.puts import valid_puts, with_reason, dedup_puts
 from sparktally.operators.slots import corrupt_slots, domain_counts
 from sparktally.plans.corpus import corpus_word_counts, text_lines_of
-from sparktally.plans.domains import current_domains, current_slots, domain_rank, rank_dump
+from sparktally.plans.domains import current_domains, current_slots, rank_dump
 from sparktally.session import new_work_folder
 from sparktally.sources.dumps import read_table
 from sparktally.sources.files import (
@@ -28,19 +29,15 @@ from sparktally.sources.files import (
 )
 from sparktally.sources.store import KeyedStore
 
-# How many declared tables a families table may list; DDL for each runs on the Spark driver.
-MAX_DECLARED_TABLES = 10_000
 
+def declarations(table_families: DataFrame, *names: str) -> dict[str, dict[str, int | None]]:
+    """{table: {family: max_versions}} of the named tables, or of all, from a families table.
 
-def declarations(table_families: DataFrame) -> dict[str, dict[str, int | None]]:
-    """{table: {family: max_versions}} from a families table.
-
-    The declarations are catalog metadata, one row per (table, family), so they are brought to
-    the Spark driver to issue DDL; their size is checked first.
+    The declarations are catalog metadata, one row per (table, family); they are brought to the
+    Spark driver because it issues the DDL for each table.
     """
-    rows = table_families.select("table_name", "family", "max_versions").distinct().limit(MAX_DECLARED_TABLES + 1).collect()
-    if len(rows) > MAX_DECLARED_TABLES:
-        raise ValueError(f"more than {MAX_DECLARED_TABLES} family declarations are not supported")
+    wanted = table_families.where(F.col("table_name").isin(*names)) if names else table_families
+    rows = wanted.select("table_name", "family", "max_versions").distinct().collect()
     out: dict[str, dict[str, int | None]] = {}
     for r in rows:
         out.setdefault(r["table_name"], {})[r["family"]] = r["max_versions"]
@@ -68,7 +65,7 @@ def load_dump_table(store: KeyedStore, name: str, decl: dict[str, int | None], d
 def compact_dump(rows: DataFrame, path: str) -> DataFrame:
     """Writes cells to `path` as Parquet, range-partitioned and sorted by row key, and reads
     them back. Sorted files let key lookups and ranges skip row groups by their statistics."""
-    rows.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier").write.parquet(path)
+    rows.repartitionByRange("row_key", "family", "qualifier", "version").sortWithinPartitions("row_key", "family", "qualifier", "version").write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -76,7 +73,7 @@ def run_batch_put(spark: SparkSession, tables: str, target: str = "sentence_cell
     """Applies the put log to the sentence table; the newest version per cell wins."""
     work = new_work_folder(spark, "batch-put")
     families = read_table(spark, tables, "table_families")
-    decl = declarations(families)
+    decl = declarations(families, target)
     store = KeyedStore(spark, work)
     load_dump_table(store, target, decl[target], read_table(spark, tables, target))
     puts = read_table(spark, tables, "cell_puts").where(F.col("target") == target)
@@ -109,7 +106,7 @@ def run_create_and_load(spark: SparkSession, tables: str) -> DataFrame:
 def run_table_create(spark: SparkSession, tables: str, name: str = "sentence_cells") -> DataFrame:
     """Creates a table, fills it, creates it again and puts only the lang cells: nothing older survives."""
     work = new_work_folder(spark, "table-create")
-    decl = declarations(read_table(spark, tables, "table_families"))[name]
+    decl = declarations(read_table(spark, tables, "table_families"), name)[name]
     current = latest_cells(read_table(spark, tables, name))
     store = KeyedStore(spark, work)
     store.create(name, decl.keys(), decl)
@@ -122,7 +119,7 @@ def run_table_create(spark: SparkSession, tables: str, name: str = "sentence_cel
 def upsert_word_counts(spark: SparkSession, tables: str, counts: DataFrame) -> DataFrame:
     """Loads word_stats into a new store, upserts the counts into result:num and returns its current cells."""
     work = new_work_folder(spark, "word-stats")
-    decl = declarations(read_table(spark, tables, "table_families"))["word_stats"]
+    decl = declarations(read_table(spark, tables, "table_families"), "word_stats")["word_stats"]
     store = KeyedStore(spark, work)
     load_dump_table(store, "word_stats", decl, read_table(spark, tables, "word_stats"))
     put_counts(store, "word_stats", counts, "word", "cnt", "result", "num")
@@ -172,7 +169,7 @@ def run_latest_cells(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_version_trim(spark: SparkSession, tables: str, name: str = "sentence_cells") -> DataFrame:
     """Keeps the versions each declared family allows and writes the compacted table."""
-    decl = declarations(read_table(spark, tables, "table_families")).get(name, {})
+    decl = declarations(read_table(spark, tables, "table_families"), name).get(name, {})
     path = new_work_folder(spark, "version-trim")
     return compact_dump(version_trim(read_table(spark, tables, name), decl), path).select(*CELL_COLUMNS)
 
@@ -186,38 +183,37 @@ def run_corrupt_rank_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def rank_domains_to_table(
     spark: SparkSession, dump: DataFrame, store: KeyedStore, work: str, target: str = "domain_stats"
-) -> None:
+) -> DataFrame:
     """Counts domain slots into an intermediate SequenceFile, then upserts RESULT:NUM per domain
     into table `target` of `store`.
 
     The job runs in two stages: the counts are materialized as a Text/IntWritable SequenceFile
     under `work`, which the upsert then reads. The intermediate folder
-    is deleted only after both stages succeed; any failure fails the job.
+    is deleted only after both stages succeed; any failure fails the job. Returns the counts that
+    were stored, most frequent first.
     """
     seq = f"{work}/domain-counts.seq"
     write_pairs_seqfile(domain_counts(current_domains(dump)), "domain", "cnt", seq)
-    counts = read_pairs_seqfile(spark, seq, "domain", "cnt")
+    read_pairs_seqfile(spark, seq, "domain", "cnt").write.parquet(f"{work}/domain-counts")
+    counts = spark.read.parquet(f"{work}/domain-counts")
     put_counts(store, target, counts, "domain", "cnt", "RESULT", "NUM")
     remove_own_folder(spark, seq)
+    return sort_by_count(counts, "cnt", "domain")
 
 
 def domain_rank_table(store: KeyedStore, source: str, target: str, work: str) -> DataFrame:
     """Domain ranking between stored tables: counts the domains of `source`'s current slots into
     RESULT:NUM of `target`, and returns the counts most frequent first."""
-    dump = store.stored(source)
-    rank_domains_to_table(store.spark, dump, store, work, target)
-    return domain_rank(dump)
+    return rank_domains_to_table(store.spark, store.stored(source), store, work, target)
 
 
 def run_domain_rank(spark: SparkSession, tables: str) -> DataFrame:
     """Domain slot counts, most frequent first, also upserted into domain_stats."""
     work = new_work_folder(spark, "domain-rank")
-    decl = declarations(read_table(spark, tables, "table_families"))
+    decl = declarations(read_table(spark, tables, "table_families"), "domain_stats")
     store = KeyedStore(spark, work)
     store.create("domain_stats", decl["domain_stats"].keys(), decl["domain_stats"])
-    dump = rank_dump(spark, tables)
-    rank_domains_to_table(spark, dump, store, work)
-    return domain_rank(dump)
+    return rank_domains_to_table(spark, rank_dump(spark, tables), store, work)
 
 
 def run_table_export_text(spark: SparkSession, tables: str) -> DataFrame:
@@ -324,9 +320,7 @@ def word_count_files(spark: SparkSession, source: str, target: str) -> DataFrame
     read back, ordered by word.
     """
     from sparktally.operators.text import tokenize
-    from sparktally.sources.dumps import spread
-
-    lines = spread(read_lines(spark, source))
+    lines = read_lines(spark, source)
     counts = tokenize(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     write_pairs_text(counts.orderBy("word"), "word", "cnt", target)
     return read_word_count_text(spark, target).orderBy("word")

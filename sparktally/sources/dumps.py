@@ -8,22 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 CELLS_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Reads `<folder>/<name>.parquet`.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Redistributes a scan that arrived in fewer splits than the cluster has cores.
-
-    A Parquet file written as one row group is read by one task however large it is.
-    Text tokenizing is CPU-bound, so spreading such a scan pays for its shuffle; a scan
-    that already has enough splits is returned unchanged and costs nothing extra.
+    A file written as one row group is read by one task however large it is; `partitions` deals its
+    rows out to more tasks, which costs a shuffle of the table.
     """
-    spark = df.sparkSession
-    try:
-        want = min_partitions or spark.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's own splits
-        return df
-    return df if have >= want else df.repartition(want)
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return table if partitions is None else table.repartition(partitions)

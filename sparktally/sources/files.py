@@ -24,16 +24,20 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     .gz/.bz2 files are decompressed transparently.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.option("recursiveFileLookup", "true").text(paths)
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths)
+    return lines.where(~F.col("_metadata.file_name").rlike("^[_.]"))
 
 
 def write_lines(df: DataFrame, column: str | Column, path: str) -> None:
     """Writes one text line per row into a new folder; fails before writing if it exists.
 
-    Lines are written as they are: no quoting or escaping, unlike the CSV writer.
+    Lines are written as they are: no quoting or escaping, unlike the CSV writer. Readers take a
+    U+FEFF that opens a file for a byte-order mark, so a first line that begins with one gets another.
     """
     col = F.col(column) if isinstance(column, str) else column
-    df.select(col.alias("value")).write.mode("errorifexists").text(path)
+    first = F.monotonically_increasing_id() % F.lit(1 << 33) == 0
+    line = F.when(first & col.startswith("\ufeff"), F.concat(F.lit("\ufeff"), col)).otherwise(col)
+    df.select(line.alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_pairs_text(df: DataFrame, key: str, value: str, path: str) -> None:
@@ -44,7 +48,7 @@ def write_pairs_text(df: DataFrame, key: str, value: str, path: str) -> None:
 def parse_pairs_text(lines: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """Splits `key<TAB>value` lines at their last tab into (key, value) strings."""
     return lines.where(F.col("value").contains("\t")).select(
-        F.regexp_extract("value", r"^(.*)\t[^\t]*$", 1).alias(key),
+        F.regexp_extract("value", r"(?s)^(.*)\t[^\t]*$", 1).alias(key),
         F.regexp_extract("value", r"\t([^\t]*)$", 1).alias(value),
     )
 

@@ -4,9 +4,8 @@ A keyed table keeps every written version of a cell, like the dumps it is loaded
 columns (row_key, qualifier, value, version, family), partitioned by family so that a column or
 family scan reads only that family's files. Writes append; nothing stored is rewritten by a
 put, so a failed put loses no cell. Readers see the current value of each cell: the highest
-version, ties going to the greatest value. Compaction rewrites a table to its current cells
-(or to a number of versions per family) through a staging copy that is kept until the
-rewrite has succeeded.
+version, ties going to the greatest value. Compaction builds a new table with the versions that
+each family keeps, or the current cells only, and then puts it in the place of the old one.
 
 The declared families, and the versions each family keeps, are recorded as table properties.
 All tables of a store live in one catalog database whose files sit in one folder.
@@ -18,7 +17,7 @@ import time
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators.cells import CELL_COLUMNS, latest_cells, version_trim
@@ -29,6 +28,11 @@ NEWEST_VERSION_PROPERTY = "keyed.newest_version"
 # 'true' while the table holds exactly one row per cell: set by a full compaction, cleared before
 # any write. Readers then skip the merge to current cells.
 CURRENT_ONLY_PROPERTY = "keyed.current_only"
+# The last stream batch that was appended to the table, as the id of the stream and a number.
+BATCH_PROPERTY = "keyed.last_batch"
+# Rows are laid out in this order. It goes on past the row key, so the versions of one busy key can
+# lie in several files.
+_ORDER = ["family", "row_key", "qualifier", "version"]
 _TABLE_COLUMNS = ["row_key", "qualifier", "value", "version", "family"]
 _TABLE_DDL = "row_key STRING, qualifier STRING, value STRING, version BIGINT, family STRING"
 
@@ -104,18 +108,22 @@ class KeyedStore:
         """The highest version ever written to the table, kept as a table property."""
         return int(self._properties(name).get(NEWEST_VERSION_PROPERTY, "0") or 0)
 
-    def _record_newest(self, name: str, rows: DataFrame) -> int:
-        """Raises the recorded newest version to the highest version in `rows`; returns the row count.
+    def _set_property(self, name: str, key: str, value: object) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{key}' = '{value}')")
 
-        `rows` is a batch about to be written; its maximum is one small aggregate, so the
-        table never has to be scanned to find a version newer than everything stored.
+    def _append(self, name: str, rows: DataFrame) -> None:
+        """Appends rows and records the highest version among them, in one pass over `rows`.
+
+        Files sorted by row key carry tight min/max statistics, so gets and key ranges skip them
+        even before a compaction rewrites the table.
         """
-        top, n = rows.agg(F.max("version"), F.count(F.lit(1))).first()
-        if top is not None and int(top) > self.newest_version(name):
-            self.spark.sql(
-                f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{NEWEST_VERSION_PROPERTY}' = '{int(top)}')"
-            )
-        return int(n)
+        self._set_current_only(name, False)
+        seen = Observation()
+        ordered = rows.select(*_TABLE_COLUMNS).observe(seen, F.max("version").alias("newest"))
+        ordered.sortWithinPartitions(*_ORDER).write.insertInto(self.table(name))
+        newest = seen.get["newest"]
+        if newest is not None and newest > self.newest_version(name):
+            self._set_property(name, NEWEST_VERSION_PROPERTY, newest)
 
     def next_version(self, name: str) -> int:
         """A version newer than every stored one: the current time in ms, or the newest plus one."""
@@ -158,81 +166,75 @@ class KeyedStore:
             bad = rejected.select("reason").distinct().limit(3).collect()
             if bad:
                 raise ValueError(f"batch for {name} refused: {sorted(r['reason'] for r in bad)}")
-        if self._record_newest(name, valid):
-            self._set_current_only(name, False)
-            # Files sorted by row key carry tight min/max statistics, so gets and key ranges skip
-            # them even before a compaction rewrites the table.
-            rows = valid.select(*_TABLE_COLUMNS).sortWithinPartitions("family", "row_key")
-            rows.write.insertInto(self.table(name))
+        self._append(name, valid)
         return rejected
 
-    def put_many(self, batch: DataFrame, target: str = "target") -> None:
-        """Appends cells addressed to several tables of the store, one insert per table.
+    def put_many(self, batch: DataFrame, target: str = "target", batch_id: tuple[str, int] | None = None) -> DataFrame:
+        """Appends the valid cells addressed to the tables of the store; returns the others.
 
-        `batch` has a `target` column naming the table, plus row_key, family, qualifier, value
-        and version. Rows for tables that do not exist, or that fail a table's checks, are not
-        written (validate first to keep them with a reason). One aggregate finds the tables the
-        batch touches and their newest versions, so tables without rows cost nothing.
+        `batch` has a `target` column naming the table, plus row_key, family, qualifier, value and
+        version. Rejected rows carry a `reason`: 'bad_target' for a table that the store does not
+        have, otherwise as for `put`. `batch_id` is the id of a stream and the number of its batch: a
+        table whose last batch was that one or a later one of the same stream takes nothing. Only names of existing tables reach the Spark driver.
         """
-        cells = batch.withColumn("qualifier", F.coalesce(F.col("qualifier"), F.lit("")))
-        touched = cells.groupBy(target).agg(F.max("version").alias("_top")).collect()
-        for row in touched:
-            name = row[target]
-            if name is None or not self.exists(name):
-                continue
-            fams = self.families(name)
-            ok = (
-                (F.col(target) == name)
-                & F.col("row_key").isNotNull() & (F.col("row_key") != "")
-                & F.col("family").isin(fams)
-                & F.col("value").isNotNull()
-            )
-            top = row["_top"]
-            if top is not None and int(top) > self.newest_version(name):
-                self.spark.sql(
-                    f"ALTER TABLE {self.table(name)} SET TBLPROPERTIES ('{NEWEST_VERSION_PROPERTY}' = '{int(top)}')"
-                )
-            self._set_current_only(name, False)
-            rows = cells.where(ok).select(*_TABLE_COLUMNS).sortWithinPartitions("family", "row_key")
-            rows.write.insertInto(self.table(name))
-
-    def load(self, name: str, dump: DataFrame) -> None:
-        """Bulk-loads stored versions, as a dump holds them, keeping the declared families only."""
-        fams = self.families(name)
-        rows = dump.where(F.col("family").isin(fams))
-        if self._record_newest(name, rows):
-            self._set_current_only(name, False)
-            rows.select(*_TABLE_COLUMNS).write.insertInto(self.table(name))
-
-    def compact(self, name: str, keep_all_versions: bool = False, families: Iterable[str] | None = None) -> str:
-        """Rewrites a table to its current cells, or to its declared versions per family.
-
-        With `families`, only those family partitions are read and rewritten; the others are
-        left as they are (dynamic partition overwrite), so a large table can be compacted one
-        family at a time. The rows to keep are first written to a staging folder and the table
-        is then overwritten from that copy, so a failure at any point leaves every cell either in
-        the table or in the staging copy. Returns the staging folder.
+        existing = [t.name for t in self.spark.catalog.listTables(self.database)]
+        known = F.coalesce(F.col(target).isin(existing), F.lit(False))
+        rejected = batch.where(~known).select(target, *CELL_COLUMNS, F.lit("bad_target").alias("reason"))
+        for (name,) in batch.where(known).select(target).distinct().collect():
+            cells = batch.where(F.col(target) == name).select(*CELL_COLUMNS)
+            valid, refused = self.split_batch(name, cells)
+            rejected = rejected.unionByName(refused.withColumn(target, F.lit(name)))
+            stream, _, last = self._properties(name).get(BATCH_PROPERTY, "").partition(" ")
+            if batch_id is None or stream != batch_id[0] or int(last) < batch_id[1]:
+                self._append(name, valid)
+                if batch_id is not None:
+                    self._set_property(name, BATCH_PROPERTY, f"{batch_id[0]} {batch_id[1]}")
+        return rejected
+
+    def load(self, name: str, dump: DataFrame) -> DataFrame:
+        """Bulk-loads stored versions, as a dump holds them; returns the rows of undeclared families."""
+        declared = F.coalesce(F.col("family").isin(self.families(name)), F.lit(False))
+        self._append(name, dump.where(declared))
+        return dump.where(~declared)
+
+    def compact(self, name: str, current_only: bool = False, families: Iterable[str] | None = None) -> None:
+        """Rewrites a table to the versions that each family keeps, or to its current cells only.
+
+        The kept rows go into a new table, which then takes the old one's name; the old table is
+        dropped last. So a failure leaves a whole table under its own name or beside it, and
+        readers never see part of one. With `families`, only those are read and rewritten, through
+        a staged copy, and the others stay as they are.
         """
-        staging = f"{self.folder}/_staging/{name}-{uuid.uuid4().hex[:12]}"
         stored = self.stored(name)
         if families is not None:
             stored = stored.where(F.col("family").isin(list(families)))
-        if keep_all_versions:
-            rows = version_trim(stored, self.max_versions(name))
-        else:
-            rows = latest_cells(stored)
-        # Range partitioning balances the files even when one family holds most cells, and
-        # sorted row keys give each file tight min/max statistics for key lookups and ranges.
-        ordered = rows.select(*_TABLE_COLUMNS).repartitionByRange("family", "row_key")
-        ordered.sortWithinPartitions("family", "row_key").write.parquet(staging)
-        staged = self.spark.read.parquet(staging).select(*_TABLE_COLUMNS)
-        mode = "dynamic" if families is not None else "static"
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        rows = latest_cells(stored) if current_only else version_trim(stored, self.max_versions(name))
+        # Range partitioning balances the files even when one family or key holds most rows.
+        ordered = rows.select(*_TABLE_COLUMNS).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+        if families is not None:
+            self._replace_families(name, ordered)
+            return
+        mark = uuid.uuid4().hex[:12]
+        fresh, old = f"{name}__new_{mark}", f"{name}__old_{mark}"
+        properties = self._properties(name)
+        self.create(fresh, self.families(name), self.max_versions(name))
+        ordered.write.insertInto(self.table(fresh))
+        for key in (NEWEST_VERSION_PROPERTY, BATCH_PROPERTY):
+            if key in properties:
+                self._set_property(fresh, key, properties[key])
+        self._set_current_only(fresh, current_only)
+        self.spark.sql(f"ALTER TABLE {self.table(name)} RENAME TO {self.table(old)}")
+        self.spark.sql(f"ALTER TABLE {self.table(fresh)} RENAME TO {self.table(name)}")
+        self.spark.sql(f"DROP TABLE {self.table(old)}")
+
+    def _replace_families(self, name: str, rows: DataFrame) -> None:
+        """Overwrites the family partitions that `rows` holds, from a staged copy that stays."""
+        staging = f"{self.folder}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(staging)
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(mode)
+        self.spark.conf.set(mode, "dynamic")
         try:
-            staged.write.insertInto(self.table(name), overwrite=True)
+            self.spark.read.parquet(staging).select(*_TABLE_COLUMNS).write.insertInto(self.table(name), overwrite=True)
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        if families is None and not keep_all_versions:
-            self._set_current_only(name, True)
-        return staging
+            self.spark.conf.set(mode, previous)

@@ -3,9 +3,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from sparktally.operators.puts import dedup_puts, with_reason
 from sparktally.operators.slots import slot_rows, utc_day, utc_hour, with_domain
@@ -22,6 +24,14 @@ PUT_LOG_SCHEMA = (
 CELLS_SCHEMA = "row_key STRING, family STRING, qualifier STRING, value STRING, version BIGINT"
 
 
+def arriving(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file of a folder, however old it is when it arrives.
+
+    By default a file stream skips files that are a week older than the newest one it has seen.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _writer(df: DataFrame, checkpoint: str, once: bool):
     w = df.writeStream.option("checkpointLocation", checkpoint)
     return w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
@@ -43,7 +53,8 @@ def start_word_count_stream(spark: SparkSession, source: str, checkpoint: str, t
     once across restarts; the running counts live in the checkpointed state store. After each
     micro-batch, the words whose count changed are written to `table` under the batch id.
     """
-    lines = spark.readStream.format("text").option("recursiveFileLookup", "true").load(source)
+    lines = arriving(spark).format("text").option("recursiveFileLookup", "true").load(source)
+    lines = lines.where(~F.col("_metadata.file_name").rlike("^[_.]"))
     counts = tokenize(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     return (
         _writer(counts, checkpoint, once)
@@ -68,7 +79,7 @@ def start_put_dedup_stream(spark: SparkSession, source: str, checkpoint: str, ta
     The seen put_ids are kept in the checkpointed state without a watermark, so a replay is
     recognised however late it comes. The file sink commits each batch exactly once.
     """
-    puts = spark.readStream.schema(PUT_LOG_SCHEMA).parquet(source)
+    puts = arriving(spark).schema(PUT_LOG_SCHEMA).parquet(source)
     return (
         _writer(dedup_puts(puts), checkpoint, once)
         .outputMode("append")
@@ -88,19 +99,21 @@ def start_put_upsert_stream(
 
     Replays are dropped by put_id across restarts; invalid puts go to `quarantine` with a reason;
     each valid put is appended to its target table with its version (explicit, else receipt
-    time in ms), so the newest version per cell wins whatever the arrival order. Re-running a
-    batch appends the same versions again, which changes no current value.
+    time in ms), so the newest version per cell wins whatever the arrival order. A table records
+    the last batch it took and does not take it twice.
     """
     from sparktally.operators.puts import put_version
 
-    puts = dedup_puts(spark.readStream.schema(PUT_LOG_SCHEMA).parquet(source))
+    puts = dedup_puts(arriving(spark).schema(PUT_LOG_SCHEMA).parquet(source))
 
     def apply(batch: DataFrame, epoch: int) -> None:
         checked = with_reason(batch, families).persist()
         try:
             _write_epoch(checked.where(F.col("reason").isNotNull()), quarantine, epoch)
             valid = checked.where(F.col("reason").isNull()).withColumn("version", put_version())
-            store.put_many(valid.select("target", "row_key", "family", "qualifier", "value", "version"))
+            # A batch that is tried again skips the tables that already took it.
+            stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+            store.put_many(valid.select("target", "row_key", "family", "qualifier", "value", "version"), batch_id=(stream, epoch))
         finally:
             checked.unpersist()
 
@@ -119,7 +132,7 @@ def start_domain_rank_stream(
     slot cell is kept beside them in `deltas`/_cells. With a `store`, the new totals of the
     touched domains are upserted into RESULT:NUM of its domain_stats table.
     """
-    rows = slot_rows(spark.readStream.schema(CELLS_SCHEMA).parquet(source)).select("row_key", "qualifier", "version", "value")
+    rows = slot_rows(arriving(spark).schema(CELLS_SCHEMA).parquet(source)).select("row_key", "qualifier", "version", "value")
 
     def apply(batch: DataFrame, epoch: int) -> None:
         def emit(changes: DataFrame) -> None:
@@ -152,7 +165,7 @@ def start_hourly_domain_stream(spark: SparkSession, source: str, checkpoint: str
     watermark is needed: counts are additive deltas per (hour, domain), and the observations
     seen so far are kept partitioned by crawl day, so a late row reads only its own day.
     """
-    rows = slot_rows(spark.readStream.schema(CELLS_SCHEMA).parquet(source)).select(
+    rows = slot_rows(arriving(spark).schema(CELLS_SCHEMA).parquet(source)).select(
         "row_key", "qualifier", F.col("version").alias("observed"), F.lit(0).cast("bigint").alias("version"), "value",
         utc_day("version").alias("day"),
     )

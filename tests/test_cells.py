@@ -142,7 +142,7 @@ def test_counts_upsert_replaces_and_keeps_stale_keys(spark, scratch):
 def test_compaction_keeps_current_cells(spark, store):
     store.put("t", spark.createDataFrame([("k", "c", "", "a", 1), ("k", "c", "", "b", 2), ("j", "c", "q", "x", 1)], SCHEMA))
     before = sorted(tuple(r) for r in store.current("t").collect())
-    store.compact("t")
+    store.compact("t", current_only=True)
     assert store.stored("t").count() == 2
     assert sorted(tuple(r) for r in store.current("t").collect()) == before
 
@@ -166,7 +166,7 @@ def test_table_word_count_between_stored_tables(spark, scratch):
                                         "row_key string, family string, qualifier string, value string"))
     table_word_count(s, "word", "stat")
     got = {r.row_key: r.value for r in s.current("stat").collect()}
-    assert len(got) == 24 and got["Hadoop"] == "5" and got["The"] == "2"
+    assert len(got) == 21 and got["train"] == "5" and got["The"] == "2"
     table_word_count(s, "word", "stat")
     assert {r.row_key: r.value for r in s.current("stat").collect()} == got
 
@@ -206,7 +206,7 @@ def test_compacting_one_family_leaves_the_others(spark, scratch):
     s.create("t", ["a", "b"])
     rows = [("k", "a", "", "old", 1), ("k", "a", "", "new", 2), ("k", "b", "", "x", 1), ("k", "b", "", "y", 2)]
     s.put("t", spark.createDataFrame(rows, SCHEMA))
-    s.compact("t", families=["a"])
+    s.compact("t", current_only=True, families=["a"])
     stored = sorted((r.family, r.value) for r in s.stored("t").collect())
     assert stored == [("a", "new"), ("b", "x"), ("b", "y")]
     assert sorted((r.family, r.value) for r in s.current("t").collect()) == [("a", "new"), ("b", "y")]
@@ -224,9 +224,78 @@ def test_reads_skip_the_merge_only_while_compacted(spark, store):
 
     store.put("t", spark.createDataFrame([("k", "c", "", "a", 1), ("k", "c", "", "b", 2)], SCHEMA))
     assert "Aggregate" in plan(store.current("t"))
-    store.compact("t")
+    store.compact("t", current_only=True)
     assert "Aggregate" not in plan(store.current("t"))
     assert [tuple(r) for r in store.current("t").collect()] == [("k", "c", "", "b", 2)]
     store.put("t", spark.createDataFrame([("k", "c", "", "c", 3)], SCHEMA))
     assert "Aggregate" in plan(store.current("t"))
     assert [tuple(r) for r in store.current("t").collect()] == [("k", "c", "", "c", 3)]
+
+
+def test_compaction_keeps_the_declared_versions(spark, scratch):
+    s = KeyedStore(spark, scratch)
+    s.create("t", ["c", "d", "e"], {"c": 2, "d": 1, "e": None})
+    rows = [("k", f, "", f"v{i}", i) for f in "cde" for i in range(1, 5)]
+    s.put("t", spark.createDataFrame(rows, SCHEMA))
+    s.compact("t")
+    kept = {f: sorted(r.version for r in s.stored("t").where(F.col("family") == f).collect()) for f in "cde"}
+    assert kept == {"c": [3, 4], "d": [4], "e": [1, 2, 3, 4]}
+    assert s.newest_version("t") == 4 and s.max_versions("t") == {"c": 2, "d": 1, "e": None}
+    assert [t.name for t in spark.catalog.listTables(s.database)] == ["t"]
+
+
+def test_a_put_computes_its_input_once(spark, store):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(key):
+        seen.add(1)
+        return key
+
+    batch = spark.range(500).select(F.udf(count, "string").asNondeterministic()(F.col("id").cast("string")).alias("row_key"))
+    batch = batch.select("row_key", F.lit("c").alias("family"), F.lit("").alias("qualifier"), F.lit("v").alias("value"), F.lit(7).cast("bigint").alias("version"))
+    store.put("t", batch)
+    assert seen.value == 500 and store.newest_version("t") == 7
+
+
+def test_empty_batches_change_nothing(spark, store):
+    none = spark.createDataFrame([], SCHEMA)
+    store.put("t", none)
+    store.load("t", none)
+    assert store.current("t").count() == 0
+
+
+def test_rows_that_a_store_cannot_take_are_returned(spark, store):
+    rows = [("t", "k", "c", None, "v", 1), ("t", "", "c", "", "v", 1), ("t", "k", "x", "", "v", 1), ("none", "k", "c", "", "v", 1), (None, "k", "c", "", "v", 1)]
+    batch = spark.createDataFrame(rows, "target string, " + SCHEMA)
+    first = store.put_many(batch, batch_id=("stream", 3))
+    assert sorted(r.reason for r in first.collect()) == ["bad_family", "bad_key", "bad_target", "bad_target"]
+    store.put_many(batch, batch_id=("stream", 3))
+    assert store.stored("t").count() == 1
+    store.put_many(batch, batch_id=("another stream", 0))
+    assert store.stored("t").count() == 2
+    dump = spark.createDataFrame([("k", "c", "", "v", 9), ("k", "gone", "", "v", 9)], SCHEMA)
+    assert [r.family for r in store.load("t", dump).collect()] == ["gone"]
+
+
+def test_split_points_do_not_depend_on_shared_exchanges(spark):
+    keys = spark.range(1_000_000).select(F.format_string("%08d", "id").alias("row_key"))
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            got = [r.row_key for r in split_points(keys, 16).orderBy("idx").collect()]
+            assert got == [f"{i * 62_500:08d}" for i in range(1, 16)]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_command_line_counts_between_stored_tables(spark, scratch):
+    from sparktally.__main__ import main
+
+    s = KeyedStore(spark, scratch, "between_tables")
+    for name, families in (("said", ["content", "DATA"]), ("words", ["result"]), ("domains", ["RESULT"])):
+        s.create(name, families)
+    s.put("said", spark.createDataFrame([("1", "content", "", "b a b", 1), ("1", "DATA", "RANK_1", '{"domain":"d.example"}', 1)], SCHEMA))
+    assert main(["table-word-count", scratch, "between_tables", "said", "words"]) == 0
+    assert main(["table-domain-rank", scratch, "between_tables", "said", "domains"]) == 0
+    assert {r.row_key: r.value for r in s.current("words").collect()} == {"a": "1", "b": "2"}
+    assert {r.row_key: r.value for r in s.current("domains").collect()} == {"d.example": "1"}

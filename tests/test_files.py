@@ -92,3 +92,19 @@ def test_command_line_word_count(spark, scratch):
     assert main(["word-count", f"{scratch}/in", f"{scratch}/out"]) == 0
     assert sorted(r.value for r in read_lines(spark, f"{scratch}/out").collect()) == ["x\t2", "y\t1"]
     assert {"word_count", "domain_share", "batch_put"} <= set(table_jobs())
+
+
+def test_words_with_unusual_separators_and_marks_survive_text_files(spark, scratch):
+    words = ["a\u0085b", "c\u2028d", "\ufeffmark", "plain"]
+    for i, order in enumerate((words, words[::-1], words[2:])):
+        df = spark.createDataFrame([(w, n) for n, w in enumerate(order)], "word string, cnt bigint").coalesce(1)
+        write_pairs_text(df, "word", "cnt", f"{scratch}/{i}")
+        assert {tuple(r) for r in read_word_count_text(spark, f"{scratch}/{i}").collect()} == {(w, n) for n, w in enumerate(order)}
+
+
+def test_hidden_names_with_an_equals_sign_are_skipped(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name in ("_a=b.txt", ".c=d.txt", "e=f.txt"):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(name + "\n")
+    assert [r.value for r in read_lines(spark, f"{scratch}/in").collect()] == ["e=f.txt"]

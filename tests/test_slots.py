@@ -99,3 +99,16 @@ def test_domain_rank_by_engine(spark):
     got = sorted(domain_rank_by_engine(df).collect(), key=repr)
     assert sorted((r.engine, r.domain, r.cnt) for r in got if r.engine) == [("mobile", "a", 1), ("web", "a", 1)]
     assert [(r.domain, r.cnt) for r in got if r.engine is None] == [("b", 1)]
+
+
+def test_only_one_whole_json_object_is_a_record(spark):
+    from pyspark.sql import functions as F
+
+    from sparktally.functions.records import record_domain, record_problem
+
+    odd = ["{'domain':'a'}", '{"domain":"a"}}', '{"domain":"a"} {"b":1}', '{"domain":"a"} x}', '{"domain":"a","rank":NaN}',
+           '{"domain":"a"},{"b":1}', '[{"domain":"a"}]', "5", "", "null", '{"domain":"a"', None]
+    good = {'{"domain":"a"}': "a", ' {"b":[{}], "domain":"a"}\r\n ': "a", '{"domain":"{x}"}': "{x}"}
+    df = spark.createDataFrame([(v,) for v in [*odd, *good]], "v string")
+    got = {r.v: (r.d, r.p) for r in df.select("v", record_domain("v").alias("d"), record_problem("v").alias("p")).collect()}
+    assert got == {v: (None, "not_object") for v in odd} | {v: (d, None) for v, d in good.items()}

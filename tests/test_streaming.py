@@ -109,3 +109,17 @@ def test_snapshots_give_the_same_counts(spark, scratch, monkeypatch):
     got = sorted(tuple(r) for r in jobs.read_domain_counts(spark, deltas).collect())
     assert got == [("c.example", 1), ("d.example", 1)]
     assert changes._complete_snapshots(spark, f"{deltas}/_cells") == [1, 2, 3]
+
+
+def test_files_count_however_old_they_are(spark, scratch):
+    import time
+
+    src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/counts"
+    os.makedirs(src)
+    for name, days in (("new.txt", 0), ("old.txt", 30), ("older.txt", 3000)):
+        with open(f"{src}/{name}", "w") as f:
+            f.write("word\n")
+        then = time.time() - days * 86_400
+        os.utime(f"{src}/{name}", (then, then))
+        run(jobs.start_word_count_stream(spark, src, ck, out))
+    assert [tuple(r) for r in jobs.read_word_counts(spark, out).collect()] == [("word", 3)]

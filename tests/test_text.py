@@ -8,13 +8,13 @@ from sparktally.operators.counts import sort_by_key, word_counts
 from sparktally.operators.text import corpus_lines, tokenize
 from sparktally.plans.corpus import file_stats, tokens_per_file, vocabulary_size
 
-# Five short sentences with a known word count: 32 tokens, 24 distinct words.
+# Five short sentences with a known word count: 31 tokens, 21 distinct words.
 SEED = [
-    "The Apache Hadoop software library is a framework",
-    "The common utilities that support the other Hadoop modules",
-    "Hadoop by reading the documentation",
-    "Hadoop from the release page",
-    "Hadoop on the mailing list",
+    "The night train leaves the station at nine",
+    "Every train needs a driver and a guard",
+    "The guard waves and the train rolls",
+    "Nobody saw the last train",
+    "A train sleeps",
 ]
 
 
@@ -44,11 +44,11 @@ def test_tokenizer_splits_only_at_the_five_delimiters(spark, text, tokens):
 def test_seed_counts(spark):
     df = spark.createDataFrame([(t,) for t in SEED], "text string")
     counts = sort_by_key(word_counts(tokenize(df, "text")), "word").collect()
-    assert sum(r.cnt for r in counts) == 32
-    assert len(counts) == 24
+    assert sum(r.cnt for r in counts) == 31
+    assert len(counts) == 21
     got = {r.word: r.cnt for r in counts}
-    assert got["Hadoop"] == 5 and got["the"] == 4 and got["The"] == 2
-    assert [r.word for r in counts[:4]] == ["Apache", "Hadoop", "The", "a"]
+    assert got["train"] == 5 and got["the"] == 3 and got["The"] == 2
+    assert [r.word for r in counts[:4]] == ["A", "Every", "Nobody", "The"]
 
 
 def test_corpus_drops_hidden_files_and_opening_bom(spark):
