@@ -124,7 +124,7 @@ class BytePairs:
 def byte_pairs(path: str) -> tuple[BytePairs, PieceMemory]:
     """One codec per Python worker and rank file, and the pieces it has encoded."""
     codec = BytePairs(path)
-    return codec, PieceMemory(codec.encode_pieces, most=800_000)
+    return codec, PieceMemory(codec.encode_pieces)
 
 
 def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:

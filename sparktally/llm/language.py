@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,8 +58,8 @@ class Centroids:
         The reach of a language is `slack` times the lowest similarity of one of its rows to the
         nearest of its centroids.
         """
-        rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        rows, labels = _unit(np.log1p(counts) * rarity), np.array(languages)
+        rarity = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
+        rows, labels = _unit(np.log1p(counts, dtype=np.float32) * rarity), np.array(languages)
         vectors, names, reach = [], [], []
         for language in sorted(set(languages)):
             own = rows[labels == language]
@@ -74,12 +75,12 @@ class Centroids:
 
     def predict(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroid of each row, and the cosine to it."""
-        similar = _unit(np.log1p(counts) * self.rarity) @ self.vectors.T
+        similar = _unit(np.log1p(counts, dtype=np.float32) * self.rarity) @ self.vectors.T
         return similar.argmax(axis=1), similar.max(axis=1)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
-    return (rows / np.linalg.norm(rows, axis=1, keepdims=True)).astype(np.float32)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def learn(labelled: DataFrame, clusters: int = 4, most_rows: int = 2000, slack: float = 0.5) -> Centroids | None:
@@ -90,7 +91,7 @@ def learn(labelled: DataFrame, clusters: int = 4, most_rows: int = 2000, slack:
     """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(l, c.astype(np.uint32).tobytes()) for l, t in zip(*(batch[n].to_pylist() for n in ("lang", "text")))
+        found = [(l, zlib.compress(c.astype(np.uint32).tobytes())) for l, t in zip(*(batch[n].to_pylist() for n in ("lang", "text")))
                  if (c := ngram_counts(t)) is not None]
         return pa.RecordBatch.from_pylist([{"lang": l, "counts": c} for l, c in found],
                                           pa.schema([("lang", pa.string()), ("counts", pa.binary())]))
@@ -107,7 +108,7 @@ def learn(labelled: DataFrame, clusters: int = 4, most_rows: int = 2000, slack:
     rows = map_batches(chosen.select("lang", "text"), count, "lang string, counts binary").toPandas()
     if not len(rows):
         return None
-    counts = np.stack([np.frombuffer(x, np.uint32) for x in rows["counts"]])
+    counts = np.stack([np.frombuffer(zlib.decompress(x), np.uint32) for x in rows["counts"]])
     return Centroids.fit(counts, rows["lang"].tolist(), clusters, slack)
 
 

@@ -47,7 +47,7 @@ class PieceMemory:
     `encode_pieces` gives the ids of each piece as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], most: int = 1_000_000, batch: int = 1 << 21):
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], most: int = 600_000, batch: int = 1 << 21):
         self.encode_pieces, self.most, self.batch = encode_pieces, most, batch
         self.known: dict[str, bytes] = {}
 
