@@ -21,8 +21,25 @@ from sparktally.llm.tokens import PieceMemory
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file and their ids."""
+    with open(path, "rb") as file:
+        pairs = [line.split() for line in file if line.strip()]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+@functools.cache
+def tokens_by_id(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def decode(ids: bytes, path: str) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids of a rank file stand for."""
+    return b"".join(map(tokens_by_id(path).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class BytePairs:
-    """Encodes and decodes with a rank file: a token is a byte string, its id the rank of its merge.
+    """Encodes with a rank file: a token is a byte string, its id the rank of its merge.
 
     Bytes are handled as Latin-1 characters, so an Aho-Corasick automaton finds every token in a
     word in one pass. A row of tokens is what merging by rank would give exactly if each two
@@ -33,17 +50,14 @@ class BytePairs:
     """
 
     def __init__(self, path: str):
-        with open(path, "rb") as file:
-            pairs = [line.split() for line in file if line.strip()]
-        self.ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in pairs}
-        self.texts = {rank: token.encode("latin-1") for token, rank in self.ranks.items()}
+        self.ranks = {token.decode("latin-1"): rank for token, rank in read_ranks(path).items()}
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, token)
         self.automaton.make_automaton()
         space = r"\p{White_Space}"
         self.split = regex.compile(SPLIT.replace(r"[^\s", f"[^{space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", space))
-        self.compatible = functools.lru_cache(1 << 20)(self._compatible)
+        self.compatible = functools.lru_cache(1 << 18)(self._compatible)
         self.edges = functools.cache(self._edges)
 
     def _halves(self, token: str) -> tuple[str, str]:
@@ -115,16 +129,11 @@ class BytePairs:
             array("I", [i for x in split(piece) for i in word(x.encode().decode("latin-1"))]).tobytes() for piece in pieces
         ]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that little-endian unsigned 32-bit ids stand for."""
-        return b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @functools.cache
-def byte_pairs(path: str) -> tuple[BytePairs, PieceMemory]:
-    """One codec per Python worker and rank file, and the pieces it has encoded."""
-    codec = BytePairs(path)
-    return codec, PieceMemory(codec.encode_pieces)
+def byte_pairs(path: str) -> PieceMemory:
+    """One encoder per Python worker and rank file, with the pieces it has encoded."""
+    return PieceMemory(BytePairs(path).encode_pieces)
 
 
 def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
@@ -135,7 +144,7 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = byte_pairs(ranks)[1].encode(batch["text"].to_pylist())
+        ids = byte_pairs(ranks).encode(batch["text"].to_pylist())
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids binary")
@@ -145,7 +154,7 @@ def decode_texts(encoded: DataFrame, ranks: str) -> DataFrame:
     """`doc_id`, `ids` and the `bytes` they decode to; null ids decode to none."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        decoded = [byte_pairs(ranks)[0].decode(x or b"") for x in batch["ids"].to_pylist()]
+        decoded = [decode(x or b"", ranks) for x in batch["ids"].to_pylist()]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "bytes"])
 
     return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, bytes binary")

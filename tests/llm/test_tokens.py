@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from sparktally.llm import byte_pairs, packing, token_counts, token_files
 from sparktally.llm.tables import tokenizer_file
 from sparktally.llm.tokens import library_memory
-from tests.llm.rows import documents, odd_texts, prose
+from tests.llm.rows import documents, odd_texts
 
 
 def strange_texts() -> list[str]:
@@ -35,13 +35,13 @@ def test_pieces_encode_like_whole_texts(name):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_byte_pairs_encode_like_the_library(name):
-    codec, memory = byte_pairs.byte_pairs(tokenizer_file(name))
-    ranks = {token.encode("latin-1"): rank for token, rank in codec.ranks.items()}
+    path = tokenizer_file(name)
+    ranks = byte_pairs.read_ranks(path)
     library = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
     texts = odd_texts() + strange_texts()
-    encoded = memory.encode(texts)
+    encoded = byte_pairs.byte_pairs(path).encode(texts)
     assert [np.frombuffer(x, "<u4").tolist() for x in encoded] == [library.encode_ordinary(t or "") for t in texts]
-    assert [codec.decode(x) for x in encoded] == [(t or "").encode() for t in texts]
+    assert [byte_pairs.decode(x, path) for x in encoded] == [(t or "").encode() for t in texts]
 
 
 def test_byte_pairs_over_rows(spark):
@@ -124,14 +124,14 @@ def test_packing_holds_every_id_once(spark, shard_documents):
         assert ends[-1] <= 256 and ends[-1].bit_count() == 1  # full, or a power of two
 
 
-def test_packing_puts_related_documents_together(spark):
-    topics = "volcano saxophone glacier orchard harbour telescope pottery chess falcon tunnel vaccine opera".split()
-    texts = [f"{prose(20 * i + k, 6)} {' '.join([topic] * 10)}" for i in range(4) for k, topic in enumerate(topics)]
-    pieces = packing.pack(documents(spark, texts).coalesce(1), tokenizer_file("word_bpe_49k.json"), window=64).collect()
-    kinds = defaultdict(set)
-    for p in pieces:
-        kinds[p["sequence_id"]].add((p["doc_id"] - 10) % len(topics))
-    assert len(pieces) > 2.5 * len(kinds) and sum(len(k) for k in kinds.values()) < 2 * len(kinds)
+def test_neighbours_share_the_seeds_topic():
+    rnd = np.random.default_rng(5)
+    documents = [np.concatenate([np.full(5, 900 + i % 12), rnd.integers(0, 200, 40)]) for i in range(120)]
+    holders = np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=1000)
+    shard = packing.Shard(documents, packing.Weights(holders, len(documents), 45.0), query_terms=16)
+    shard.free[[3, 15]] = False
+    near = shard.neighbours(3, most=8)
+    assert len(near) == 8 and {i % 12 for i in near} == {3} and not {3, 15} & set(near)
 
 
 def test_packing_of_an_empty_table_and_repeated_rows(spark):
