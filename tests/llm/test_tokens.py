@@ -124,14 +124,18 @@ def test_packing_holds_every_id_once(spark, shard_documents):
         assert ends[-1] <= 256 and ends[-1].bit_count() == 1  # full, or a power of two
 
 
-def test_neighbours_share_the_seeds_topic():
+def test_neighbours_score_best_of_the_free_documents():
     rnd = np.random.default_rng(5)
-    documents = [np.concatenate([np.full(5, 900 + i % 12), rnd.integers(0, 200, 40)]) for i in range(120)]
-    holders = np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=1000)
-    shard = packing.Shard(documents, packing.Weights(holders, len(documents), 45.0), query_terms=16)
+    documents = [np.minimum(rnd.geometric(0.02, rnd.integers(1, 90)), 499) for _ in range(120)]
+    holders = np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=500)
+    weights = packing.Weights(holders, len(documents), 45.0)
+    shard = packing.Shard(documents, weights, query_terms=16)
     shard.free[[3, 15]] = False
+    terms = [dict(zip(*(x.tolist() for x in weights.of(d)))) for d in documents]
+    query = sorted(terms[3], key=lambda t: (-terms[3][t], t))[:16]
+    scores = {i: sum(found.get(t, 0) for t in query) for i, found in enumerate(terms) if i not in (3, 15)}
     near = shard.neighbours(3, most=8)
-    assert len(near) == 8 and {i % 12 for i in near} == {3} and not {3, 15} & set(near)
+    assert np.allclose([scores[i] for i in near], sorted(scores.values())[-8:])
 
 
 def test_packing_of_an_empty_table_and_repeated_rows(spark):
