@@ -15,9 +15,11 @@ from tokenizers import Tokenizer
 #: White space before a word belongs to its piece. No token of the vocabularies used here reaches
 #: across the border before a run of white space, so texts can be cut there. The four separators
 #: U+001C to U+001F are white space to Python but not to the tokenizers. A full stop or comma after
-#: a letter or digit starts a piece too, so that a word is the same piece with and without it.
+#: a letter or digit starts a piece too, so that a word is the same piece with and without it. The
+#: first alternative only finds common words sooner. The lower case of İ ends in a mark, which joins a
+#: full stop or comma that follows.
 SPACE, WORD = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-PIECES = re.compile(rf"{SPACE}*+[^\W_]++(?=[.,])|{SPACE}*{WORD}+|{SPACE}+")
+PIECES = re.compile(rf" ?[a-zA-Z]++(?=[ .,\n])|{SPACE}*+(?:[^\W_İ]++(?![^\s.,]|[\x1c-\x1f])|{WORD}+)|{SPACE}+")
 BORDER = re.compile(f"(?<={WORD}){SPACE}")
 
 
@@ -71,15 +73,26 @@ def library_memory(path: str) -> PieceMemory:
     """One memory per Python worker and vocabulary file of the tokenizers library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
+    model = tokenizer.model
 
-    def encode_pieces(pieces: list[str]) -> list[bytes]:
+    def encode_any(pieces: list[str]) -> list[bytes]:
         found = []
         for i in range(0, len(pieces), 50_000):
             batch = tokenizer.encode_batch_fast(pieces[i : i + 50_000], add_special_tokens=False)
             found += [array("I", x.ids).tobytes() for x in batch]
         return found
 
-    return PieceMemory(encode_pieces)
+    def encode_word(word: str) -> bytes:
+        return array("I", [token.id for token in model.tokenize(word)]).tobytes()
+
+    def encode_words(pieces: list[str]) -> list[bytes]:
+        """A word of ASCII letters is one word to the model, which needs no patterns to find it."""
+        words = [piece.strip(" \t\n\v\f\r").lower() if piece.isascii() else "" for piece in pieces]
+        others = iter(encode_any([piece for piece, word in zip(pieces, words) if not word.isalpha()]))
+        return [encode_word(word) if word.isalpha() else next(others) for word in words]
+
+    drops_case_and_space = encode_any(["\n Words"]) == [encode_word("words")]
+    return PieceMemory(encode_words if drops_case_and_space else encode_any)
 
 
 def id_type(path: str) -> type:

@@ -19,7 +19,7 @@ from tests.llm.rows import documents, odd_texts
 
 def strange_texts() -> list[str]:
     rnd = random.Random(1)
-    return ["".join(rnd.choice("ab  \n\t's.,1é \x1c\x85日Σ́\r!<|") for _ in range(60)) for _ in range(400)]
+    return ["".join(rnd.choice("abİA  \n\t's.,1é \x1c\x85日Σ́\r!<|") for _ in range(60)) for _ in range(400)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
