@@ -5,11 +5,14 @@
     python -m sparktally list
     python -m sparktally table-word-count STORE_FOLDER DATABASE SOURCE_TABLE TARGET_TABLE
     python -m sparktally table-domain-rank STORE_FOLDER DATABASE SOURCE_TABLE TARGET_TABLE
+    python -m sparktally refresh-results STORE_FOLDER DATABASE PUT_LOG SENTENCES RESULTS WORDS DOMAINS
 
 `word-count` counts the words of a folder of text files into word<TAB>count lines sorted by
 word, refusing an existing output folder. `run` runs one of the table jobs over the Parquet
-tables in TABLES_FOLDER and writes its result as Parquet into OUTPUT_FOLDER. The last two count the
+tables in TABLES_FOLDER and writes its result as Parquet into OUTPUT_FOLDER. The next two count the
 words (of content:'') or the domains in search-result slots of one stored table into another one.
+`refresh-results` applies the puts of a Parquet log to the stored tables it names, then counts the
+words of table SENTENCES into WORDS and the domains of table RESULTS into DOMAINS.
 """
 
 from __future__ import annotations
@@ -48,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
         between = sub.add_parser(command, help=f"count the {what} of a stored table into another one")
         for name in ("store", "database", "source", "target"):
             between.add_argument(name)
+    refresh = sub.add_parser("refresh-results", help="apply a put log, then refresh the stored word and domain counts")
+    for name in ("store", "database", "puts", "sentences", "results", "words", "domains"):
+        refresh.add_argument(name)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -66,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "table-domain-rank":
         store = KeyedStore(spark, args.store, args.database)
         writes.domain_rank_table(store, args.source, args.target, new_work_folder(spark, "domain-rank"))
+    elif args.command == "refresh-results":
+        writes.refresh_results(
+            KeyedStore(spark, args.store, args.database), spark.read.parquet(args.puts), args.sentences, args.results,
+            args.words, args.domains, new_work_folder(spark, "refresh-results"))
     else:
         table_jobs()[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.output)
     return 0

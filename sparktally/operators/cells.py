@@ -128,10 +128,12 @@ def column_census(dump: DataFrame) -> DataFrame:
 
 def table_census(dump: DataFrame) -> DataFrame:
     """One row: row_keys, cells and distinct stored_rows of a dump."""
-    return stored_rows(dump).agg(
-        F.count_distinct("row_key").alias("row_keys"),
-        F.count_distinct(*CELL_KEY).alias("cells"),
-        F.count(F.lit(1)).alias("stored_rows"),
+    cells = stored_rows(dump).groupBy(*CELL_KEY).agg(F.count("*").alias("n"))
+    rows = cells.groupBy("row_key").agg(F.count("*").alias("cells"), F.sum("n").alias("n"))
+    return rows.agg(
+        F.count("*").alias("row_keys"),
+        F.coalesce(F.sum("cells"), F.lit(0)).alias("cells"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("stored_rows"),
     )
 
 

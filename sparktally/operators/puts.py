@@ -8,7 +8,9 @@ milliseconds. `table_families` (table_name, family, max_versions) declares the t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The checks a put must pass, in the order they are applied; the first failure is its reason.
@@ -51,8 +53,9 @@ def with_reason(puts: DataFrame, table_families: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_table", "families")
 
 
-def valid_puts(puts: DataFrame, table_families: DataFrame) -> DataFrame:
-    """Distinct valid puts as cells: target, row_key, family, qualifier ('' for NULL), value, version."""
+def valid_puts(puts: DataFrame, table_families: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Distinct valid puts as cells: target, row_key, family, qualifier ('' for NULL), value, version,
+    and the `keep` columns of the log."""
     checked = with_reason(dedup_puts(puts), table_families).where(F.col("reason").isNull())
     return checked.select(
         "put_id",
@@ -62,6 +65,7 @@ def valid_puts(puts: DataFrame, table_families: DataFrame) -> DataFrame:
         F.coalesce(F.col("qualifier"), F.lit("")).alias("qualifier"),
         "value",
         put_version().alias("version"),
+        *keep,
     )
 
 
@@ -78,8 +82,8 @@ def batch_report(puts: DataFrame, table_families: DataFrame) -> DataFrame:
     )
 
 
-def late_puts(valid: DataFrame, current: DataFrame) -> DataFrame:
-    """Valid puts whose cell already holds a strictly newer stored version.
+def late_puts(valid: DataFrame, current: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Valid puts whose cell already holds a strictly newer stored version, with their `keep` columns.
 
     `current` has (table_name, row_key, family, qualifier, version) of the current cells.
     """
@@ -88,5 +92,27 @@ def late_puts(valid: DataFrame, current: DataFrame) -> DataFrame:
     )
     joined = valid.join(cur, ["target", "row_key", "family", "qualifier"])
     return joined.where(F.col("stored_version") > F.col("version")).select(
-        "put_id", "target", F.col("version").alias("put_version"), "stored_version"
+        "put_id", "target", F.col("version").alias("put_version"), "stored_version", *keep
     )
+
+
+def lag_quantiles(lags: DataFrame) -> DataFrame:
+    """Number, quantiles and maximum of `lag` (milliseconds) per `target`, for (target, lag, n) counts.
+
+    A quantile is the smallest lag that at least 50, 90 or 99 percent of the puts do not exceed. It
+    is found exactly in two steps, so that no task orders all lags of a target: the hour it lies in
+    from hourly totals, then its place among the lags of that hour.
+    """
+    hourly = lags.groupBy("target", F.expr("floor(lag / 3600000)").alias("hour")).agg(F.sum("n").alias("n"), F.max("lag").alias("most"))
+    whole = Window.partitionBy("target")
+    placed = hourly.select(
+        "target", "hour", F.max("most").over(whole).alias("max_ms"), F.sum("n").over(whole).alias("late_puts"),
+        (F.sum("n").over(whole.orderBy("hour")) - F.col("n")).alias("before"), "n",
+    ).withColumn("percent", F.explode(F.array(*map(F.lit, (50, 90, 99)))))
+    placed = placed.withColumn("place", F.expr("(late_puts * percent + 99) div 100 - before")).where("place BETWEEN 1 AND n").drop("n")
+    within = lags.withColumn("hour", F.expr("floor(lag / 3600000)")).join(placed, ["target", "hour"])
+    running = F.sum("n").over(Window.partitionBy("target", "percent").orderBy("lag"))
+    found = within.withColumn("reached", running).where("reached >= place")
+    quantiles = [F.min(F.when(F.col("percent") == p, F.col("lag"))).alias(f"p{p}_ms") for p in (50, 90, 99)]
+    return found.groupBy("target", "late_puts", "max_ms").agg(*quantiles).select(
+        "target", "late_puts", "p50_ms", "p90_ms", "p99_ms", "max_ms")

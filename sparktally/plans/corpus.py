@@ -21,6 +21,7 @@ from sparktally.operators.counts import (
     word_counts,
 )
 from sparktally.operators.text import corpus_lines, corpus_tokens, tokenize
+from sparktally.session import new_work_folder
 from sparktally.sources.dumps import read_table
 
 
@@ -60,6 +61,16 @@ def word_file_frequency(text_lines: DataFrame) -> DataFrame:
     return count_by_key(pairs, "word", "files")
 
 
+def word_weights(counts: DataFrame) -> DataFrame:
+    """Adds `weight` to (file_path, word, cnt): the count times ln(files / files with the word).
+
+    `counts` is read three times, so it should be a stored table rather than a plan over the corpus.
+    """
+    files = counts.select("file_path").distinct().select(F.count("*")).scalar()
+    spread = count_by_key(counts, "word", "files")
+    return counts.join(spread, "word").select("file_path", "word", "cnt", (F.col("cnt") * F.ln(files / F.col("files"))).alias("weight"))
+
+
 def file_stats(text_lines: DataFrame) -> DataFrame:
     """Lines, words and characters per corpus file, as `wc` reports them.
 
@@ -261,6 +272,20 @@ FROM stored s FULL OUTER JOIN counts c ON s.row_key = c.word"""
 )
 
 
+def run_word_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """How characteristic each word is of each corpus file (TF-IDF)."""
+    path = new_work_folder(spark, "words-per-file")
+    word_count_per_file(text_lines_of(spark, tables)).write.parquet(path)
+    return word_weights(spark.read.parquet(path))
+
+
+WORD_WEIGHTS_SQL = f"""
+WITH per_file AS ({WORD_COUNT_PER_FILE_SQL})
+SELECT file_path, word, cnt, cnt * ln((SELECT count(DISTINCT file_path) FROM per_file) / count(*) OVER (PARTITION BY word)) AS weight
+FROM per_file
+"""
+
+
 def run_approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated number of distinct corpus words."""
     from sparktally.operators.sketches import approx_distinct

@@ -8,7 +8,7 @@ every stored version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparktally.operators.cells import (
@@ -102,6 +102,44 @@ def keyword_domain_count(dump: DataFrame) -> DataFrame:
     )
 
 
+def competing_domains(dump: DataFrame) -> DataFrame:
+    """(domain_a, domain_b, shared, overlap): domains shown together by `shared` keywords.
+
+    `overlap` is that number over the keywords showing either. A keyword has at most 20 slots, so it
+    gives at most 190 pairs, and they are counted in every task before the shuffle.
+    """
+    shown = current_domains(dump).groupBy("row_key").agg(F.array_sort(F.collect_set("domain")).alias("domains"))
+    pairs = shown.select("domains", F.posexplode("domains").alias("at", "domain_a")).select(
+        "domain_a", F.explode(F.expr("slice(domains, at + 2, size(domains))")).alias("domain_b"))
+    shared = pairs.groupBy("domain_a", "domain_b").agg(F.count("*").alias("shared"))
+    reach = domain_reach(dump)
+    both = shared.join(reach.toDF("domain_a", "a"), "domain_a").join(reach.toDF("domain_b", "b"), "domain_b")
+    return both.select("domain_a", "domain_b", "shared", (F.col("shared") / (F.col("a") + F.col("b") - F.col("shared"))).alias("overlap"))
+
+
+def _runs(rows: DataFrame, *part: str) -> DataFrame:
+    """Joins successive rows of the same domain within each `part`."""
+    order = Window.partitionBy(*part).orderBy("first_version")
+    starts = F.when(F.lag("domain").over(order) == F.col("domain"), 0).otherwise(1)
+    numbered = rows.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(order))
+    return numbered.groupBy(*part, "_run", "domain").agg(
+        F.min("first_version").alias("first_version"), F.max("last_version").alias("last_version"), F.sum("crawls").alias("crawls"))
+
+
+def slot_tenure(dump: DataFrame) -> DataFrame:
+    """(row_key, slot, domain, first_version, last_version, crawls): how long a domain held a slot.
+
+    A tenure is an unbroken run of crawls whose record names the same domain; records without one do
+    not end it. The crawls of each day are joined first, so that the long history of a busy keyword
+    is spread over many tasks and only its daily runs meet in one.
+    """
+    seen = observations(dump).select(
+        "row_key", "slot", "domain", F.col("version").alias("first_version"), F.col("version").alias("last_version"),
+        F.lit(1).cast("long").alias("crawls"), utc_day("version").alias("day"))
+    tenures = _runs(_runs(seen, "row_key", "slot", "day"), "row_key", "slot")
+    return tenures.select("row_key", "slot", "domain", "first_version", "last_version", "crawls")
+
+
 def domain_slot_histogram(dump: DataFrame) -> DataFrame:
     """(domain, slot, cnt): keywords whose current slot of that number holds the domain."""
     return current_domains(dump).groupBy("domain", "slot").agg(F.count(F.lit(1)).alias("cnt"))
@@ -304,6 +342,16 @@ def run_keyword_domain_count(spark: SparkSession, tables: str) -> DataFrame:
     return keyword_domain_count(rank_dump(spark, tables))
 
 
+def run_competing_domains(spark: SparkSession, tables: str) -> DataFrame:
+    """Domains that compete for the same keywords, and how strongly."""
+    return competing_domains(rank_dump(spark, tables))
+
+
+def run_slot_tenure(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each domain held each result slot before another took it."""
+    return slot_tenure(rank_dump(spark, tables))
+
+
 def run_domain_slot_histogram(spark: SparkSession, tables: str) -> DataFrame:
     """Keywords holding each domain at each slot position."""
     return domain_slot_histogram(rank_dump(spark, tables))
@@ -430,6 +478,23 @@ obs_dom AS (
            THEN json_extract_string(value, '$.domain') END END AS domain
   FROM obs)
 """
+COMPETING_DOMAINS_SQL = "WITH" + RANK_CTE + """,
+shown AS (SELECT DISTINCT row_key, domain FROM doms),
+reach AS (SELECT domain, count(*) AS n FROM shown GROUP BY domain),
+pairs AS (
+  SELECT a.domain AS domain_a, b.domain AS domain_b, count(*) AS shared
+  FROM shown a JOIN shown b ON a.row_key = b.row_key AND a.domain < b.domain GROUP BY ALL)
+SELECT domain_a, domain_b, shared, shared / (a.n + b.n - shared) AS overlap
+FROM pairs JOIN reach a ON a.domain = domain_a JOIN reach b ON b.domain = domain_b
+"""
+SLOT_TENURE_SQL = "WITH" + _OBS_CTE + """,
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY row_key, slot ORDER BY version)
+    - row_number() OVER (PARTITION BY row_key, slot, domain ORDER BY version) AS run
+  FROM obs_dom WHERE domain <> '')
+SELECT row_key, slot, domain, min(version) AS first_version, max(version) AS last_version, count(*) AS crawls
+FROM placed GROUP BY row_key, slot, domain, run
+"""
 DOMAIN_RANK_BY_DAY_SQL = (
     "WITH" + _OBS_CTE + "SELECT CAST(to_timestamp(version / 1000) AS DATE) AS day, domain, count(*) AS cnt "
     "FROM obs_dom WHERE domain <> '' GROUP BY ALL"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktally.operators.counts import count_by_key
-from sparktally.operators.puts import batch_report, dedup_puts, late_puts, valid_puts, with_reason
+from sparktally.operators.puts import batch_report, dedup_puts, lag_quantiles, late_puts, valid_puts, with_reason
 from sparktally.session import new_work_folder
 from sparktally.sources.dumps import read_table
 
@@ -38,25 +40,14 @@ def split_put_log(puts: DataFrame, families: DataFrame, accepted_path: str, quar
     return accepted.unionByName(rejected)
 
 
-def current_versions(spark: SparkSession, tables: str, cells: DataFrame | None = None, names=KEYED_TABLES) -> DataFrame:
+def current_versions(spark: SparkSession, tables: str, names=KEYED_TABLES) -> DataFrame:
     """(table_name, row_key, family, qualifier, version): the newest stored version per cell.
 
-    With `cells` (target, row_key, family, qualifier), only those cells are looked up: each dump
-    is first semi-joined with them, so the aggregation touches only the rows of cells that
-    received puts rather than whole tables.
+    The versions of a cell are combined before any join, so a busy cell is one row there.
     """
     key = ["row_key", "family", "qualifier"]
-    parts = []
-    for n in names:
-        dump = read_table(spark, tables, n)
-        if cells is not None:
-            dump = dump.join(cells.where(F.col("target") == n).select(*key).distinct(), key, "left_semi")
-        newest = dump.groupBy(*key).agg(F.max("version").alias("version"))
-        parts.append(newest.select(F.lit(n).alias("table_name"), *key, "version"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    stored = [read_table(spark, tables, n).select(F.lit(n).alias("table_name"), *key, "version") for n in names]
+    return reduce(DataFrame.unionByName, stored).groupBy("table_name", *key).agg(F.max("version").alias("version"))
 
 
 def run_count_by_key(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,7 +74,18 @@ def run_batch_report(spark: SparkSession, tables: str) -> DataFrame:
 def run_late_puts(spark: SparkSession, tables: str) -> DataFrame:
     """Valid puts older than their cell's current stored version."""
     valid = valid_puts(put_log(spark, tables), table_families(spark, tables))
-    return late_puts(valid, current_versions(spark, tables, valid))
+    return late_puts(valid, current_versions(spark, tables))
+
+
+def run_put_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the explicit version of late puts lies behind their receipt, per target table."""
+    explicit = put_log(spark, tables).where(F.col("version").isNotNull())
+    valid = valid_puts(explicit, table_families(spark, tables), keep=["received_at"])
+    late = late_puts(valid, current_versions(spark, tables), keep=["received_at"])
+    lags = late.groupBy("target", (F.unix_millis("received_at") - F.col("put_version")).alias("lag")).agg(F.count("*").alias("n"))
+    path = new_work_folder(spark, "put-lags")
+    lags.write.parquet(path)
+    return lag_quantiles(spark.read.parquet(path))
 
 
 # DuckDB statements over the same tables stating what the put-log jobs return.
@@ -113,13 +115,20 @@ SELECT batch_id, count(*) AS rows, count(DISTINCT put_id) AS puts,
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM checked GROUP BY batch_id
 """
-LATE_PUTS_SQL = "WITH" + _VALID_CTE + """,
+_STORED_CTE = """,
 stored AS (
   SELECT 'sentence_cells' AS t, row_key, family, qualifier, max(version) AS v FROM sentence_cells GROUP BY ALL
   UNION ALL SELECT 'rank_cells', row_key, family, qualifier, max(version) FROM rank_cells GROUP BY ALL
-  UNION ALL SELECT 'word_stats', row_key, family, qualifier, max(version) FROM word_stats GROUP BY ALL)
-SELECT c.put_id, c.target, c.put_version, s.v AS stored_version
-FROM checked c JOIN stored s
-  ON s.t = c.target AND s.row_key = c.row_key AND s.family = c.family AND s.qualifier = coalesce(c.qualifier, '')
-WHERE c.reason IS NULL AND s.v > c.put_version
+  UNION ALL SELECT 'word_stats', row_key, family, qualifier, max(version) FROM word_stats GROUP BY ALL),
+late AS (
+  SELECT c.*, s.v AS stored_version
+  FROM checked c JOIN stored s
+    ON s.t = c.target AND s.row_key = c.row_key AND s.family = c.family AND s.qualifier = coalesce(c.qualifier, '')
+  WHERE c.reason IS NULL AND s.v > c.put_version)
+"""
+LATE_PUTS_SQL = "WITH" + _VALID_CTE + _STORED_CTE + "SELECT put_id, target, put_version, stored_version FROM late"
+PUT_LAG_SQL = "WITH" + _VALID_CTE + _STORED_CTE + """
+SELECT target, count(*) AS late_puts, quantile_disc(lag, 0.5) AS p50_ms, quantile_disc(lag, 0.9) AS p90_ms,
+  quantile_disc(lag, 0.99) AS p99_ms, max(lag) AS max_ms
+FROM (SELECT target, epoch_us(received_at) // 1000 - version AS lag FROM late WHERE version IS NOT NULL) GROUP BY target
 """

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.functions.text import escape_field
+from sparktally.functions.text import escape_field, token_array
 from sparktally.operators.cells import CELL_COLUMNS, latest_cells, to_cells, version_trim
 from sparktally.operators.counts import sort_by_count
-from sparktally.operators.puts import valid_puts, with_reason, dedup_puts
+from sparktally.operators.puts import dedup_puts, put_version, valid_puts, with_reason
 from sparktally.operators.slots import corrupt_slots, domain_counts
 from sparktally.plans.corpus import corpus_word_counts, text_lines_of
 from sparktally.plans.domains import current_domains, current_slots, rank_dump
@@ -161,6 +161,53 @@ def run_table_word_count(spark: SparkSession, tables: str) -> DataFrame:
     return upsert_word_counts(spark, tables, counts)
 
 
+def word_index(cells: DataFrame, path: str) -> DataFrame:
+    """Writes (word, row_key, positions) of the current content:'' sentences to `path`, sorted by word.
+
+    Positions count the words of a sentence from 1. Sorted files let a lookup of one word skip all
+    others by their statistics; a word found in many sentences may span several files.
+    """
+    from sparktally.plans.cells import column_values
+
+    words = column_values(cells, "content", "").select("row_key", F.posexplode(token_array("value")).alias("at", "word"))
+    index = words.groupBy("word", "row_key").agg(F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions"))
+    index.repartitionByRange("word", "row_key").sortWithinPartitions("word", "row_key").write.parquet(path)
+    return cells.sparkSession.read.parquet(path)
+
+
+def run_word_index(spark: SparkSession, tables: str) -> DataFrame:
+    """A search index over the sentence table: where each word occurs."""
+    return word_index(read_table(spark, tables, "sentence_cells"), new_work_folder(spark, "word-index"))
+
+
+def refresh_results(
+    store: KeyedStore, puts: DataFrame, sentences: str, results: str, words: str, domains: str, work: str
+) -> None:
+    """Applies the put log to the tables of `store`, then refreshes both result tables from them.
+
+    Invalid puts are set aside with a reason under `work`. The words of table `sentences` are counted
+    into `words`, the domains of table `results` into `domains`. A stage that fails ends the job;
+    running it again is safe, as puts and counts replace equal values.
+    """
+    batch = puts.select("target", "row_key", "family", "qualifier", "value", put_version().alias("version"))
+    store.put_many(batch).write.parquet(f"{work}/rejected-puts")
+    table_word_count(store, sentences, words)
+    domain_rank_table(store, results, domains, work)
+
+
+def run_refresh_results(spark: SparkSession, tables: str) -> DataFrame:
+    """Loads the stored tables, applies the waiting puts and returns the refreshed result cells."""
+    work = new_work_folder(spark, "refresh-results")
+    store = KeyedStore(spark, work)
+    for name, families in declarations(read_table(spark, tables, "table_families")).items():
+        store.create(name, families.keys(), families)
+    for name in ("sentence_cells", "rank_cells", "word_stats"):
+        store.load(name, read_table(spark, tables, name))
+    refresh_results(store, read_table(spark, tables, "cell_puts"), "sentence_cells", "rank_cells", "word_stats", "domain_stats", work)
+    cells = [store.current(n).select(F.lit(n).alias("table_name"), "row_key", "family", "qualifier", "value") for n in ("word_stats", "domain_stats")]
+    return cells[0].unionByName(cells[1])
+
+
 def run_latest_cells(spark: SparkSession, tables: str) -> DataFrame:
     """Compacts the search-result dump to its current cells and writes that table."""
     path = new_work_folder(spark, "rank-cells-current")
@@ -288,6 +335,38 @@ UNION ALL SELECT word, 'result', 'num', CAST(cnt AS VARCHAR) FROM {counts}
 """
 
 
+WORD_INDEX_SQL = r"""
+SELECT word, row_key, list(CAST(place AS INTEGER) ORDER BY place) AS positions FROM (
+  SELECT row_key, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM (
+    SELECT row_key, regexp_extract_all(value, '[^ \t\n\r\f]+') AS words FROM """ + _current("sentence_cells") + """
+    WHERE family = 'content' AND qualifier = '')) GROUP BY word, row_key
+"""
+
+
+def _updated(table: str) -> str:
+    return f"""(SELECT * FROM (SELECT row_key, family, qualifier, value, version FROM {table}
+    UNION ALL SELECT row_key, family, qualifier, value, version FROM {_VALID_PUTS} WHERE target = '{table}')
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) = 1)"""
+
+
+REFRESH_RESULTS_SQL = rf"""
+WITH words AS (
+  SELECT word, count(*) AS cnt FROM (SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word
+    FROM {_updated('sentence_cells')} WHERE family = 'content' AND qualifier = '') GROUP BY word),
+domains AS (
+  SELECT json_extract_string(value, '$.domain') AS domain, count(*) AS cnt FROM {_updated('rank_cells')}
+  WHERE family = 'DATA' AND regexp_full_match(qualifier, 'RANK_([1-9]|1[0-9]|20)')
+    AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' AND json_type(value, '$.domain') = 'VARCHAR'
+      AND json_extract_string(value, '$.domain') <> '' END GROUP BY domain)
+SELECT 'word_stats' AS table_name, row_key, family, qualifier, value FROM {_updated('word_stats')}
+WHERE NOT (family = 'result' AND qualifier = 'num' AND row_key IN (SELECT word FROM words))
+UNION ALL SELECT 'word_stats', word, 'result', 'num', CAST(cnt AS VARCHAR) FROM words
+UNION ALL SELECT 'domain_stats', domain, 'RESULT', 'NUM', CAST(cnt AS VARCHAR) FROM domains
+UNION ALL SELECT 'domain_stats', row_key, family, qualifier, value
+FROM (SELECT * FROM {_VALID_PUTS} WHERE target = 'domain_stats'
+  QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) = 1)
+WHERE NOT (family = 'RESULT' AND qualifier = 'NUM' AND row_key IN (SELECT domain FROM domains))
+"""
 COUNTS_UPSERT_SQL = _upsert_sql(_CORPUS_COUNTS)
 TABLE_WORD_COUNT_SQL = _upsert_sql(_CONTENT_COUNTS)
 VERSION_TRIM_SQL = """

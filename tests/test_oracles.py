@@ -70,6 +70,12 @@ CASES = {
     "domain_rank": (writes.run_domain_rank, domains.DOMAIN_RANK_SQL, True),
     "table_export_text": (writes.run_table_export_text, writes.TABLE_EXPORT_TEXT_SQL, False),
     "text_sink": (writes.run_text_sink, writes.TEXT_SINK_SQL, False),
+    "word_weights": (corpus.run_word_weights, corpus.WORD_WEIGHTS_SQL, False),
+    "competing_domains": (domains.run_competing_domains, domains.COMPETING_DOMAINS_SQL, False),
+    "slot_tenure": (domains.run_slot_tenure, domains.SLOT_TENURE_SQL, False),
+    "put_lag": (puts.run_put_lag, puts.PUT_LAG_SQL, False),
+    "word_index": (writes.run_word_index, writes.WORD_INDEX_SQL, False),
+    "refresh_results": (writes.run_refresh_results, writes.REFRESH_RESULTS_SQL, False),
     "seqfile_sink": (writes.run_seqfile_sink, domains.DOMAIN_COUNTS_SQL, False),
 }
 
@@ -99,6 +105,7 @@ ODD_CASES = [
     "word_count", "file_stats", "count_diff", "column_scan", "first_cell", "word_count_by_lang",
     "table_census", "extract_domain", "domain_rank_delta", "keyword_churn", "put_validation",
     "batch_report", "late_puts", "batch_put", "version_trim", "table_export_text",
+    "word_weights", "competing_domains", "slot_tenure", "put_lag", "word_index", "refresh_results",
 ]
 
 

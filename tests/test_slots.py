@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sparktally.operators.slots import corrupt_slots
-from sparktally.plans.domains import domain_rank, rank_list
+from sparktally.plans.domains import competing_domains, domain_rank, rank_list, slot_tenure
 
 
 def d(x):
@@ -112,3 +112,26 @@ def test_only_one_whole_json_object_is_a_record(spark):
     df = spark.createDataFrame([(v,) for v in [*odd, *good]], "v string")
     got = {r.v: (r.d, r.p) for r in df.select("v", record_domain("v").alias("d"), record_problem("v").alias("p")).collect()}
     assert got == {v: (None, "not_object") for v in odd} | {v: (d, None) for v, d in good.items()}
+
+
+def test_competing_domains_count_a_keyword_once(spark):
+    got = {(r.domain_a, r.domain_b): (r.shared, r.overlap) for r in competing_domains(dump(spark)).collect()}
+    assert got == {
+        ("a.example", "b.example"): (1, 0.5),
+        ("A.example", "a.example"): (1, 0.5),
+        ("A.example", "padded.example"): (1, 1.0),
+        ("a.example", "padded.example"): (1, 0.5),
+    }
+
+
+def test_slot_tenure_spans_days_and_gaps(spark):
+    day = 86_400_000
+    crawls = [(1, "a"), (2, "a"), (day, "a"), (day + 1, "b"), (3 * day, "a"), (3 * day + 2, "a")]
+    rows = [("q", "DATA", "RANK_2", d(x), v) for v, x in crawls] + [("q", "DATA", "RANK_2", "{}", 3 * day + 1), ("q", "DATA", "RANK_3", d("b"), 5)]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version bigint")
+    assert sorted(map(tuple, slot_tenure(cells).collect())) == [
+        ("q", 2, "a", 1, day, 3),
+        ("q", 2, "a", 3 * day, 3 * day + 2, 2),
+        ("q", 2, "b", day + 1, day + 1, 1),
+        ("q", 3, "b", 5, 5, 1),
+    ]

@@ -84,3 +84,30 @@ def test_file_stats_count_stored_characters(spark):
 def test_vocabulary_of_empty_corpus(spark):
     df = spark.createDataFrame([], "file_path string, line_no bigint, line string")
     assert [tuple(r) for r in vocabulary_size(df).collect()] == [(0, 0)]
+
+
+def test_word_weights_favour_rare_words(spark):
+    from math import log
+
+    from sparktally.plans.corpus import word_weights
+
+    counts = spark.createDataFrame([("f", "the", 3), ("g", "the", 1), ("f", "owl", 2)], "file_path string, word string, cnt bigint")
+    assert {(r.file_path, r.word): r.weight for r in word_weights(counts).collect()} == {
+        ("f", "the"): 0.0, ("g", "the"): 0.0, ("f", "owl"): 2 * log(2)}
+
+
+def test_word_index_numbers_the_words_of_a_sentence(spark, scratch):
+    from sparktally.plans.writes import word_index
+
+    cells = spark.createDataFrame(
+        [("1", "content", "", "old words", 1), ("1", "content", "", " so and  so", 2), ("2", "content", "", "so", 1), ("2", "lang", "", "en", 1)],
+        "row_key string, family string, qualifier string, value string, version bigint")
+    assert sorted(map(tuple, word_index(cells, f"{scratch}/index").collect())) == [("and", "1", [2]), ("so", "1", [1, 3]), ("so", "2", [1])]
+
+
+def test_lag_quantiles_are_lags_that_occur(spark):
+    from sparktally.operators.puts import lag_quantiles
+
+    hour = 3_600_000
+    lags = spark.createDataFrame([("t", -5, 49), ("t", 7, 1), ("t", hour, 40), ("t", 9 * hour, 10), ("u", 3, 1)], "target string, lag bigint, n bigint")
+    assert sorted(map(tuple, lag_quantiles(lags).collect())) == [("t", 100, 7, hour, 9 * hour, 9 * hour), ("u", 1, 3, 3, 3, 3)]
