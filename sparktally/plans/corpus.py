@@ -230,7 +230,7 @@ def stale_count_keys(word_stats: DataFrame, text_lines: DataFrame) -> DataFrame:
 def parse_count(text: str) -> F.Column:
     """A stored count read as a decimal integer: optional sign and digits only, else NULL."""
     c = F.col(text)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), F.expr(f"try_cast({text} AS BIGINT)"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), F.expr(f"try_cast({text} AS BIGINT)"))
 
 
 def count_diff(word_stats: DataFrame, text_lines: DataFrame) -> DataFrame:

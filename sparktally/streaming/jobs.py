@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from sparktally.operators.puts import dedup_puts, with_reason
 from sparktally.operators.slots import slot_rows, utc_day, utc_hour, with_domain
 from sparktally.operators.text import tokenize
+from sparktally.plans.corpus import stored_counts
 from sparktally.plans.writes import put_counts
 from sparktally.sources.files import path_exists
 from sparktally.sources.store import KeyedStore
@@ -71,6 +72,18 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("word", F.col("_l.cnt").alias("cnt"))
 
 
+def word_count_differences(word_stats: DataFrame, counts: DataFrame) -> DataFrame:
+    """(word, old_cnt, new_cnt, diff): running counts against the stored ones, as of the last micro-batch.
+
+    A stored value that is not plain digits counts as none. In `diff` a missing count is 0.
+    """
+    digits = F.when(F.col("value").rlike(r"^[0-9]+\z"), F.expr("try_cast(value AS BIGINT)"))
+    old = stored_counts(word_stats).select(F.col("row_key").alias("word"), digits.alias("old_cnt"))
+    both = old.join(counts.select("word", F.col("cnt").alias("new_cnt")), "word", "full_outer")
+    diff = F.coalesce("new_cnt", F.lit(0)) - F.coalesce("old_cnt", F.lit(0))
+    return both.select("word", "old_cnt", "new_cnt", diff.alias("diff"))
+
+
 # Put-log replay removal.
 
 def start_put_dedup_stream(spark: SparkSession, source: str, checkpoint: str, target: str, once: bool = True) -> StreamingQuery:

@@ -299,3 +299,19 @@ def test_command_line_counts_between_stored_tables(spark, scratch):
     assert main(["table-domain-rank", scratch, "between_tables", "said", "domains"]) == 0
     assert {r.row_key: r.value for r in s.current("words").collect()} == {"a": "1", "b": "2"}
     assert {r.row_key: r.value for r in s.current("domains").collect()} == {"d.example": "1"}
+
+
+def test_command_line_refreshes_results_from_a_put_log(spark, scratch):
+    from sparktally.__main__ import main
+
+    s = KeyedStore(spark, scratch, "refreshed")
+    for name, families in (("said", ["content"]), ("found", ["DATA"]), ("words", ["result"]), ("domains", ["RESULT"])):
+        s.create(name, families)
+    s.put("said", spark.createDataFrame([("1", "content", "", "old text", 1)], SCHEMA))
+    s.put("words", spark.createDataFrame([("stale", "result", "num", "8", 1)], SCHEMA))
+    puts = [("said", "1", "content", None, "b a b", 2), ("found", "q", "DATA", "RANK_1", '{"domain":"d.example"}', None), ("gone", "1", "content", "", "x", 3)]
+    log = spark.createDataFrame(puts, "target string, row_key string, family string, qualifier string, value string, version bigint")
+    log.withColumn("received_at", F.timestamp_seconds(F.lit(5))).write.parquet(f"{scratch}/puts")
+    assert main(["refresh-results", scratch, "refreshed", f"{scratch}/puts", "said", "found", "words", "domains"]) == 0
+    assert {r.row_key: r.value for r in s.current("words").collect()} == {"a": "1", "b": "2", "stale": "8"}
+    assert {r.row_key: r.value for r in s.current("domains").collect()} == {"d.example": "1"}

@@ -123,3 +123,12 @@ def test_files_count_however_old_they_are(spark, scratch):
         os.utime(f"{src}/{name}", (then, then))
         run(jobs.start_word_count_stream(spark, src, ck, out))
     assert [tuple(r) for r in jobs.read_word_counts(spark, out).collect()] == [("word", 3)]
+
+
+def test_differences_take_missing_counts_as_zero(spark):
+    stored = spark.createDataFrame(
+        [("a", "5", 1), ("a", "7", 2), ("b", "+3", 1), ("c", "4\n", 1), ("d", "2", 1)], "row_key string, value string, version bigint"
+    ).selectExpr("row_key", "'result' AS family", "'num' AS qualifier", "value", "version")
+    counts = spark.createDataFrame([("a", 9), ("b", 1), ("e", 6)], "word string, cnt bigint")
+    assert sorted(map(tuple, jobs.word_count_differences(stored, counts).collect())) == [
+        ("a", 7, 9, 2), ("b", None, 1, 1), ("c", None, None, 0), ("d", 2, None, -2), ("e", None, 6, 6)]
