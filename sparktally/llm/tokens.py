@@ -7,20 +7,22 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from itertools import filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: White space before a word belongs to its piece. No token of the vocabularies used here reaches
 #: across the border before a run of white space, so texts can be cut there. The four separators
-#: U+001C to U+001F are white space to Python but not to the tokenizers. A full stop or comma after
-#: a letter or digit starts a piece too, so that a word is the same piece with and without it. The
-#: first alternative only finds common words sooner. The lower case of İ ends in a mark, which joins a
-#: full stop or comma that follows.
+#: U+001C to U+001F are white space to Python but not to the tokenizers. A mark such as a full stop
+#: after a letter or digit starts a piece too, so that a word is the same piece with and without it. The
+#: first alternative only finds common words sooner. The lower case of İ ends in an accent, which joins
+#: a mark that follows.
 SPACE, WORD = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-PIECES = re.compile(rf" ?[a-zA-Z]++(?=[ .,\n])|{SPACE}*+(?:[^\W_İ]++(?![^\s.,]|[\x1c-\x1f])|{WORD}+)|{SPACE}+")
+MARKS = r".,!?:;#$%&*()"
+PIECES = re.compile(rf" ?[a-zA-Z]++(?=[ \n{MARKS}])|{SPACE}*+(?:[^\W_İ]++(?![^\s{MARKS}]|[\x1c-\x1f])|{WORD}+)|{SPACE}+")
 BORDER = re.compile(f"(?<={WORD}){SPACE}")
+#: A word of Latin letters, each with one letter as its lower case (so without İ), and marks after it.
+LATIN = re.compile(rf"([a-zA-ZÀ-ÖØ-öø-įı-ɏ]+)([{MARKS}]*)")
 
 
 def balanced(texts: list[str | None], size: int) -> Iterator[list[tuple[int, str]]]:
@@ -46,11 +48,13 @@ def balanced(texts: list[str | None], size: int) -> Iterator[list[tuple[int, str
 class PieceMemory:
     """Encodes texts by pieces and remembers up to about `most` pieces.
 
-    `encode_pieces` gives the ids of each piece as little-endian unsigned 32-bit integers.
+    `encode_pieces` gives the ids of each piece as little-endian unsigned 32-bit integers; `cut` gives
+    the pieces of a text.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], most: int = 600_000, batch: int = 1 << 21):
-        self.encode_pieces, self.most, self.batch = encode_pieces, most, batch
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], cut: Callable[[str], list[str]] = PIECES.findall,
+                 most: int = 600_000, batch: int = 1 << 16):
+        self.encode_pieces, self.cut, self.most, self.batch = encode_pieces, cut, most, batch
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -59,8 +63,8 @@ class PieceMemory:
         for batch in balanced(texts, self.batch):
             if len(self.known) > self.most:
                 self.known.clear()
-            pieces = [PIECES.findall(part) for _, part in batch]
-            new = list({p for found in pieces for p in filterfalse(self.known.__contains__, found)})
+            pieces = [self.cut(part) for _, part in batch]
+            new = list(set().union(*pieces).difference(self.known))
             self.known.update(zip(new, self.encode_pieces(new)))
             for (i, _), found in zip(batch, pieces):
                 ids = b"".join(map(self.known.__getitem__, found))
@@ -82,17 +86,32 @@ def library_memory(path: str) -> PieceMemory:
             found += [array("I", x.ids).tobytes() for x in batch]
         return found
 
-    def encode_word(word: str) -> bytes:
-        return array("I", [token.id for token in model.tokenize(word)]).tobytes()
+    class Letters(dict):
+        """How the model spells the lower case of a letter, by code point."""
 
-    def encode_words(pieces: list[str]) -> list[bytes]:
-        """A word of ASCII letters is one word to the model, which needs no patterns to find it."""
-        words = [piece.strip(" \t\n\v\f\r").lower() if piece.isascii() else "" for piece in pieces]
-        others = iter(encode_any([piece for piece, word in zip(pieces, words) if not word.isalpha()]))
-        return [encode_word(word) if word.isalpha() else next(others) for word in words]
+        def __missing__(self, point: int) -> str:
+            [(self[point], _)] = tokenizer.pre_tokenizer.pre_tokenize_str(chr(point).lower())
+            return self[point]
+
+    letters = Letters()
 
-    drops_case_and_space = encode_any(["\n Words"]) == [encode_word("words")]
-    return PieceMemory(encode_words if drops_case_and_space else encode_any)
+    def encode_word(word: str) -> list[int]:
+        return [token.id for token in model.tokenize(word.lower() if word.isascii() else word.translate(letters))]
+
+    def encode_words(pieces: list[str]) -> list[bytes]:
+        """To the model, Latin letters are one word and the marks after them another, found without its patterns."""
+        found = list(map(LATIN.fullmatch, pieces))
+        others = iter(encode_any([piece for piece, word in zip(pieces, found) if not word]))
+        return [
+            array("I", encode_word(word[1]) + (encode_word(word[2]) if word[2] else [])).tobytes() if word else next(others)
+            for word in found
+        ]
+
+    def words(text: str) -> list[str]:
+        return PIECES.findall(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
+
+    drops_case_and_space = encode_any(["\n Words"]) == encode_any(["words"])
+    return PieceMemory(encode_words, words) if drops_case_and_space else PieceMemory(encode_any)
 
 
 def id_type(path: str) -> type:
