@@ -31,12 +31,17 @@ class Weights:
         return terms, self.rarity[terms] * (n * (REPEATS + 1) / (n + evened)).astype(np.float32)
 
 
+def weightiest(terms: np.ndarray, weights: np.ndarray, most: int) -> np.ndarray:
+    """The `most` terms of greatest weight, in no order."""
+    return terms[np.argpartition(weights, -most)[-most:]] if len(terms) > most else terms
+
+
 class Shard:
     """An inverted index over some documents, from which each can be taken once."""
 
     def __init__(self, documents: list[np.ndarray], weights: Weights, query_terms: int):
         found = [weights.of(ids) for ids in documents]
-        self.queries = [t[np.argsort(-w, kind="stable")[:query_terms]] for t, w in found]
+        self.queries = [weightiest(t, w, query_terms) for t, w in found]
         terms = np.concatenate([t for t, _ in found])
         order = np.argsort(terms, kind="stable")
         self.holders = np.repeat(np.arange(len(found)), [len(t) for t, _ in found])[order]
@@ -139,8 +144,9 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = 2048,
         lead = np.zeros((batch.num_rows, 2), np.int64)
         for row, x in zip(lead, batch["ids"].to_pylist()):
             terms, value = weights.of(np.frombuffer(x, kind))
-            best = terms[np.argsort(-value, kind="stable")[:2]]
-            row[: len(best)] = best
+            for place in range(min(2, len(terms))):
+                best = value.argmax()
+                row[place], value[best] = terms[best], -np.inf
         return pa.RecordBatch.from_arrays([pa.array(lead[:, 0].copy()), pa.array(lead[:, 1].copy()), *batch.columns], ["first", "second", "doc_id", "ids"])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +163,8 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = 2048,
         if keys:
             yield _packed(keys, held, weights, window, query_terms, sequence)
 
-    dealt = map_batches(encoded, leading, "first long, second long, doc_id long, ids binary")
+    # Stored, as dealing by range reads its input twice.
+    dealt = stored(map_batches(encoded, leading, "first long, second long, doc_id long, ids binary"), "leading-terms", "zstd")
     dealt = dealt.repartitionByRange("first", "second", "doc_id").sortWithinPartitions("first", "second", "doc_id", "ids")
     return dealt.select("doc_id", "ids").mapInArrow(
         shards, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
