@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cuts out runs of lines that occurred in an earlier document or place."""
+    """Cuts out long lines and runs of lines that occurred in an earlier document or place."""
     return with_text(remove_repeated_lines(docs), docs.columns)
 
 

@@ -93,7 +93,7 @@ def test_exact_duplicates_without_ids_or_rows(spark):
     assert exact.exact_duplicates(docs.limit(0)).count() == 0
 
 
-def plain_line_dedup(rows: list[tuple[int, str | None]], window: int) -> dict[int, str | None]:
+def plain_line_dedup(rows: list[tuple[int, str | None]], window: int, lone_bytes: int) -> dict[int, str | None]:
     seen, out = set(), {}
     for doc_id, text in sorted(rows):
         parts = (text or "").split("\n")
@@ -103,17 +103,28 @@ def plain_line_dedup(rows: list[tuple[int, str | None]], window: int) -> dict[in
             run = tuple(parts[i] for i in full[s : s + window])
             gone |= set(full[s : s + window]) if run in seen else set()
             seen.add(run)
+        for i in full:
+            if len(parts[i].encode().strip()) >= lone_bytes:
+                gone |= {i} if parts[i] in seen else set()
+                seen.add(parts[i])
         out[doc_id] = text if not gone else "" if len(gone) == len(full) else "\n".join(x for i, x in enumerate(parts) if i not in gone)
     return out
 
 
-@pytest.mark.parametrize("window", [2, 3, 5])
-def test_repeated_lines_match_a_scan_in_order(spark, window):
+@pytest.mark.parametrize(("window", "lone_bytes"), [(2, 30), (3, 3), (5, 30), (2, 1 << 20), (3, 1 << 20), (5, 1 << 20)])
+def test_repeated_lines_match_a_scan_in_order(spark, window, lone_bytes):
     rnd = random.Random(window)
     texts = odd_texts() + ["\n".join(rnd.choice(["a", "b", "c", "", "d e"]) for _ in range(rnd.randrange(30))) for _ in range(40)]
     docs = documents(spark, texts)
-    found = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(docs, window).select("row.doc_id", "text").collect()}
-    assert found == plain_line_dedup([(r["doc_id"], r["text"]) for r in docs.collect()], window)
+    found = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(docs, window, lone_bytes).select("row.doc_id", "text").collect()}
+    assert found == plain_line_dedup([(r["doc_id"], r["text"]) for r in docs.collect()], window, lone_bytes)
+
+
+def test_a_long_line_repeats_alone_and_a_short_one_in_runs(spark):
+    line = "This sentence stands between other lines."
+    docs = documents(spark, [f"a\n{line}\nb", f"c\n{line}\nd", line, "b\nc", "b"])
+    found = {r["doc_id"]: r["text"] for r in lines.remove_repeated_lines(docs).select("row.doc_id", "text").collect()}
+    assert found == {10: f"a\n{line}\nb", 11: "c\nd", 12: "", 13: "b\nc", 14: "b"}
 
 
 def test_repeated_lines_of_repeated_rows_and_null_ids(spark):
