@@ -15,6 +15,8 @@ from sparktally.llm.tables import beside_text, map_batches, read_table
 
 #: Character n-grams are hashed to so many features.
 FEATURES = 1 << 13
+#: n-grams (about a third as many letters) from which a text's length no longer lowers its similarity.
+ENOUGH = 450
 UNKNOWN = "und"
 #: For each code point below 2 ** 16 whether it is a letter; higher ones count as letters.
 LETTERS = np.array([chr(i).isalpha() for i in range(1 << 16)])
@@ -43,7 +45,8 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 class Centroids:
     """Unit vectors that stand for the clusters of each language.
 
-    `reach` is the lowest similarity at which a text is still taken for a member of the language.
+    `reach` is the lowest similarity at which a text is still taken for a member of the language; for
+    short texts it is lowered by `_evidence`.
     """
 
     rarity: np.ndarray
@@ -55,8 +58,9 @@ class Centroids:
     def fit(counts: np.ndarray, languages: list[str], clusters: int, slack: float, rounds: int = 10) -> Centroids:
         """Clusters the training rows of each language by cosine.
 
-        The reach of a language is `slack` times the lowest similarity of one of its rows to the
-        nearest of its centroids.
+        The reach of a language is `slack` times the similarity that 99 of 100 of its rows have to the
+        nearest of its centroids, where a row does not count towards its own centroid. So neither
+        short nor mislabelled rows decide it. A language with a single row rejects nothing.
         """
         rarity = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
         rows, labels = _unit(np.log1p(counts, dtype=np.float32) * rarity), np.array(languages)
@@ -70,20 +74,30 @@ class Centroids:
                 chosen = _unit(np.stack([own[nearest == c].mean(axis=0) for c in np.unique(nearest)]))
             vectors.append(chosen)
             names += [language] * len(chosen)
-            reach += [slack * (own @ chosen.T).max(axis=1).min()] * len(chosen)
+            similar = own @ chosen.T
+            nearest = similar.argmax(axis=1)
+            others = np.stack([own[nearest == c].sum(axis=0) for c in range(len(chosen))])[nearest] - own
+            similar[np.arange(len(own)), nearest] = np.einsum("ij,ij->i", own, others) / np.maximum(np.linalg.norm(others, axis=1), 1e-6)
+            reach += [slack * np.quantile(similar.max(axis=1) / _evidence(counts[labels == language]), 0.01)] * len(chosen)
         return Centroids(rarity, np.concatenate(vectors), names, np.array(reach))
 
-    def predict(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest centroid of each row, and the cosine to it."""
+    def predict(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nearest centroid of each row, the cosine to it, and whether the row lies beyond its reach."""
         similar = _unit(np.log1p(counts, dtype=np.float32) * self.rarity) @ self.vectors.T
-        return similar.argmax(axis=1), similar.max(axis=1)
+        nearest, best = similar.argmax(axis=1), similar.max(axis=1)
+        return nearest, best, best < self.reach[nearest] * _evidence(counts)
+
+
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """The share of its full similarity that a text of this length can show: it grows with the root of the length."""
+    return np.minimum(1, np.sqrt(counts.sum(axis=1) / ENOUGH))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def learn(labelled: DataFrame, clusters: int = 4, most_rows: int = 2000, slack: float = 0.5) -> Centroids | None:
+def learn(labelled: DataFrame, clusters: int = 4, most_rows: int = 2000, slack: float = 0.7) -> Centroids | None:
     """Centroids fitted on `text` and `lang` of at most `most_rows` rows; None if no row can teach.
 
     The rows are spread evenly over the languages and chosen by a hash of the text. Rows without
@@ -130,9 +144,9 @@ def identify(docs: DataFrame, centroids: Centroids | None) -> DataFrame:
             counts = [ngram_counts(t) if centroids else None for t in texts[i : i + 512]]
             at = np.flatnonzero([c is not None for c in counts])
             if len(at):
-                nearest, similar = centroids.predict(np.stack([counts[j] for j in at]))
+                nearest, similar, beyond = centroids.predict(np.stack([counts[j] for j in at]))
                 names[i + at] = np.array(centroids.languages, object)[nearest]
-                score[i + at], rejected[i + at] = np.clip(similar, 0, 1), similar < centroids.reach[nearest]
+                score[i + at], rejected[i + at] = np.clip(similar, 0, 1), beyond
         return pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(names, pa.string()), pa.array(score), pa.array(rejected)],
             ["row", "text", "lang_pred", "score", "rejected"],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -62,6 +63,20 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r["rejected"] for r in found) <= 0.01 * len(found)
 
 
+def test_texts_in_unlisted_languages_are_rejected(spark, data_root):
+    texts = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza.",
+    ]
+    rnd = random.Random(1)  # letters without meaning, made up for this test
+    texts += [" ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)) for n in (20, 200, 2000)]
+    labelled = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    found = language.identify(documents(spark, texts), language.learn(labelled)).select("text", "score", "rejected").collect()
+    assert [r for r in found if not r["rejected"]] == []
+
+
 def test_languages_of_odd_rows(spark):
     docs = documents(spark)
     found = language.identify(docs, language.learn(docs)).select("row.doc_id", "row.key", "text", "lang_pred", "score", "rejected").collect()
