@@ -100,26 +100,24 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def learn(labelled: DataFrame, clusters: int = 4, most_rows: int = 2000, slack: float = 0.7) -> Centroids | None:
     """Centroids fitted on `text` and `lang` of at most `most_rows` rows; None if no row can teach.
 
-    The rows are spread evenly over the languages and chosen by a hash of the text. Rows without
-    `lang` or without a letter do not teach.
+    The rows are spread evenly over the languages and chosen by a hash of the text; copies of a text
+    teach once. Rows without `lang` or without a letter do not teach.
     """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(l, zlib.compress(c.astype(np.uint32).tobytes())) for l, t in zip(*(batch[n].to_pylist() for n in ("lang", "text")))
+        found = [(l, m, zlib.compress(c.astype(np.uint32).tobytes())) for l, m, t in zip(*(batch[n].to_pylist() for n in ("lang", "mark", "text")))
                  if (c := ngram_counts(t)) is not None]
-        return pa.RecordBatch.from_pylist([{"lang": l, "counts": c} for l, c in found],
-                                          pa.schema([("lang", pa.string()), ("counts", pa.binary())]))
+        return pa.RecordBatch.from_pylist([{"lang": l, "mark": m, "counts": c} for l, m, c in found],
+                                          pa.schema([("lang", pa.string()), ("mark", pa.int64()), ("counts", pa.binary())]))
 
     usable = labelled.select("lang", "text").filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
     languages = usable.select("lang").distinct().count()
-    order = Window.partitionBy("lang").orderBy("mark", "text")
     marked = usable.withColumn("mark", F.xxhash64("text"))
-    marks = marked.select("lang", "mark").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("mark")))
+    marks = marked.select("lang", "mark").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("mark")))
     share = max(1, most_rows // max(1, languages))
     last = marks.filter(F.col("n") <= share).groupBy("lang").agg(F.max("mark").alias("last"))
-    chosen = marked.join(F.broadcast(last), "lang").filter("mark <= last")
-    chosen = chosen.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= share)
-    rows = map_batches(chosen.select("lang", "text"), count, "lang string, counts binary").toPandas()
+    chosen = marked.join(F.broadcast(last), "lang").filter("mark <= last").groupBy("lang", "mark").agg(F.min("text").alias("text"))
+    rows = map_batches(chosen, count, "lang string, mark long, counts binary").toPandas().sort_values(["lang", "mark"])
     if not len(rows):
         return None
     counts = np.stack([np.frombuffer(zlib.decompress(x), np.uint32) for x in rows["counts"]])

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from sparktally.llm import language, neighbours
-from tests.llm.rows import documents
+from tests.llm.rows import documents, prose
 
 
 def plain_nearest(rows: list[tuple[int, list[float]]], query: int, k: int) -> list[tuple[int, float]]:
@@ -77,6 +77,11 @@ def test_texts_in_unlisted_languages_are_rejected(spark, data_root):
     assert [r for r in found if not r["rejected"]] == []
 
 
+def test_copies_of_a_text_teach_once(spark):
+    docs = documents(spark, [prose(i, 60) for i in range(8) for _ in range(10)])
+    assert len(language.learn(docs, most_rows=6).vectors) > 1
+
+
 def test_languages_of_odd_rows(spark):
     docs = documents(spark)
     found = language.identify(docs, language.learn(docs)).select("row.doc_id", "row.key", "text", "lang_pred", "score", "rejected").collect()
