@@ -16,7 +16,8 @@ from sparktally.llm.lines import remove_repeated_lines
 from sparktally.llm.packing import pack_table
 from sparktally.llm.simhash import near_duplicates
 from sparktally.llm.substrings import remove_repeated_passages
-from sparktally.llm.tables import read_table, stored, with_text
+from sparktally.llm.tables import read_table, with_text
+from sparktally.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

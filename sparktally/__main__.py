@@ -20,9 +20,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from sparktally.plans import cells, corpus, domains, puts, writes
+from sparktally.plans import cells, corpus, crawls, domains, networks, pairs, puts, writes
 
-MODULES = (corpus, cells, domains, puts, writes)
+MODULES = (corpus, cells, crawls, domains, networks, pairs, puts, writes)
 
 
 def table_jobs() -> dict[str, object]:

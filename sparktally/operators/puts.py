@@ -116,3 +116,30 @@ def lag_quantiles(lags: DataFrame) -> DataFrame:
     quantiles = [F.min(F.when(F.col("percent") == p, F.col("lag"))).alias(f"p{p}_ms") for p in (50, 90, 99)]
     return found.groupBy("target", "late_puts", "max_ms").agg(*quantiles).select(
         "target", "late_puts", "p50_ms", "p90_ms", "p99_ms", "max_ms")
+
+
+def _joined_bursts(bursts: DataFrame, gap_seconds: int, *part: str) -> DataFrame:
+    """Joins bursts of one `part` that begin at most `gap_seconds` after all before them have ended."""
+    order = Window.partitionBy(*part).orderBy("first_received", "last_received")
+    ended = F.max("last_received").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.unix_micros("first_received") - F.unix_micros(ended) > gap_seconds * 1_000_000, F.lit(True))
+    numbered = bursts.withColumn("_apart", apart.cast("int")).withColumn("_burst", F.sum("_apart").over(order))
+    return numbered.groupBy(*part, "_burst").agg(
+        F.min("first_received").alias("first_received"), F.max("last_received").alias("last_received"), F.sum("puts").alias("puts"))
+
+
+def merge_bursts(bursts: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """(target, first_received, last_received, puts): the given bursts, joined where no longer gap parts them.
+
+    Equal moments are added up first, and bursts are joined within each hour before those of all hours
+    meet. So the last step sees a number of rows per target that time bounds, not the number of puts.
+    """
+    moments = bursts.groupBy("target", "first_received", "last_received").agg(F.sum("puts").alias("puts"))
+    hourly = _joined_bursts(moments.withColumn("_hour", F.date_trunc("hour", "first_received")), gap_seconds, "target", "_hour")
+    return _joined_bursts(hourly, gap_seconds, "target").select("target", "first_received", "last_received", "puts")
+
+
+def put_bursts(puts: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Bursts of writing per target: longest runs of distinct puts with no more than `gap_seconds` between two."""
+    each = puts.select("target", F.col("received_at").alias("first_received"), F.col("received_at").alias("last_received"), F.lit(1).cast("long").alias("puts"))
+    return merge_bursts(each, gap_seconds)

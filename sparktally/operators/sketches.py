@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # log2 of the HLL sketch's register count: 2^14 registers, about 0.8% relative standard error.
@@ -31,12 +34,43 @@ def distinct_per_group(df: DataFrame, groups: list[str], column: str, alias: str
     return df.groupBy(*groups).agg(distinct_estimate(column, lg_k).alias(alias))
 
 
-def heavy_hitters(counts: DataFrame, share: float, count: str = "cnt") -> DataFrame:
-    """Rows of `counts` whose count is at least `share` of the total count.
+# Values a frequency sketch tracks. An estimated count is off by at most 0.022% of all occurrences.
+TRACKED = 10_000
+
+
+def frequency_sketch(df: DataFrame, column: str, groups: Sequence[str | Column] = (), tracked: int = TRACKED) -> DataFrame:
+    """Per group, `sketch`: a summary of how often values of `column` occur, and `total`, their occurrences.
+
+    A sketch has a fixed size however many values there are. Each task folds its rows into one per
+    group, so only sketches are shuffled. Stored sketches can be merged later.
+    """
+    return df.groupBy(*groups).agg(
+        F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"), F.count(column).alias("total"))
+
+
+def merge_frequencies(sketches: DataFrame, groups: Sequence[str | Column] = (), tracked: int = TRACKED) -> DataFrame:
+    """Merges rows of `frequency_sketch`, as if their values had been counted together."""
+    return sketches.groupBy(*groups).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
+
+
+def heavy_hitters(sketches: DataFrame, share: float, value: str, count: str = "cnt", tracked: int = TRACKED) -> DataFrame:
+    """(value, count): what each sketch estimates to fill at least `share` of its occurrences.
+
+    `share` has to exceed 1 / `tracked`.
+    """
+    items = F.expr(f"approx_top_k_estimate(sketch, {min(tracked, math.ceil(2 / share))})")
+    found = sketches.where("total > 0").select("total", F.explode(items).alias("_item"))
+    return found.where(F.col("_item.count") >= F.col("total") * share).select(
+        F.col("_item.item").alias(value), F.col("_item.count").alias(count))
+
+
+def distinct_in_ranges(sketches: DataFrame, ranges: DataFrame, key: str, distinct: str) -> DataFrame:
+    """For each row of `ranges` (a `range` and an array of `parts`), the estimated distinct values in those parts.
 
-    The total is a scalar subquery evaluated once; the counts themselves come from an
-    aggregate with a map-side partial step, so a word that fills a third of the corpus is
-    combined in every task before the shuffle.
+    `sketches` holds one HLL `sketch` for each value of `key`. They are merged, so a value of several
+    parts counts once and the data behind them is not read again.
     """
-    total = counts.select(F.sum(count)).scalar()
-    return counts.where(F.col(count) >= total * F.lit(share))
+    wanted = ranges.select("range", F.explode("parts").alias(key))
+    merged = wanted.join(sketches, key, "left").groupBy("range").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("range", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias(distinct))

@@ -21,7 +21,7 @@ from sparktally.operators.counts import (
     word_counts,
 )
 from sparktally.operators.text import corpus_lines, corpus_tokens, tokenize
-from sparktally.session import new_work_folder
+from sparktally.session import new_work_folder, stored
 from sparktally.sources.dumps import read_table
 
 
@@ -64,10 +64,11 @@ def word_file_frequency(text_lines: DataFrame) -> DataFrame:
 def word_weights(counts: DataFrame) -> DataFrame:
     """Adds `weight` to (file_path, word, cnt): the count times ln(files / files with the word).
 
-    `counts` is read three times, so it should be a stored table rather than a plan over the corpus.
+    `counts` is read three times, so it should be a stored table rather than a plan over the corpus. The
+    number of files per word is stored too, so that the join can split a word that all files hold.
     """
     files = counts.select("file_path").distinct().select(F.count("*")).scalar()
-    spread = count_by_key(counts, "word", "files")
+    spread = stored(count_by_key(counts, "word", "files"), "word-spread")
     return counts.join(spread, "word").select("file_path", "word", "cnt", (F.col("cnt") * F.ln(files / F.col("files"))).alias("weight"))
 
 
@@ -298,8 +299,19 @@ def run_approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
 HEAVY_HITTER_SHARE = 0.00075
 
 
-def run_approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
-    """The corpus words that fill at least a fixed share of all tokens, with their counts."""
-    from sparktally.operators.sketches import heavy_hitters
+# Partial sketches that are merged before the last step, so that no task has to take one from every task.
+SKETCH_GROUPS = 64
+
+
+def approx_top_words(text_lines: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """(word, cnt): the corpus words that fill at least about `share` of all tokens, with estimated counts."""
+    from sparktally.operators.sketches import frequency_sketch, heavy_hitters, merge_frequencies
 
-    return heavy_hitters(corpus_word_counts(text_lines_of(spark, tables)), HEAVY_HITTER_SHARE)
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part")
+    partial = frequency_sketch(corpus_tokens(text_lines).select("word", group), "word", ["part"])
+    return heavy_hitters(merge_frequencies(partial), share, "word")
+
+
+def run_approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The corpus words that fill at least 0.075% of all tokens, estimated from sketches."""
+    return approx_top_words(text_lines_of(spark, tables))

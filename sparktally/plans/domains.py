@@ -36,6 +36,7 @@ from sparktally.operators.slots import (
     utc_day,
     with_domain,
 )
+from sparktally.session import stored
 from sparktally.sources.dumps import read_table
 
 MONITORED_KEYWORD = "kw000000000042"
@@ -106,13 +107,14 @@ def competing_domains(dump: DataFrame) -> DataFrame:
     """(domain_a, domain_b, shared, overlap): domains shown together by `shared` keywords.
 
     `overlap` is that number over the keywords showing either. A keyword has at most 20 slots, so it
-    gives at most 190 pairs, and they are counted in every task before the shuffle.
+    gives at most 190 pairs, and they are counted in every task before the shuffle. The counts are
+    stored, so that the joins can split the pairs of a domain shown nearly everywhere.
     """
-    shown = current_domains(dump).groupBy("row_key").agg(F.array_sort(F.collect_set("domain")).alias("domains"))
+    shown = stored(current_domains(dump).groupBy("row_key").agg(F.array_sort(F.collect_set("domain")).alias("domains")), "shown-domains")
     pairs = shown.select("domains", F.posexplode("domains").alias("at", "domain_a")).select(
         "domain_a", F.explode(F.expr("slice(domains, at + 2, size(domains))")).alias("domain_b"))
-    shared = pairs.groupBy("domain_a", "domain_b").agg(F.count("*").alias("shared"))
-    reach = domain_reach(dump)
+    shared = stored(pairs.groupBy("domain_a", "domain_b").agg(F.count("*").alias("shared")), "shared-keywords")
+    reach = stored(shown.select(F.explode("domains").alias("domain")).groupBy("domain").agg(F.count("*").alias("n")), "domain-reach")
     both = shared.join(reach.toDF("domain_a", "a"), "domain_a").join(reach.toDF("domain_b", "b"), "domain_b")
     return both.select("domain_a", "domain_b", "shared", (F.col("shared") / (F.col("a") + F.col("b") - F.col("shared"))).alias("overlap"))
 
@@ -466,7 +468,7 @@ DOMAIN_MEAN_SLOT_SQL = (
     "WITH" + RANK_CTE + "SELECT domain, count(*) AS appearances, avg(slot) AS mean_slot, "
     "CAST(min(slot) AS INTEGER) AS best_slot FROM doms GROUP BY domain"
 )
-_OBS_CTE = f"""
+OBSERVATIONS_CTE = f"""
 obs AS (
   SELECT row_key, CAST(substr(qualifier, 6) AS INTEGER) AS slot, version, max(value) AS value
   FROM rank_cells WHERE family = 'DATA' AND qualifier IN ({_SLOT_LIST})
@@ -487,7 +489,7 @@ pairs AS (
 SELECT domain_a, domain_b, shared, shared / (a.n + b.n - shared) AS overlap
 FROM pairs JOIN reach a ON a.domain = domain_a JOIN reach b ON b.domain = domain_b
 """
-SLOT_TENURE_SQL = "WITH" + _OBS_CTE + """,
+SLOT_TENURE_SQL = "WITH" + OBSERVATIONS_CTE + """,
 placed AS (
   SELECT *, row_number() OVER (PARTITION BY row_key, slot ORDER BY version)
     - row_number() OVER (PARTITION BY row_key, slot, domain ORDER BY version) AS run
@@ -496,11 +498,11 @@ SELECT row_key, slot, domain, min(version) AS first_version, max(version) AS las
 FROM placed GROUP BY row_key, slot, domain, run
 """
 DOMAIN_RANK_BY_DAY_SQL = (
-    "WITH" + _OBS_CTE + "SELECT CAST(to_timestamp(version / 1000) AS DATE) AS day, domain, count(*) AS cnt "
+    "WITH" + OBSERVATIONS_CTE + "SELECT CAST(to_timestamp(version / 1000) AS DATE) AS day, domain, count(*) AS cnt "
     "FROM obs_dom WHERE domain <> '' GROUP BY ALL"
 )
 DOMAIN_RANK_BY_HOUR_SQL = (
-    "WITH" + _OBS_CTE + "SELECT make_timestamp((version // 3600000) * 3600000000) AS hour_start, domain, "
+    "WITH" + OBSERVATIONS_CTE + "SELECT make_timestamp((version // 3600000) * 3600000000) AS hour_start, domain, "
     "count(*) AS cnt FROM obs_dom WHERE domain <> '' GROUP BY ALL"
 )
 DOMAIN_RANK_DELTA_SQL = f"""

@@ -1,4 +1,4 @@
-"""Jobs over the put log: validation, replay removal, batch reports and late puts."""
+"""Jobs over the put log: validation, replay removal, batch reports, late puts and changed cells."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparktally.operators.cells import CELL_COLUMNS
 from sparktally.operators.counts import count_by_key
-from sparktally.operators.puts import batch_report, dedup_puts, lag_quantiles, late_puts, valid_puts, with_reason
-from sparktally.session import new_work_folder
+from sparktally.operators.puts import batch_report, dedup_puts, lag_quantiles, late_puts, put_bursts, valid_puts, with_reason
+from sparktally.session import new_work_folder, stored
 from sparktally.sources.dumps import read_table
 
 KEYED_TABLES = ("sentence_cells", "rank_cells", "word_stats")
@@ -43,11 +44,38 @@ def split_put_log(puts: DataFrame, families: DataFrame, accepted_path: str, quar
 def current_versions(spark: SparkSession, tables: str, names=KEYED_TABLES) -> DataFrame:
     """(table_name, row_key, family, qualifier, version): the newest stored version per cell.
 
-    The versions of a cell are combined before any join, so a busy cell is one row there.
+    The versions of a cell are combined and stored before any join, so a busy cell is one row there, and
+    the join can split it if many puts write to it.
     """
-    key = ["row_key", "family", "qualifier"]
-    stored = [read_table(spark, tables, n).select(F.lit(n).alias("table_name"), *key, "version") for n in names]
-    return reduce(DataFrame.unionByName, stored).groupBy("table_name", *key).agg(F.max("version").alias("version"))
+    cells = stored_rows_of(spark, tables, names).groupBy("table_name", "row_key", "family", "qualifier")
+    return stored(cells.agg(F.max("version").alias("version")), "current-versions")
+
+
+def cell_changes(stored_rows: DataFrame, puts: DataFrame) -> DataFrame:
+    """(table_name, row_key, family, qualifier, old_value, new_value, version): cells whose current value `puts` change.
+
+    `stored_rows` are the stored versions of all target tables with their `table_name`, `puts` the valid
+    puts. Only stored rows of cells that a put names are looked at further, and the versions of a cell are
+    combined in every task first. `old_value` is NULL for a new cell; `version` is that of `new_value`.
+    """
+    key = ["table_name", "row_key", "family", "qualifier"]
+    newest = F.max(F.struct("version", "value"))
+    written = stored(puts.groupBy(F.col("target").alias("table_name"), *key[1:]).agg(newest.alias("put")), "newest-puts")
+    touched = stored_rows.join(written.select(*key), key, "left_semi").groupBy(*key).agg(newest.alias("old"))
+    both = written.join(stored(touched, "touched-cells"), key, "left")
+    changed = both.where("old IS NULL OR put > old AND put.value <> old.value")
+    return changed.select(*key, F.col("old.value").alias("old_value"), F.col("put.value").alias("new_value"), F.col("put.version").alias("version"))
+
+
+def stored_rows_of(spark: SparkSession, tables: str, names=KEYED_TABLES) -> DataFrame:
+    """The stored rows of several keyed tables, each with its `table_name`."""
+    return reduce(DataFrame.unionByName, [read_table(spark, tables, n).select(F.lit(n).alias("table_name"), *CELL_COLUMNS) for n in names])
+
+
+def run_cell_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What the waiting puts change in the stored tables, written as a table for jobs that follow them."""
+    puts = valid_puts(put_log(spark, tables), table_families(spark, tables))
+    return stored(cell_changes(stored_rows_of(spark, tables), puts), "cell-changes")
 
 
 def run_count_by_key(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,6 +99,11 @@ def run_batch_report(spark: SparkSession, tables: str) -> DataFrame:
     return batch_report(put_log(spark, tables), table_families(spark, tables))
 
 
+def run_put_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """When each target table was written without a pause of more than five minutes."""
+    return put_bursts(dedup_puts(put_log(spark, tables)))
+
+
 def run_late_puts(spark: SparkSession, tables: str) -> DataFrame:
     """Valid puts older than their cell's current stored version."""
     valid = valid_puts(put_log(spark, tables), table_families(spark, tables))
@@ -132,3 +165,25 @@ SELECT target, count(*) AS late_puts, quantile_disc(lag, 0.5) AS p50_ms, quantil
   quantile_disc(lag, 0.99) AS p99_ms, max(lag) AS max_ms
 FROM (SELECT target, epoch_us(received_at) // 1000 - version AS lag FROM late WHERE version IS NOT NULL) GROUP BY target
 """
+
+CELL_CHANGES_SQL = "WITH" + _VALID_CTE + """,
+rows AS (
+  SELECT 'sentence_cells' AS table_name, row_key, family, qualifier, value, version, true AS old FROM sentence_cells
+  UNION ALL SELECT 'rank_cells', row_key, family, qualifier, value, version, true FROM rank_cells
+  UNION ALL SELECT 'word_stats', row_key, family, qualifier, value, version, true FROM word_stats
+  UNION ALL SELECT target, row_key, family, coalesce(qualifier, ''), value, put_version, false FROM checked WHERE reason IS NULL),
+cells AS (
+  SELECT table_name, row_key, family, qualifier, max((version, value)) FILTER (WHERE old) AS was, max((version, value)) AS now
+  FROM rows GROUP BY ALL)
+SELECT table_name, row_key, family, qualifier, was[2] AS old_value, now[2] AS new_value, now[1] AS version
+FROM cells WHERE was IS NULL OR was[2] <> now[2]
+"""
+PUT_BURSTS_SQL = """
+WITH puts AS (SELECT DISTINCT put_id, target, received_at FROM cell_puts),
+starts AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER w > INTERVAL 5 MINUTE, true)::INT AS apart FROM puts
+  WINDOW w AS (PARTITION BY target ORDER BY received_at, put_id)),
+runs AS (SELECT *, sum(apart) OVER (PARTITION BY target ORDER BY received_at, put_id) AS run FROM starts)
+SELECT target, min(received_at) AS first_received, max(received_at) AS last_received, count(*) AS puts
+FROM runs GROUP BY target, run
+"""

@@ -296,7 +296,7 @@ def read_word_count_text(spark: SparkSession, path: str | list[str]) -> DataFram
 
 
 # DuckDB statements over the same tables stating what the write jobs leave behind.
-def _current(table: str, where: str = "") -> str:
+def current_cells_sql(table: str, where: str = "") -> str:
     return f"""(SELECT row_key, family, qualifier, value, version FROM (SELECT DISTINCT * FROM {table}) {where}
   QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) = 1)"""
 
@@ -309,7 +309,7 @@ _VALID_PUTS = """(SELECT target, row_key, family, coalesce(qualifier, '') AS qua
 
 BATCH_PUT_SQL = f"""
 SELECT row_key, family, qualifier, value, version FROM (
-  SELECT row_key, family, qualifier, value, version FROM {_current('sentence_cells')}
+  SELECT row_key, family, qualifier, value, version FROM {current_cells_sql('sentence_cells')}
   UNION ALL SELECT row_key, family, qualifier, value, version FROM {_VALID_PUTS} WHERE target = 'sentence_cells')
 QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) = 1
 """
@@ -317,19 +317,19 @@ CREATE_AND_LOAD_SQL = f"""
 SELECT target AS table_name, row_key, family, qualifier, value, version FROM {_VALID_PUTS}
 QUALIFY row_number() OVER (PARTITION BY target, row_key, family, qualifier ORDER BY version DESC, value DESC) = 1
 """
-TABLE_CREATE_SQL = f"SELECT row_key, family, qualifier, value FROM {_current('sentence_cells')} WHERE family = 'lang'"
+TABLE_CREATE_SQL = f"SELECT row_key, family, qualifier, value FROM {current_cells_sql('sentence_cells')} WHERE family = 'lang'"
 _CORPUS_COUNTS = r"""(SELECT word, count(*) AS cnt FROM (
     SELECT unnest(regexp_extract_all(
       CASE WHEN line_no = 1 THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END, '[^ \t\n\r\f]+')) AS word
     FROM text_lines WHERE NOT regexp_matches(file_path, '(^|/)[_.][^/]*$')) GROUP BY word)"""
 _CONTENT_COUNTS = r"""(SELECT word, count(*) AS cnt FROM (
-    SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM """ + _current("sentence_cells") + r"""
+    SELECT unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM """ + current_cells_sql("sentence_cells") + r"""
     WHERE family = 'content' AND qualifier = '') GROUP BY word)"""
 
 
 def _upsert_sql(counts: str) -> str:
     return f"""
-SELECT row_key, family, qualifier, value FROM {_current('word_stats')} c
+SELECT row_key, family, qualifier, value FROM {current_cells_sql('word_stats')} c
 WHERE NOT (family = 'result' AND qualifier = 'num' AND row_key IN (SELECT word FROM {counts}))
 UNION ALL SELECT word, 'result', 'num', CAST(cnt AS VARCHAR) FROM {counts}
 """
@@ -338,7 +338,7 @@ UNION ALL SELECT word, 'result', 'num', CAST(cnt AS VARCHAR) FROM {counts}
 WORD_INDEX_SQL = r"""
 SELECT word, row_key, list(CAST(place AS INTEGER) ORDER BY place) AS positions FROM (
   SELECT row_key, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM (
-    SELECT row_key, regexp_extract_all(value, '[^ \t\n\r\f]+') AS words FROM """ + _current("sentence_cells") + """
+    SELECT row_key, regexp_extract_all(value, '[^ \t\n\r\f]+') AS words FROM """ + current_cells_sql("sentence_cells") + """
     WHERE family = 'content' AND qualifier = '')) GROUP BY word, row_key
 """
 
@@ -386,7 +386,7 @@ def _escape_sql(x: str) -> str:
 TABLE_EXPORT_TEXT_SQL = (
     "SELECT concat_ws(chr(9), "
     + ", ".join(_escape_sql(c) for c in ("row_key", "family", "qualifier", "CAST(version AS VARCHAR)", "value"))
-    + f") AS value FROM {_current('sentence_cells')}"
+    + f") AS value FROM {current_cells_sql('sentence_cells')}"
 )
 TEXT_SINK_SQL = f"SELECT word || chr(9) || CAST(cnt AS VARCHAR) AS value FROM {_CORPUS_COUNTS}"
 

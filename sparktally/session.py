@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "sparktally", master: str | None = None, **conf: str) -> SparkSession:
@@ -59,3 +59,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root for one run's outputs."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+    """`df` written once to the shared work folder and read back.
+
+    Later steps read the files instead of computing `df` again, also after an executor is lost. Totals
+    by key are stored before rows join them on that key: a join between two plain shuffles can be split
+    where a key is frequent, one that reuses the partitions of the totals cannot.
+    """
+    folder = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder, compression=compression)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

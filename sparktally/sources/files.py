@@ -21,9 +21,11 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line (column `value`) of the files of a folder, file or glob, recursively.
 
     Files whose base name starts with '_' or '.' are skipped, empty lines are rows, and
-    .gz/.bz2 files are decompressed transparently.
+    .gz/.bz2 files are decompressed transparently. Spark's reader also passes over folders with such
+    names, so these are found first and read as further inputs.
     """
     paths = [path] if isinstance(path, str) else list(path)
+    paths += [folder for p in paths for folder in hidden_folders(spark, p)]
     lines = spark.read.option("recursiveFileLookup", "true").text(paths)
     return lines.where(~F.col("_metadata.file_name").rlike("^[_.]"))
 
@@ -80,15 +82,36 @@ def read_pairs_seqfile(spark: SparkSession, path: str, key: str = "key", value:
     return df.select(key, F.col(value).cast("bigint").alias(value))
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def hidden_folders(spark: SparkSession, path: str) -> list[str]:
+    """Every folder below the folders that `path` names, a glob too, whose own name starts with '_' or '.'."""
+    p, fs = _file_system(spark, path)
+    found, waiting = [], [s.getPath() for s in fs.globStatus(p) or [] if s.isDirectory()]
+    while waiting:
+        folders = [s.getPath() for s in fs.listStatus(waiting.pop()) if s.isDirectory()]
+        found += [f.toString() for f in folders if f.getName()[0] in "_."]
+        waiting += folders
+    return found
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path` whose write has finished; none if it does not exist."""
+    p, fs = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+    return [n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS")]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this job created, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    p, fs = _file_system(spark, path)
+    fs.delete(p, True)

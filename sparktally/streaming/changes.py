@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparktally.sources.files import path_exists
+from sparktally.sources.files import complete_folders, path_exists
 
 # A snapshot of the newest value per key is written after every this many batches.
 SNAPSHOT_EVERY = 10
@@ -30,17 +30,8 @@ _SNAPSHOTS = "_snapshots"
 
 def _complete_snapshots(spark, seen: str) -> list[int]:
     """Batch ids up to which a complete snapshot exists (its commit marker is written last)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{seen}/{_SNAPSHOTS}")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return sorted(done)
+    names = complete_folders(spark, f"{seen}/{_SNAPSHOTS}")
+    return sorted(int(name[len("upto="):]) for name in names if name.startswith("upto="))
 
 
 def _values_before(spark, seen: str, epoch: int, columns: list[str]) -> DataFrame | None:
@@ -90,6 +81,8 @@ def _merge(newest, spark, seen, key, carry, epoch, emit, partition, version, val
         if partition:
             touched = [r[0] for r in newest.select(partition).distinct().collect()]
             earlier = earlier.where(F.col(partition).isin(touched))
+        # Only values that the batch touches matter; a small batch is sent to them, so that they alone are shuffled.
+        earlier = earlier.join(newest.select(*key), key, "left_semi")
         old = earlier.groupBy(*key).agg(F.max(F.struct(version, value)).alias("_old"))
         merged = newest.join(old, key, "left")
     else:

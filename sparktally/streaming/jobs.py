@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from sparktally.operators.puts import dedup_puts, with_reason
+from sparktally.operators.puts import dedup_puts, merge_bursts, put_bursts, with_reason
 from sparktally.operators.slots import slot_rows, utc_day, utc_hour, with_domain
 from sparktally.operators.text import tokenize
 from sparktally.plans.corpus import stored_counts
 from sparktally.plans.writes import put_counts
-from sparktally.sources.files import path_exists
+from sparktally.sources.files import complete_folders, path_exists
 from sparktally.sources.store import KeyedStore
 from sparktally.streaming.changes import apply_newest_values
 
@@ -47,6 +47,13 @@ def _write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
 
 # Running word counts over a folder of text files.
 
+def _running_counts(spark: SparkSession, source: str) -> DataFrame:
+    """(word, cnt): running counts over the text files arriving in `source`."""
+    lines = arriving(spark).format("text").option("recursiveFileLookup", "true").load(source)
+    lines = lines.where(~F.col("_metadata.file_name").rlike("^[_.]"))
+    return tokenize(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def start_word_count_stream(spark: SparkSession, source: str, checkpoint: str, table: str, once: bool = True) -> StreamingQuery:
     """Counts words of the text files arriving in `source`, keeping running counts.
 
@@ -54,11 +61,8 @@ def start_word_count_stream(spark: SparkSession, source: str, checkpoint: str, t
     once across restarts; the running counts live in the checkpointed state store. After each
     micro-batch, the words whose count changed are written to `table` under the batch id.
     """
-    lines = arriving(spark).format("text").option("recursiveFileLookup", "true").load(source)
-    lines = lines.where(~F.col("_metadata.file_name").rlike("^[_.]"))
-    counts = tokenize(lines, "value").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     return (
-        _writer(counts, checkpoint, once)
+        _writer(_running_counts(spark, source), checkpoint, once)
         .outputMode("update")
         .foreachBatch(lambda df, epoch: _write_epoch(df, table, epoch))
         .start()
@@ -72,14 +76,36 @@ def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
     return latest.select("word", F.col("_l.cnt").alias("cnt"))
 
 
-def word_count_differences(word_stats: DataFrame, counts: DataFrame) -> DataFrame:
-    """(word, old_cnt, new_cnt, diff): running counts against the stored ones, as of the last micro-batch.
+def start_word_count_diff_stream(
+    spark: SparkSession, source: str, checkpoint: str, table: str, word_stats: DataFrame, once: bool = True,
+) -> StreamingQuery:
+    """Maintains the difference between stored word counts and those of the files arriving in `source`.
+
+    Each micro-batch writes the words whose running count changed, with the stored count beside it, to
+    `table` under the batch id; the first one also writes all stored words that it does not contain. So
+    the table is right after every micro-batch, and one that is tried again overwrites its own rows.
+    """
+
+    def apply(changed: DataFrame, epoch: int) -> None:
+        _write_epoch(word_count_differences(word_stats, changed, "full_outer" if epoch == 0 else "right"), table, epoch)
+
+    return _writer(_running_counts(spark, source), checkpoint, once).outputMode("update").foreachBatch(apply).start()
+
+
+def read_word_count_differences(spark: SparkSession, table: str) -> DataFrame:
+    """(word, old_cnt, new_cnt, diff): the latest difference of every word."""
+    latest = spark.read.parquet(table).groupBy("word").agg(F.max_by(F.struct("old_cnt", "new_cnt", "diff"), "epoch").alias("_l"))
+    return latest.select("word", "_l.old_cnt", "_l.new_cnt", "_l.diff")
+
+
+def word_count_differences(word_stats: DataFrame, counts: DataFrame, words: str = "full_outer") -> DataFrame:
+    """(word, old_cnt, new_cnt, diff): counts against the stored ones, for all words or (`right`) those of `counts`.
 
     A stored value that is not plain digits counts as none. In `diff` a missing count is 0.
     """
     digits = F.when(F.col("value").rlike(r"^[0-9]+\z"), F.expr("try_cast(value AS BIGINT)"))
     old = stored_counts(word_stats).select(F.col("row_key").alias("word"), digits.alias("old_cnt"))
-    both = old.join(counts.select("word", F.col("cnt").alias("new_cnt")), "word", "full_outer")
+    both = old.join(counts.select("word", F.col("cnt").alias("new_cnt")), "word", words)
     diff = F.coalesce("new_cnt", F.lit(0)) - F.coalesce("old_cnt", F.lit(0))
     return both.select("word", "old_cnt", "new_cnt", diff.alias("diff"))
 
@@ -102,6 +128,38 @@ def start_put_dedup_stream(spark: SparkSession, source: str, checkpoint: str, ta
     )
 
 
+# Bursts of writing in the put log.
+
+def start_put_burst_stream(
+    spark: SparkSession, source: str, checkpoint: str, table: str, gap_seconds: int = 300, once: bool = True,
+) -> StreamingQuery:
+    """Keeps the bursts of writing per target of the put-log files arriving in `source`.
+
+    Replays are dropped by put_id, however late they come. Each micro-batch joins its puts with the
+    bursts found so far and writes the result to `table` under the batch id. A late put can thus still
+    join two bursts, which a watermark would have closed.
+    """
+    puts = dedup_puts(arriving(spark).schema(PUT_LOG_SCHEMA).parquet(source)).select("target", "received_at")
+
+    def apply(batch: DataFrame, epoch: int) -> None:
+        bursts = put_bursts(batch, gap_seconds)
+        if epoch > 0:
+            bursts = merge_bursts(bursts.union(_bursts_after(spark, table, epoch - 1)), gap_seconds)
+        bursts.write.mode("overwrite").parquet(f"{table}/batch={epoch}")
+
+    return _writer(puts, checkpoint, once).outputMode("append").foreachBatch(apply).start()
+
+
+def _bursts_after(spark: SparkSession, table: str, epoch: int) -> DataFrame:
+    return spark.read.parquet(f"{table}/batch={epoch}")
+
+
+def read_put_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """(target, first_received, last_received, puts): the bursts after the newest complete micro-batch."""
+    newest = max(int(name[len("batch="):]) for name in complete_folders(spark, table) if name.startswith("batch="))
+    return _bursts_after(spark, table, newest)
+
+
 # Put-log application to keyed tables.
 
 def start_put_upsert_stream(

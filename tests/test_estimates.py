@@ -29,7 +29,7 @@ def test_heavy_hitters_bounds(spark, tables):
 
 def test_distinct_domains_per_day_within_five_percent(spark, tables):
     got = {r.day: r.distinct_domains for r in domains.run_approx_domain_distinct_per_day(spark, tables).collect()}
-    sql = domains._OBS_CTE.replace("GROUP BY row_key, qualifier, version", "GROUP BY row_key, qualifier, version, value")
+    sql = domains.OBSERVATIONS_CTE.replace("GROUP BY row_key, qualifier, version", "GROUP BY row_key, qualifier, version, value")
     exact = dict(
         duck_over(tables).execute(
             "WITH" + sql + "SELECT CAST(to_timestamp(version / 1000) AS DATE), count(DISTINCT domain) "

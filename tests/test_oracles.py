@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparktally.plans import cells, corpus, domains, puts, writes
+from sparktally.plans import cells, corpus, crawls, domains, networks, pairs, puts, writes
 
 from .compare import same_rows
 from .conftest import duck_over
@@ -74,6 +74,14 @@ CASES = {
     "competing_domains": (domains.run_competing_domains, domains.COMPETING_DOMAINS_SQL, False),
     "slot_tenure": (domains.run_slot_tenure, domains.SLOT_TENURE_SQL, False),
     "put_lag": (puts.run_put_lag, puts.PUT_LAG_SQL, False),
+    "put_bursts": (puts.run_put_bursts, puts.PUT_BURSTS_SQL, False),
+    "cell_changes": (puts.run_cell_changes, puts.CELL_CHANGES_SQL, False),
+    "word_pairs": (pairs.run_word_pairs, pairs.WORD_PAIRS_SQL, False),
+    "phrase_search": (pairs.run_phrase_search, pairs.PHRASE_SEARCH_SQL, False),
+    "lookalike_domains": (networks.run_lookalike_domains, networks.LOOKALIKE_DOMAINS_SQL, False),
+    "domain_groups": (networks.run_domain_groups, networks.DOMAIN_GROUPS_SQL, False),
+    "keyword_gaps": (networks.run_keyword_gaps, networks.KEYWORD_GAPS_SQL, False),
+    "crawl_similarity": (crawls.run_crawl_similarity, crawls.CRAWL_SIMILARITY_SQL, False),
     "word_index": (writes.run_word_index, writes.WORD_INDEX_SQL, False),
     "refresh_results": (writes.run_refresh_results, writes.REFRESH_RESULTS_SQL, False),
     "seqfile_sink": (writes.run_seqfile_sink, domains.DOMAIN_COUNTS_SQL, False),
@@ -106,6 +114,8 @@ ODD_CASES = [
     "table_census", "extract_domain", "domain_rank_delta", "keyword_churn", "put_validation",
     "batch_report", "late_puts", "batch_put", "version_trim", "table_export_text",
     "word_weights", "competing_domains", "slot_tenure", "put_lag", "word_index", "refresh_results",
+    "put_bursts", "cell_changes", "word_pairs", "phrase_search", "lookalike_domains", "domain_groups", "keyword_gaps",
+    "crawl_similarity",
 ]
 
 
