@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktally.llm.tables import beside_text, map_batches, read_table, stored, texts_as_bytes
+from sparktally.llm.tables import beside_text, map_batches, read_table, texts_as_bytes
 from sparktally.llm.word_index import WordIndex
+from sparktally.session import stored
 
 #: A word: ASCII digits and letters in lower case, and all characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

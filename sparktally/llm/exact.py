@@ -7,7 +7,8 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm.tables import read_table, stored
+from sparktally.llm.tables import read_table
+from sparktally.session import stored
 
 #: What exact_duplicates computes, for comparison over small tables.
 EXACT_DUPLICATES_SQL = """

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktally.llm.tables import beside_text, map_batches, read_table, stored, text_key
+from sparktally.llm.tables import beside_text, map_batches, read_table, text_key
+from sparktally.session import stored
 
 #: Bytes from which a line is long enough to be a repeat by itself: about a short sentence.
 LONE_BYTES = 30

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparktally.llm.tables import map_batches, read_table, stored
+from sparktally.llm.tables import map_batches, read_table
+from sparktally.session import stored
 
 
 def chi_square_quantile(p: float, freedom: int) -> float:

@@ -11,8 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.llm.components import connected_components
-from sparktally.llm.tables import map_batches, read_table, stored, texts_as_bytes
+from sparktally.llm.tables import map_batches, read_table, texts_as_bytes
+from sparktally.plans.graph import connected_components
+from sparktally.session import stored
 
 BITS = 64
 #: Bits by which one step of the distributed traversal descends, so 16 children a node.

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.llm.lines import minima
-from sparktally.llm.tables import beside_text, map_batches, read_table, stored, text_key
+from sparktally.llm.tables import beside_text, map_batches, read_table, text_key
+from sparktally.session import stored
 
 
 class Words:

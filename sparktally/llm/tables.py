@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: stored intermediate tables and Arrow columns."""
+"""Helpers shared by the operators: tables, rows beside their texts and Arrow columns."""
 
 from __future__ import annotations
 
@@ -10,20 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparktally.session import new_work_folder
-
-
-def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
-    """`df` written once to the shared work folder and read back.
-
-    Later steps read the files instead of computing `df` again, also after an executor is lost. A
-    table of totals by key is stored before rows join it on that key: a join between two shuffles
-    can be split where a key is frequent, one that reuses the partitions of the totals cannot.
-    """
-    spark = df.sparkSession
-    folder = new_work_folder(spark, purpose)
-    df.write.parquet(folder, compression=compression)
-    return spark.read.schema(df.schema).parquet(folder)
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparktally.llm.tables import map_batches, read_table, stored
+from sparktally.llm.tables import map_batches, read_table
+from sparktally.session import stored
 
 #: Components become integers in steps of 1 / SCALE.
 SCALE = 4096
