@@ -9,6 +9,8 @@ from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: White space before a word belongs to its piece. No token of the vocabularies used here reaches
@@ -21,8 +23,14 @@ SPACE, WORD = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 MARKS = r".,!?:;#$%&*()"
 PIECES = re.compile(rf" ?[a-zA-Z]++(?=[ \n{MARKS}])|{SPACE}*+(?:[^\W_İ]++(?![^\s{MARKS}]|[\x1c-\x1f])|{WORD}+)|{SPACE}+")
 BORDER = re.compile(f"(?<={WORD}){SPACE}")
-#: A word of Latin letters, each with one letter as its lower case (so without İ), and marks after it.
-LATIN = re.compile(rf"([a-zA-ZÀ-ÖØ-öø-įı-ɏ]+)([{MARKS}]*)")
+#: A word of Latin letters, each with one letter as its lower case (so without İ).
+LATIN = re.compile(r"[a-zA-ZÀ-ÖØ-öø-įı-ɏ]+")
+#: Words in lower case and without marks whose ids are remembered, for all forms in which they occur.
+MOST_ROOTS = 500_000
+
+
+#: Bytes that a remembered piece takes beside its characters and ids.
+ENTRY = 180
 
 
 def balanced(texts: list[str | None], size: int) -> Iterator[list[tuple[int, str]]]:
@@ -46,35 +54,68 @@ def balanced(texts: list[str | None], size: int) -> Iterator[list[tuple[int, str
 
 
 class PieceMemory:
-    """Encodes texts by pieces and remembers up to about `most` pieces.
+    """Encodes texts by pieces and remembers pieces, up to about `most` bytes of them.
 
-    `encode_pieces` gives the ids of each piece as little-endian unsigned 32-bit integers; `cut` gives
-    the pieces of a text.
+    `encode_pieces` gives the ids of each piece as little-endian unsigned 32-bit integers.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], cut: Callable[[str], list[str]] = PIECES.findall,
-                 most: int = 600_000, batch: int = 1 << 16):
-        self.encode_pieces, self.cut, self.most, self.batch = encode_pieces, cut, most, batch
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], most: int = 1 << 27, batch: int = 1 << 16):
+        self.encode_pieces, self.most, self.batch = encode_pieces, most, batch
         self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """The pieces known by now, all those given included."""
+        if self.size > self.most:
+            self.known.clear()
+            self.size = 0
+        new = list(pieces.difference(self.known))
+        encoded = self.encode_pieces(new)
+        self.known.update(zip(new, encoded))
+        self.size += ENTRY * len(new) + sum(map(len, new)) + sum(map(len, encoded))
+        return self.known
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null has none."""
         out = [b""] * len(texts)
         for batch in balanced(texts, self.batch):
-            if len(self.known) > self.most:
-                self.known.clear()
-            pieces = [self.cut(part) for _, part in batch]
-            new = list(set().union(*pieces).difference(self.known))
-            self.known.update(zip(new, self.encode_pieces(new)))
+            pieces = [PIECES.findall(part) for _, part in batch]
+            known = self.learn(set().union(*pieces))
             for (i, _), found in zip(batch, pieces):
-                ids = b"".join(map(self.known.__getitem__, found))
+                ids = b"".join(map(known.__getitem__, found))
                 out[i] = out[i] + ids if out[i] else ids
         return out
 
 
+class WordMemory(PieceMemory):
+    """For a vocabulary that drops white space and spells a word alike anywhere: its pieces are words.
+
+    Arrow cuts a batch into words and numbers the distinct ones, so that Python looks up each once a
+    batch; their ids are then put together in the order of the text.
+    """
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        out = [b""] * len(texts)
+        for batch in balanced(texts, self.batch):
+            words = pc.ascii_split_whitespace(pa.array([part for _, part in batch], pa.string()))
+            numbered = words.flatten().dictionary_encode()
+            distinct = numbered.dictionary.to_pylist()
+            ids = list(map(self.learn(set(distinct)).__getitem__, distinct))
+            sizes = np.fromiter(map(len, ids), np.int32, len(ids)) >> 2
+            starts, which = np.cumsum(sizes, dtype=np.int32) - sizes, numbered.indices.to_numpy()
+            sizes = sizes[which]
+            ends = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
+            places = np.repeat(starts[which] - ends[:-1], sizes) + np.arange(ends[-1], dtype=np.int32)
+            joined = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+            cuts = (4 * ends[words.offsets.to_numpy()].astype(np.int64)).tolist()
+            for (i, _), a, b in zip(batch, cuts, cuts[1:]):
+                out[i] = out[i] + joined[a:b] if out[i] else joined[a:b]
+        return out
+
+
 @functools.cache
 def library_memory(path: str) -> PieceMemory:
-    """One memory per Python worker and vocabulary file of the tokenizers library."""
+    """One encoder per Python worker and vocabulary file of the tokenizers library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     model = tokenizer.model
@@ -95,23 +136,36 @@ def library_memory(path: str) -> PieceMemory:
 
     letters = Letters()
 
-    def encode_word(word: str) -> list[int]:
-        return [token.id for token in model.tokenize(word.lower() if word.isascii() else word.translate(letters))]
+    roots: dict[str, bytes] = {}
+
+    def spelled(word: str) -> bytes:
+        if len(roots) > MOST_ROOTS:
+            roots.clear()
+        roots[word] = ids = array("I", [token.id for token in model.tokenize(word)]).tobytes()
+        return ids
 
     def encode_words(pieces: list[str]) -> list[bytes]:
         """To the model, Latin letters are one word and the marks after them another, found without its patterns."""
-        found = list(map(LATIN.fullmatch, pieces))
-        others = iter(encode_any([piece for piece, word in zip(pieces, found) if not word]))
-        return [
-            array("I", encode_word(word[1]) + (encode_word(word[2]) if word[2] else [])).tobytes() if word else next(others)
-            for word in found
-        ]
-
-    def words(text: str) -> list[str]:
-        return PIECES.findall(text) if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")) else text.split()
+        out, others = [], []
+        for piece in pieces:
+            word = piece.rstrip(MARKS)
+            if word.isascii() and word.isalpha():
+                root = word.lower()
+            elif LATIN.fullmatch(word):
+                root = word.translate(letters)
+            else:
+                others.append(len(out))
+                out.append(b"")
+                continue
+            ids = roots.get(root) or spelled(root)
+            marks = piece[len(word) :]
+            out.append(ids + (roots.get(marks) or spelled(marks)) if marks else ids)
+        for i, ids in zip(others, encode_any([pieces[i] for i in others])):
+            out[i] = ids
+        return out
 
     drops_case_and_space = encode_any(["\n Words"]) == encode_any(["words"])
-    return PieceMemory(encode_words, words) if drops_case_and_space else PieceMemory(encode_any)
+    return WordMemory(encode_words, batch=1 << 23) if drops_case_and_space else PieceMemory(encode_any)
 
 
 def id_type(path: str) -> type:
