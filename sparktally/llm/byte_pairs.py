@@ -160,10 +160,22 @@ def decode_texts(encoded: DataFrame, ranks: str) -> DataFrame:
     return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids binary, bytes binary")
 
 
+def round_trip(docs: DataFrame, ranks: str) -> DataFrame:
+    """`encode_texts` and `decode_texts` in one step, which takes one Python worker a task instead of two."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = byte_pairs(ranks).encode(batch["text"].to_pylist())
+        decoded = [decode(x, ranks) for x in ids]
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["doc_id", "ids", "bytes"])
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids binary, bytes binary")
+
+
 def run_encode_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of the ids of each text of the documents table, and of what they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = decode_texts(encode_texts(read_table(spark, tables, "documents"), ranks), ranks)
+    decoded = round_trip(read_table(spark, tables, "documents"), ranks)
     return decoded.select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),

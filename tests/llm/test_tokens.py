@@ -48,6 +48,7 @@ def test_byte_pairs_over_rows(spark):
     docs, ranks = documents(spark), tokenizer_file("byte_bpe_50k.tiktoken")
     decoded = byte_pairs.decode_texts(byte_pairs.encode_texts(docs, ranks), ranks)
     texts = sorted((str(r["doc_id"]), (r["text"] or "").encode()) for r in docs.collect())
+    assert sorted(map(tuple, byte_pairs.round_trip(docs, ranks).collect()), key=str) == sorted(map(tuple, decoded.collect()), key=str)
     assert sorted((str(r["doc_id"]), bytes(r["bytes"])) for r in decoded.collect()) == texts
     assert byte_pairs.encode_texts(docs.limit(0), ranks).count() == 0
 
