@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import zlib
 from dataclasses import dataclass
 
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparktally.llm.tables import beside_text, map_batches, read_table
+from sparktally.session import stored
 
 #: Character n-grams are hashed to so many features.
 FEATURES = 1 << 13
 #: n-grams (about a third as many letters) from which a text's length no longer lowers its similarity.
 ENOUGH = 450
 UNKNOWN = "und"
-#: For each code point below 2 ** 16 whether it is a letter; higher ones count as letters.
-LETTERS = np.array([chr(i).isalpha() for i in range(1 << 16)])
+#: For each code point whether it is a letter.
+LETTERS = np.array([chr(i).isalpha() for i in range(sys.maxunicode + 1)])
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -28,7 +30,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     Everything between two words counts as one space.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    letter = LETTERS[np.minimum(points, (1 << 16) - 1)] | (points >= 1 << 16)
+    letter = LETTERS[points]
     if not letter.any():
         return None
     points = np.where(letter, points, 32)[letter | np.append(letter[1:], False) | np.append(False, letter[:-1])]
@@ -111,11 +113,16 @@ def learn(labelled: DataFrame, clusters: int = 4, most_rows: int = 2000, slack:
                                           pa.schema([("lang", pa.string()), ("mark", pa.int64()), ("counts", pa.binary())]))
 
     usable = labelled.select("lang", "text").filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    languages = usable.select("lang").distinct().count()
     marked = usable.withColumn("mark", F.xxhash64("text"))
-    marks = marked.select("lang", "mark").distinct().withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("mark")))
-    share = max(1, most_rows // max(1, languages))
-    last = marks.filter(F.col("n") <= share).groupBy("lang").agg(F.max("mark").alias("last"))
+    marks = stored(marked.select("lang", "mark").distinct(), "text-marks")
+    counts = stored(marks.groupBy("lang").agg(F.count("*").alias("texts")), "texts-by-language")
+    share = max(1, most_rows // max(1, counts.count()))
+    # Hashes are spread evenly, so the lowest ones of a language lie below a bound that its count gives.
+    # With twice as many and a few more let through, fewer than its share is as good as impossible.
+    bound = F.lit(2.0**64) * (2 * share + 200) / F.col("texts") - F.lit(2.0**63)
+    lowest = marks.join(counts, "lang").filter(F.col("mark") <= bound)
+    lowest = lowest.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("mark")))
+    last = lowest.filter(F.col("n") <= share).groupBy("lang").agg(F.max("mark").alias("last"))
     chosen = marked.join(F.broadcast(last), "lang").filter("mark <= last").groupBy("lang", "mark").agg(F.min("text").alias("text"))
     rows = map_batches(chosen, count, "lang string, mark long, counts binary").toPandas().sort_values(["lang", "mark"])
     if not len(rows):
