@@ -24,11 +24,12 @@ def minima(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.arange(len(views)) + window - 1 - views[:, ::-1].argmin(axis=1)
 
 
-def _hash_lines(text: str, lone_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signed hashes of the lines that are not blank, and which of them are long."""
+def _hash_lines(text: str, lone_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signed hashes of the lines that are not blank, a second hash of the long ones, and which those are."""
     lines = [(x, n) for x in text.encode().split(b"\n") if (n := len(x.strip()))]
     hashes = np.array([xxhash.xxh64_intdigest(x) for x, _ in lines], np.uint64).view(np.int64)
-    return hashes, np.array([n >= lone_bytes for _, n in lines], bool)
+    second = np.array([xxhash.xxh3_64_intdigest(x) if n >= lone_bytes else 0 for x, n in lines], np.uint64).view(np.int64)
+    return hashes, second, np.array([n >= lone_bytes for _, n in lines], bool)
 
 
 def _fingerprints(docs: DataFrame, window: int, lone_bytes: int) -> DataFrame:
@@ -36,13 +37,14 @@ def _fingerprints(docs: DataFrame, window: int, lone_bytes: int) -> DataFrame:
 
     A row has the line's hash `mark`, the number `start` of the first window that selects it, and
     the hashes `lines` of all lines in the windows that do. A long line is a window of its own, with
-    the inverted hash as its mark; windows of long lines only would add nothing and are left out.
+    the inverted hash as its mark and a second hash as its `lines`, so that 128 bits tell it apart as
+    they do a run of two lines. Windows of long lines only would add nothing and are left out.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, marks, starts, lines = [], [], [], []
         for i, text in enumerate(batch["text"].to_pylist()):
-            hashes, long = _hash_lines(text or "", lone_bytes)
+            hashes, second, long = _hash_lines(text or "", lone_bytes)
             short = np.append(0, np.cumsum(~long))
             chosen = np.where(short[window:] > short[:-window], minima(hashes, window), -1)
             firsts = np.flatnonzero(np.diff(chosen, prepend=-2))
@@ -52,7 +54,7 @@ def _fingerprints(docs: DataFrame, window: int, lone_bytes: int) -> DataFrame:
             row += [i] * (len(firsts) + len(alone))
             marks += hashes[chosen[firsts]].tolist() + (~hashes[alone]).tolist()
             starts += firsts.tolist() + alone.tolist()
-            lines += [hashes[a : b + window - 1] for a, b in zip(firsts, lasts)] + [hashes[a : a + 1] for a in alone]
+            lines += [hashes[a : b + window - 1] for a, b in zip(firsts, lasts)] + [second[a : a + 1] for a in alone]
         keys = batch.select(["doc_id", "version"]).take(pa.array(row, pa.int64()))
         return pa.RecordBatch.from_arrays(
             [*keys.columns, pa.array(marks, pa.int64()), pa.array(starts, pa.int32()), pa.array(lines, pa.list_(pa.int64()))],
@@ -75,13 +77,14 @@ def repeated_runs(docs: DataFrame, window: int = 2, lone_bytes: int = LONE_BYTES
     marks = stored(_fingerprints(docs, window, lone_bytes), "line-marks")
     shared = stored(marks.groupBy("mark").count().filter("count > 1").select("mark"), "shared-lines")
     step = F.explode(F.sequence(F.lit(0), F.greatest(F.size("lines") - window, F.lit(0)))).alias("step")
-    windows = marks.join(shared, "mark").select("doc_id", "version", "start", "lines", step).select(
-        "doc_id", "version", (F.col("start") + F.col("step")).alias("start"),
+    alone = F.when(F.size("lines") < window, F.col("mark")).otherwise(F.lit(0)).alias("line")
+    windows = marks.join(shared, "mark").select("doc_id", "version", "start", "lines", alone, step).select(
+        "doc_id", "version", (F.col("start") + F.col("step")).alias("start"), "line",
         F.slice("lines", F.col("step") + 1, window).alias("lines"),
     )
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "version", "start")
-    first = windows.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("other")).filter("first <> other")
-    later = windows.join(stored(first.select("lines", "first"), "first-runs"), "lines").filter(place > F.col("first"))
+    first = windows.groupBy("line", "lines").agg(F.min(place).alias("first"), F.max(place).alias("other")).filter("first <> other")
+    later = windows.join(stored(first.select("line", "lines", "first"), "first-runs"), ["line", "lines"]).filter(place > F.col("first"))
     lone = F.size("lines") < window
     return later.groupBy("doc_id", "version").agg(
         F.collect_set(F.when(~lone, F.col("start"))).alias("starts"), F.collect_set(F.when(lone, F.col("start"))).alias("alone")
