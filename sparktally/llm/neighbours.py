@@ -129,9 +129,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     same = Window.partitionBy("vector").orderBy("id")
     rows = clean.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).drop("copy")
 
-    sample = clean.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()["vector"]
+    total = clean.count()
+    # Only about twice the sample has to be sorted: hashes are spread evenly.
+    low = clean.filter(F.xxhash64("id") <= F.lit(2.0**64 * (2 * sample_rows + 200) / max(1, total) - 2.0**63))
+    sample = low.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").toPandas()["vector"]
     draws = np.random.default_rng(seed).standard_normal((length["n"], directions))
-    levels = max(0, math.ceil(math.log2(min(max_cells, max(1, clean.count() / cell_rows)))))
+    levels = max(0, math.ceil(math.log2(min(max_cells, max(1, total / cell_rows)))))
     tree = ProjectionTree.fit(np.stack(sample.to_list()), draws, levels)
     stop = chi_square_quantile(chance, directions)
 
@@ -143,9 +146,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
     queries = clean.filter(is_query)
     probes = queries.groupBy("vector").agg(F.min("id").alias("id"))
     own = map_batches(probes.select("id", "vector"), place, "cell int, id long, vector array<double>")
-    parts = max(1, math.ceil(probes.count() / probes_at_once))
     own = stored(own.withColumn("best", F.lit(math.inf)), "probes")
-    first = stored(_search(indexed, own, parts, k + 1, tree, stop), "found")
+    first = stored(_search(indexed, own, probes_at_once, k + 1, tree, stop), "found")
 
     kth = first.groupBy("probe").agg(F.when(F.count("*") > k, F.max("score")).otherwise(math.inf).alias("best"))
 
@@ -160,8 +162,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
         return pa.RecordBatch.from_arrays([pa.array(cells[other]), *taken.columns[1:]], taken.schema.names)
 
     again = own.drop("best").join(kth, F.col("id") == F.col("probe")).select("cell", "id", "vector", "best")
-    again = map_batches(again, spread, "cell int, id long, vector array<double>, best double")
-    found = first.union(_search(indexed, again, parts, k + 1, tree, stop))
+    again = stored(map_batches(again, spread, "cell int, id long, vector array<double>, best double"), "further-probes")
+    found = first.union(_search(indexed, again, probes_at_once, k + 1, tree, stop))
     best = Window.partitionBy("probe").orderBy("score", "id")
     found = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1)
 
@@ -177,10 +179,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _search(indexed: DataFrame, probes: DataFrame, parts: int, k: int, tree: ProjectionTree, stop: float) -> DataFrame:
+def _search(indexed: DataFrame, probes: DataFrame, at_once: int, k: int, tree: ProjectionTree, stop: float) -> DataFrame:
     """`probe`, `id`, `score` of the nearest in each cell that a probe is sent to.
 
-    The probes of a cell are dealt into `parts` blocks, each of which meets the whole cell.
+    Where a cell has more than `at_once` probes, they are dealt into blocks, each of which meets the
+    whole cell. Cells without probes are not sent anywhere.
     """
 
     def run(cell: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -196,10 +199,10 @@ def _search(indexed: DataFrame, probes: DataFrame, parts: int, k: int, tree: Pro
         types = {"probe": np.int64, "id": np.int64, "score": np.float64}
         return pd.DataFrame({n: np.concatenate([np.empty(0, types[n]), *v]).astype(types[n]) for n, v in found.items()})
 
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    left = indexed.withColumn("part", blocks).groupBy("cell", "part")
-    right = probes.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).groupBy("cell", "part")
-    return left.cogroup(right).applyInPandas(run, "probe long, id long, score double")
+    blocks = stored(probes.groupBy("cell").agg(F.ceil(F.count("*") / at_once).cast("int").alias("blocks")), "probe-blocks")
+    left = indexed.join(blocks, "cell").withColumn("part", F.explode(F.expr("sequence(0, blocks - 1)"))).drop("blocks")
+    right = probes.join(blocks, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
+    return left.groupBy("cell", "part").cogroup(right.groupBy("cell", "part")).applyInPandas(run, "probe long, id long, score double")
 
 
 def run_nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
