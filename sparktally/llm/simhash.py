@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     grouped = first.join(roots, first["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
-    least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    least = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "component-ids")
     groups = grouped.join(least, "root").select("print", "component_id")
     return prints.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"

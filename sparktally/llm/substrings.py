@@ -52,7 +52,7 @@ def _shared_prefixes(rows: DataFrame, window: int, prefix: int) -> DataFrame:
 
     marks = stored(map_batches(rows.select("key", "text"), run, "key long, mark long"), "prefixes")
     shared = stored(marks.groupBy("mark").count().filter("count > 1").select("mark"), "shared-prefixes")
-    return marks.join(shared, "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
+    return stored(marks.join(shared, "mark").groupBy("key").agg(F.collect_set("mark").alias("marks")), "prefixes-by-text")
 
 
 def _suffix_groups(rows: DataFrame, shared: DataFrame, window: int, prefix: int) -> DataFrame:
@@ -100,7 +100,7 @@ def repeated_windows(rows: DataFrame, window: int, prefix: int) -> DataFrame:
     forked = stored(branches.groupBy("mark").count().filter("count > 1").select("mark"), "forked-prefixes")
     leaves = branches.join(forked, "mark").select("mark", "branch", "n", "before", F.posexplode("labels").alias("at", "label"))
     leaves = stored(leaves.withColumn("before", F.col("before") - F.col("at")), "leaves")
-    nodes = leaves.groupBy("mark", "before", "label").agg(F.sum("n").alias("all")).filter("all > 1")
+    nodes = stored(leaves.groupBy("mark", "before", "label").agg(F.sum("n").alias("all")).filter("all > 1"), "nodes")
     single = leaves.filter("n = 1").join(nodes, ["mark", "before", "label"]).groupBy("mark", "branch").agg(F.collect_list("at").alias("at"))
     whole = branches.filter("n > 1").select("mark", "branch", F.sequence(F.lit(0), F.size("labels") - 1).alias("at"))
     found = groups.select("doc_id", "key", "mark", "branch", "first").join(whole.union(single), ["mark", "branch"])
@@ -130,6 +130,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, prefix: int = 12
     """
     rows = beside_text(docs).withColumns({"doc_id": F.col("row.doc_id").cast("long"), "key": text_key()})
     found = repeated_windows(rows, window, prefix).groupBy("doc_id", "key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    found = stored(found, "repeated-windows")
     same = (rows["key"] == found["key"]) & rows["doc_id"].eqNullSafe(found["doc_id"])
     joined = rows.join(found, same, "left").select("row", "text", "starts")
 

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparktally.llm import language, neighbours
@@ -38,6 +39,7 @@ def test_nearest_recall_over_many_cells(spark):
     centres = draws.standard_normal((30, 24))
     rows = [(i, (centres[i % 30] + 0.4 * draws.standard_normal(24)).tolist()) for i in range(3000)]
     assert recall(spark, rows, cell_rows=100) >= 0.9
+    assert recall(spark, rows, cell_rows=100, probes_at_once=7) >= 0.9
     assert recall(spark, rows[:15], cell_rows=100) == 1
 
 
@@ -77,6 +79,25 @@ def test_texts_in_unlisted_languages_are_rejected(spark, data_root):
     assert [r for r in found if not r["rejected"]] == []
 
 
+def test_symbols_are_no_letters(spark):
+    texts = ["😀😀", "🎉 12", "☃ … ①", "𝒳𝒴𝒵", "漢字"]
+    found = language.identify(documents(spark, texts), language.learn(documents(spark))).orderBy("row.doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["und", "und", "und", "en", "en"]
+    assert all(r["rejected"] and r["score"] == 0 for r in found[:3])
+
+
+def test_predictions_equal_a_plain_search_of_all_centroids(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    learned = language.learn(docs)
+    for r in language.identify(docs, learned).select("text", "lang_pred", "score").collect():
+        if (counts := language.ngram_counts(r["text"])) is not None:
+            row = [math.log1p(c) * w for c, w in zip(counts.tolist(), learned.rarity.tolist())]
+            length = math.sqrt(sum(x * x for x in row))
+            cosines = [sum(x * y for x, y in zip(row, v) if x) / length for v in learned.vectors.tolist()]
+            assert r["score"] == pytest.approx(max(cosines), abs=1e-4)
+            assert max(c for c, name in zip(cosines, learned.languages) if name == r["lang_pred"]) > max(cosines) - 1e-4
+
+
 def test_copies_of_a_text_teach_once(spark):
     docs = documents(spark, [prose(i, 60) for i in range(8) for _ in range(10)])
     assert len(language.learn(docs, most_rows=6).vectors) > 1
