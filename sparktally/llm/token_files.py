@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktally.llm.tables import map_batches, read_table, tokenizer_file
 from sparktally.llm.tokens import id_type, library_memory
-from sparktally.session import new_work_folder
-from sparktally.session import stored
+from sparktally.session import new_work_folder, stored
 
 #: Frequencies of a table add up to 2 ** PRECISION.
 PRECISION = 20
@@ -76,17 +75,19 @@ class Decoder:
         return grid.ravel()[:count]
 
 
-BLOCKS = "doc_ids array<long>, lengths array<long>, start long, crc32 long, lanes int, payload binary, part int"
+BLOCKS = "doc_ids array<long>, lengths array<long>, skipped long, start long, crc32 long, lanes int, payload binary, part int"
 
 
 def _blocks(docs: DataFrame, vocabulary: str, end_id: int, block_ids: int) -> DataFrame:
     """Ids of consecutive documents, in blocks of whole documents and about `block_ids` ids.
 
-    `part` numbers the ranges of doc_id, `start` counts the ids before the block within its part.
+    A document of more than `block_ids` ids has blocks of its own, in which `skipped` counts its ids in
+    the blocks before; elsewhere that is null. `part` numbers the ranges of doc_id, `start` counts the
+    ids before the block within its part.
     """
     kind = id_type(vocabulary)
-    names = ["part", "start", "doc_ids", "lengths", "ids"]
-    types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+    names = ["part", "start", "skipped", "doc_ids", "lengths", "ids"]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in batches:
@@ -97,22 +98,28 @@ def _blocks(docs: DataFrame, vocabulary: str, end_id: int, block_ids: int) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start, size, held = TaskContext.get().partitionId(), 0, 0, []
 
-        def block() -> pa.RecordBatch:
-            doc_ids, ids = zip(*held)
-            row = [part, start, doc_ids, [len(x) for x in ids], np.concatenate(ids).tobytes()]
+        def block(documents: list[tuple[int, np.ndarray]], start: int, skipped: int | None = None) -> pa.RecordBatch:
+            doc_ids, ids = zip(*documents)
+            row = [part, start, skipped, doc_ids, [len(x) for x in ids], np.concatenate(ids).tobytes()]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
 
-        for document in encoded(batches):
-            held.append(document)
-            size += len(document[1])
-            if size >= block_ids:
-                yield block()
+        for doc_id, ids in encoded(batches):
+            long = len(ids) > block_ids
+            if held and (long or size >= block_ids):
+                yield block(held, start)
                 start, size, held = start + size, 0, []
+            if long:
+                for skipped in range(0, len(ids), block_ids):
+                    yield block([(doc_id, ids[skipped : skipped + block_ids])], start + skipped, skipped)
+                start += len(ids)
+            else:
+                held.append((doc_id, ids))
+                size += len(ids)
         if held:
-            yield block()
+            yield block(held, start)
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(run, "part int, start long, doc_ids array<long>, lengths array<long>, ids binary")
+    return ordered.mapInArrow(run, "part int, start long, skipped long, doc_ids array<long>, lengths array<long>, ids binary")
 
 
 def id_counts(ids: DataFrame, kind: type) -> np.ndarray:
@@ -141,8 +148,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
     The ids are coded with one static frequency table, counted over the whole corpus and stored in
     `frequencies`. `blocks` holds a row for each block of whole documents and about `block_ids` ids,
-    in one subfolder for each range of doc_id. A block decodes by itself: it has its place in the
-    corpus, its documents and their lengths, and a checksum of its ids. The files are Parquet, so
+    in one subfolder for each range of doc_id; a longer document is cut into blocks of its own. A block
+    decodes by itself: it has its place in the corpus, its documents and how many of their ids it
+    holds, the states of its coders and a checksum of its ids. The files are Parquet, so
     Spark commits them whole even if an executor is lost, on any storage it can write to.
     """
     kind = id_type(vocabulary)
@@ -162,9 +170,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             out.append((before[part] + start, zlib.crc32(ids.astype("<u4").tobytes()), *encode_block(ids, frequencies)))
         start, crc, lanes, payload = zip(*out)
         return pa.RecordBatch.from_arrays(
-            [batch["doc_ids"], batch["lengths"], pa.array(start, pa.int64()), pa.array(crc, pa.int64()),
+            [batch["doc_ids"], batch["lengths"], batch["skipped"], pa.array(start, pa.int64()), pa.array(crc, pa.int64()),
              pa.array(lanes, pa.int32()), pa.array(payload, pa.binary()), batch["part"]],
-            ["doc_ids", "lengths", "start", "crc32", "lanes", "payload", "part"],
+            ["doc_ids", "lengths", "skipped", "start", "crc32", "lanes", "payload", "part"],
         )
 
     table = [(int(i), int(frequencies[i])) for i in np.flatnonzero(frequencies)]
@@ -173,7 +181,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents in a folder of token files, blocks decoded in parallel.
+    """The documents in a folder of token files, blocks decoded in parallel and long documents put together.
 
     Returns `doc_id`, `start` (ids of all documents before it), `n_tokens` (with the end id) and
     `ids` as little-endian unsigned 32-bit integers. A block whose checksum is wrong stops the job.
@@ -193,13 +201,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 starts = ends - block["lengths"]
                 parts = [ids[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block["doc_ids"], pa.int64()), pa.array(starts + block["start"]),
-                     pa.array(block["lengths"], pa.int64()), pa.array(parts, pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"],
+                    [pa.array(block["doc_ids"], pa.int64()), pa.array(starts + block["start"]), pa.array(block["lengths"], pa.int64()),
+                     pa.array(parts, pa.binary()), pa.array([block["skipped"]] * len(parts), pa.int64())],
+                    ["doc_id", "start", "n_tokens", "ids", "skipped"],
                 )
 
-    blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
-    return blocks.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    blocks, schema = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks"), "doc_id long, start long, n_tokens long, ids binary, skipped long"
+    whole = blocks.filter("skipped IS NULL").mapInArrow(run, schema).drop("skipped")
+    pieces = blocks.filter("skipped IS NOT NULL").mapInArrow(run, schema).withColumn("start", F.col("start") - F.col("skipped"))
+    joined = pieces.groupBy("doc_id", "start").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.expr("listagg(ids) WITHIN GROUP (ORDER BY skipped)").alias("ids")
+    )
+    return whole.union(joined)
 
 
 def run_token_files(spark: SparkSession, tables: str) -> DataFrame:
