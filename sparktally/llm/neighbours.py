@@ -106,14 +106,15 @@ def _clean(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id", vector_column: str = "embedding",
             chance: float = 0.97, directions: int = 8, cell_rows: int = 4096, max_cells: int = 4096,
-            sample_rows: int = 1 << 15, probes_at_once: int = 1 << 14, seed: int = 7) -> DataFrame:
+            sample_rows: int = 1 << 15, probes_at_once: int = 1 << 14, rows_at_once: int = 1 << 14, seed: int = 7) -> DataFrame:
     """The `k` nearest other vectors of every query row.
 
     `is_query` is a condition on the column `id`. Every vector is indexed in a kd-tree over a few
     stable projections, whose split points are fitted on a sample of at most `sample_rows` rows.
     A query first searches its own cell. The k-th distance found there bounds, by the chi-square
     law, how far a nearer neighbour's projection can lie; each cell within that bound is searched
-    too. A true neighbour is missed with a chance of at most about 1 - `chance`.
+    too. A true neighbour is missed with a chance of at most about 1 - `chance`. No task holds more than
+    about `rows_at_once` rows of a cell and `probes_at_once` queries, however large the table.
 
     Returns `query_id`, `rank` (from 1), `id` and `score`, the distance in double precision. Ties go
     to the smaller id. Vectors that are null, zero or hold null or non-finite components take no
@@ -143,13 +144,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
         return pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), *batch.columns], ["cell", *batch.schema.names])
 
     indexed = stored(map_batches(rows, place, "cell int, id long, vector array<double>"), "cells")
+    slices = stored(indexed.groupBy("cell").agg(F.ceil(F.count("*") / rows_at_once).cast("int").alias("slices")), "cell-slices")
     queries = clean.filter(is_query)
     probes = queries.groupBy("vector").agg(F.min("id").alias("id"))
     own = map_batches(probes.select("id", "vector"), place, "cell int, id long, vector array<double>")
     own = stored(own.withColumn("best", F.lit(math.inf)), "probes")
-    first = stored(_search(indexed, own, probes_at_once, k + 1, tree, stop), "found")
+    first = stored(_search(indexed, slices, own, probes_at_once, k + 1, tree, stop), "found")
 
-    kth = first.groupBy("probe").agg(F.when(F.count("*") > k, F.max("score")).otherwise(math.inf).alias("best"))
+    scores = F.sort_array(F.collect_list("score"))
+    kth = first.groupBy("probe").agg(F.coalesce(F.get(scores, F.lit(k)), F.lit(math.inf)).alias("best"))
 
     def spread(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         points = _matrix(batch["vector"]) @ tree.directions
@@ -163,7 +166,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str =
 
     again = own.drop("best").join(kth, F.col("id") == F.col("probe")).select("cell", "id", "vector", "best")
     again = stored(map_batches(again, spread, "cell int, id long, vector array<double>, best double"), "further-probes")
-    found = first.union(_search(indexed, again, probes_at_once, k + 1, tree, stop))
+    found = first.union(_search(indexed, slices, again, probes_at_once, k + 1, tree, stop))
     best = Window.partitionBy("probe").orderBy("score", "id")
     found = found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k + 1)
 
@@ -179,9 +182,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _search(indexed: DataFrame, probes: DataFrame, at_once: int, k: int, tree: ProjectionTree, stop: float) -> DataFrame:
-    """`probe`, `id`, `score` of the nearest in each cell that a probe is sent to.
+def _search(indexed: DataFrame, slices: DataFrame, probes: DataFrame, at_once: int, k: int, tree: ProjectionTree,
+            stop: float) -> DataFrame:
+    """`probe`, `id`, `score` of the nearest in each slice of the cells that a probe is sent to.
 
+    A crowded cell is dealt into as many slices as `slices` says, and every probe meets each of them.
     Where a cell has more than `at_once` probes, they are dealt into blocks, each of which meets the
     whole cell. Cells without probes are not sent anywhere.
     """
@@ -199,10 +204,19 @@ def _search(indexed: DataFrame, probes: DataFrame, at_once: int, k: int, tree: P
         types = {"probe": np.int64, "id": np.int64, "score": np.float64}
         return pd.DataFrame({n: np.concatenate([np.empty(0, types[n]), *v]).astype(types[n]) for n, v in found.items()})
 
-    blocks = stored(probes.groupBy("cell").agg(F.ceil(F.count("*") / at_once).cast("int").alias("blocks")), "probe-blocks")
-    left = indexed.join(blocks, "cell").withColumn("part", F.explode(F.expr("sequence(0, blocks - 1)"))).drop("blocks")
-    right = probes.join(blocks, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).drop("blocks")
-    return left.groupBy("cell", "part").cogroup(right.groupBy("cell", "part")).applyInPandas(run, "probe long, id long, score double")
+    def dealt(into: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(into)).cast("int")
+
+    def each(of: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+
+    blocks = probes.groupBy("cell").agg(F.ceil(F.count("*") / at_once).cast("int").alias("blocks"))
+    parts = stored(blocks.join(slices, "cell"), "probe-blocks")
+    left = indexed.join(parts, "cell").withColumn("slice", dealt("slices")).withColumn("block", each("blocks"))
+    right = probes.join(parts, "cell").withColumn("block", dealt("blocks")).withColumn("slice", each("slices"))
+    key = ["cell", "slice", "block"]
+    left, right = (x.drop("slices", "blocks").groupBy(*key) for x in (left, right))
+    return left.cogroup(right).applyInPandas(run, "probe long, id long, score double")
 
 
 def run_nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:

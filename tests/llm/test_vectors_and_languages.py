@@ -40,6 +40,7 @@ def test_nearest_recall_over_many_cells(spark):
     rows = [(i, (centres[i % 30] + 0.4 * draws.standard_normal(24)).tolist()) for i in range(3000)]
     assert recall(spark, rows, cell_rows=100) >= 0.9
     assert recall(spark, rows, cell_rows=100, probes_at_once=7) >= 0.9
+    assert recall(spark, rows, max_cells=2, rows_at_once=200, probes_at_once=40) >= 0.9
     assert recall(spark, rows[:15], cell_rows=100) == 1
 
 
