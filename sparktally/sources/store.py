@@ -20,7 +20,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sparktally.operators.cells import CELL_COLUMNS, latest_cells, version_trim
+from sparktally.operators.cells import CELL_COLUMNS, get_row, latest_cells, version_trim
 
 FAMILIES_PROPERTY = "keyed.families"
 MAX_VERSIONS_PROPERTY = "keyed.max_versions"
@@ -34,6 +34,9 @@ BATCH_PROPERTY = "keyed.last_batch"
 # lie in several files.
 _ORDER = ["family", "row_key", "qualifier", "version"]
 _TABLE_COLUMNS = ["row_key", "qualifier", "value", "version", "family"]
+# Files carry a Bloom filter of their row keys, sized by how many they hold, so that a get reads only
+# files with its key, also where each put has left files that span all keys.
+_FILE_OPTIONS = {"parquet.bloom.filter.enabled#row_key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 _TABLE_DDL = "row_key STRING, qualifier STRING, value STRING, version BIGINT, family STRING"
 
 
@@ -61,9 +64,10 @@ class KeyedStore:
         if not fams or any(not f or any(ch in f for ch in ",='`\\") for f in fams):
             raise ValueError(f"invalid families for {name}: {fams}")
         versions = ",".join(f"{f}={'' if (max_versions or {}).get(f) is None else int(max_versions[f])}" for f in fams)
+        options = ", ".join(f"'{k}' = '{v}'" for k, v in _FILE_OPTIONS.items())
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table(name)}")
         self.spark.sql(
-            f"CREATE TABLE {self.table(name)} ({_TABLE_DDL}) USING parquet PARTITIONED BY (family) "
+            f"CREATE TABLE {self.table(name)} ({_TABLE_DDL}) USING parquet OPTIONS ({options}) PARTITIONED BY (family) "
             f"TBLPROPERTIES ('{FAMILIES_PROPERTY}' = '{','.join(fams)}', '{MAX_VERSIONS_PROPERTY}' = '{versions}')"
         )
 
@@ -98,6 +102,10 @@ class KeyedStore:
             return self.stored(name)
         return latest_cells(self.stored(name))
 
+    def row(self, name: str, key: str) -> DataFrame:
+        """The current cells of one row key; row groups that cannot hold the key are not read."""
+        return latest_cells(get_row(self.stored(name), key))
+
     def _set_current_only(self, name: str, flag: bool) -> None:
         if (self._properties(name).get(CURRENT_ONLY_PROPERTY) == "true") != flag:
             self.spark.sql(

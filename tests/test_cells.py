@@ -315,3 +315,20 @@ def test_command_line_refreshes_results_from_a_put_log(spark, scratch):
     assert main(["refresh-results", scratch, "refreshed", f"{scratch}/puts", "said", "found", "words", "domains"]) == 0
     assert {r.row_key: r.value for r in s.current("words").collect()} == {"a": "1", "b": "2", "stale": "8"}
     assert {r.row_key: r.value for r in s.current("domains").collect()} == {"d.example": "1"}
+
+
+def test_row_of_a_stored_table_reads_only_files_that_may_hold_the_key(spark, store):
+    store.create("t", ["c"])
+    for first in (0, 1):  # both puts span all keys, so only the filters can tell their files apart
+        keys = spark.range(first, 40000, 2, 1).select(F.format_string("k%06d", "id").alias("row_key"))
+        store.put("t", keys.select("row_key", F.lit("c").alias("family"), F.lit("").alias("qualifier"), F.lit("v").alias("value")), version=1)
+
+    def rows_read(key: str) -> int:
+        cells = get_row(store.stored("t"), key)
+        cells.collect()
+        return cells._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert rows_read("k020000x") == 0
+    assert 0 < rows_read("k020000") <= 20000
+    assert [tuple(r) for r in store.row("t", "k020001").collect()] == [("k020001", "c", "", "v", 1)]
+    assert store.row("t", "k020000x").count() == 0
