@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -157,6 +158,23 @@ def test_repeated_passages_match_a_count_of_windows(spark, window, prefix, lette
     assert any(r[2] for r in expected)
 
 
+@pytest.mark.parametrize("subtree_bytes", [0, 700])
+def test_crowded_prefixes_are_split_by_longer_ones(spark, subtree_bytes):
+    """One passage stands in ever different surroundings, so its prefix has a branch for each text."""
+    rnd = random.Random(9)
+    passage = "a b c d e f g h i j k l"
+    texts = [" ".join([*rnd.choices("abxyz", k=9), passage, *rnd.choices("klxyz", k=9)]) for _ in range(40)]
+    docs = documents(spark, texts + [" ".join(rnd.choices("ab", k=30)) for _ in range(10)])
+    found = substrings.remove_repeated_passages(docs, 9, 3, subtree_bytes).select("row.doc_id", "n_words", "n_removed", "kept_sha256")
+    assert by_id(found.collect(), "n_words", "n_removed", "kept_sha256") == plain_passages([(r["doc_id"], r["text"]) for r in docs.collect()], 9)
+
+
+def test_deep_nodes_join_equal_suffixes_of_different_texts():
+    texts = pa.array(["x a b c", "a b c y", "a b d", "q r s"])
+    row, place = substrings.deep_suffixes(texts, np.array([2, 2, 1, 1]), np.array([1, 1, 1, 2]), 3)
+    assert list(zip(row.tolist(), place.tolist())) == [(0, 1), (1, 0), (3, 0)]
+
+
 def test_repeated_passages_of_an_empty_table(spark):
     assert substrings.remove_repeated_passages(documents(spark, [])).count() == 0
 
