@@ -46,3 +46,8 @@ def test_slot_filter_reaches_the_scan_and_decoding_stays_in_the_jvm(spark, table
 def test_count_by_key_reads_one_column(spark, tables):
     plan = plan_of(puts.run_count_by_key(spark, tables))
     assert "ReadSchema: struct<target:string>" in plan
+
+
+def test_only_two_crawls_of_a_keyword_from_each_task_are_compared(spark, tables):
+    plan = plan_of(domains.run_keyword_churn(spark, tables))
+    assert "dense_rank(version" in plan and "2, Partial" in plan
