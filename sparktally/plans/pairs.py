@@ -66,23 +66,30 @@ def phrase_search(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """(phrase, row_key, positions): the rows of a word index that hold each phrase, and where it starts.
 
     `index` is the stored output of `word_index`, `phrases` has a column `phrase`. Both sides are cut
-    into the same words, and phrases with the same words are one. A phrase is first looked up by the
-    word that the fewest rows hold. In these rows the positions of each of its words, moved back by the
-    word's place in the phrase, are intersected; what remains are the starts of whole occurrences.
+    into the same words, and phrases with the same words are one. A phrase of one word is looked up in
+    the index. For longer ones, the positions of all their words are put in order within each row. Where
+    one of these words begins phrases of some size and that many stand side by side, they are compared
+    with the phrases as a whole. So the work grows with the words of the rows, not with rows times phrases.
     """
     words = phrases.select(token_array("phrase").alias("words")).where(F.size("words") > 0).distinct()
-    words = stored(words.select(F.array_join("words", " ").alias("phrase"), F.size("words").alias("size"), F.posexplode("words").alias("place", "word")),
-                   "phrase-words")
-    rows = stored(index.join(words.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("rows")), "word-rows")
-    rarest = words.join(rows, "word", "left").groupBy("phrase").agg(
-        F.min(F.struct(F.coalesce("rows", F.lit(0)).alias("rows"), "word")).alias("_r")).where("_r.rows > 0")
-    candidates = stored(rarest.select("phrase", F.col("_r.word").alias("word")), "rarest-words").join(index, "word").select("phrase", "row_key")
-    wanted = stored(candidates.join(words, "phrase"), "phrase-candidates")
-    starts = F.filter(F.transform("positions", lambda p: p - F.col("place")), lambda p: p > 0)
-    found = wanted.join(index, ["word", "row_key"]).groupBy("phrase", "row_key", "size").agg(F.collect_list(starts).alias("_s"))
-    common = F.aggregate(F.slice("_s", 2, F.size("_s")), F.col("_s")[0], lambda a, b: F.array_intersect(a, b))
-    return found.where(F.size("_s") == F.col("size")).select("phrase", "row_key", F.array_sort(common).alias("positions")).where(
-        F.size("positions") > 0)
+    words = stored(words.select(F.array_join("words", " ").alias("phrase"), "words"), "phrases")
+    longer = words.where(F.size("words") > 1)
+    places = longer.select(F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    begun = F.collect_set(F.when(F.col("place") == 0, F.col("size")))
+    parts = stored(places.groupBy("word").agg(begun.alias("sizes")), "phrase-words")
+
+    held = index.join(parts, "word").groupBy("row_key").agg(F.collect_list(F.struct("positions", "word", "sizes")).alias("_w"))
+    placed = F.flatten(F.transform("_w", lambda w: F.transform(
+        w["positions"], lambda at: F.struct(at.alias("at"), w["word"].alias("word"), w["sizes"].alias("sizes")))))
+    rows = held.select("row_key", F.explode(F.array(F.sort_array(placed))).alias("_w"))
+    starts = rows.select("row_key", "_w", F.posexplode("_w").alias("_i", "_first"))
+    starts = starts.select("row_key", "_w", "_i", F.col("_first.at").alias("at"), F.explode("_first.sizes").alias("size"))
+    side_by_side = starts.where(F.get("_w", F.col("_i") + F.col("size") - 1)["at"] == F.col("at") + F.col("size") - 1)
+    runs = side_by_side.select("row_key", "at", F.array_join(F.slice("_w", F.col("_i") + 1, F.col("size"))["word"], " ").alias("phrase"))
+    runs = runs.groupBy("row_key", "phrase").agg(F.sort_array(F.collect_list("at")).alias("positions"))
+
+    single = index.withColumnRenamed("word", "phrase").join(words.where(F.size("words") == 1), "phrase", "left_semi")
+    return single.select("phrase", "row_key", "positions").unionByName(runs.join(longer, "phrase", "left_semi"))
 
 
 def run_word_pairs(spark: SparkSession, tables: str) -> DataFrame:

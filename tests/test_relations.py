@@ -62,6 +62,18 @@ def test_phrases_in_sentences(spark, scratch):
         ("the end", "3", [3]), ("the end", "5", [1]), ("the the", "3", [1, 2])]
 
 
+def test_phrase_search_stores_no_row_per_phrase_and_sentence(spark, scratch, monkeypatch):
+    """Every sentence holds the words of every phrase, but few of them side by side."""
+    kept, words = [], [f"w{i:02}" for i in range(12)]
+    monkeypatch.setattr(pairs, "stored", lambda df, purpose, store=pairs.stored: kept.append(store(df, purpose)) or kept[-1])
+    cells = spark.createDataFrame([(f"{k}", "content", "", " ".join([*words[:6], "between", *words[6:]]), 1) for k in range(40)], CELLS)
+    asked = spark.createDataFrame([(f"{a} {b}",) for a, b in itertools.permutations(words, 2)], "phrase string")
+    found = pairs.phrase_search(word_index(cells, f"{scratch}/common-words"), asked)
+    places = {f"{a} {b}": [i + 1 + (i > 5)] for i, (a, b) in enumerate(itertools.pairwise(words)) if i != 5}
+    assert sorted(map(tuple, found.collect())) == sorted((p, f"{k}", at) for p, at in places.items() for k in range(40))
+    assert sum(df.count() for df in kept) < 400
+
+
 def test_lookalikes_equal_brute_force(spark):
     rnd = random.Random(5)
     names = {"".join(rnd.choices("abé𝒳", k=rnd.randint(1, 5))) for _ in range(150)} | {"shop.example", "sh0p.example", "shhop.example", "hsop.example", "Shop.example"}
