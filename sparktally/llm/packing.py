@@ -18,6 +18,16 @@ from sparktally.session import stored
 REPEATS, LENGTH = 1.2, 0.75
 
 
+def counted_terms(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a document, ascending, and how often each occurs.
+
+    A stable sort of 16-bit numbers is a radix sort, many times faster than the sort of `np.unique`.
+    """
+    ids = np.sort(ids, kind="stable")
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[starts], np.diff(np.append(starts, len(ids)))
+
+
 class Weights:
     """BM25 weights of the terms of a document, terms being token ids."""
 
@@ -27,7 +37,7 @@ class Weights:
 
     def of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The terms of a document and their weights."""
-        terms, n = np.unique(ids, return_counts=True)
+        terms, n = counted_terms(ids)
         evened = REPEATS * (1 - LENGTH + LENGTH * len(ids) / self.mean_length)
         return terms, self.rarity[terms] * (n * (REPEATS + 1) / (n + evened)).astype(np.float32)
 
@@ -131,7 +141,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = 1, window: int = 2048,
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms, n = np.unique(np.concatenate([np.unique(np.frombuffer(x, kind)) for x in batch["ids"].to_pylist()]), return_counts=True)
+        terms, n = counted_terms(np.concatenate([counted_terms(np.frombuffer(x, kind))[0] for x in batch["ids"].to_pylist()]))
         return pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int64)), pa.array(n)], ["id", "n"])
 
     encoded = stored(map_batches(docs.select(F.col("doc_id").cast("long"), "text"), encode, "doc_id long, ids binary"), "token-ids", "zstd")

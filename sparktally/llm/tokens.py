@@ -23,11 +23,8 @@ SPACE, WORD = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 MARKS = r".,!?:;#$%&*()"
 PIECES = re.compile(rf" ?[a-zA-Z]++(?=[ \n{MARKS}])|{SPACE}*+(?:[^\W_İ]++(?![^\s{MARKS}]|[\x1c-\x1f])|{WORD}+)|{SPACE}+")
 BORDER = re.compile(f"(?<={WORD}){SPACE}")
-#: A word of Latin letters, each with one letter as its lower case (so without İ).
-LATIN = re.compile(r"[a-zA-ZÀ-ÖØ-öø-įı-ɏ]+")
-#: Words in lower case and without marks whose ids are remembered, for all forms in which they occur.
-MOST_ROOTS = 500_000
-
+#: A word of Latin letters, each with one letter as its lower case (so without İ), and the marks after it.
+LATIN = rf"^(?P<root>[a-zA-ZÀ-ÖØ-öø-įı-ɏ]+)(?P<marks>[{MARKS}]*)$"
 
 #: Bytes that a remembered piece takes beside its characters and ids.
 ENTRY = 180
@@ -88,10 +85,12 @@ class PieceMemory:
 
 
 class WordMemory(PieceMemory):
-    """For a vocabulary that drops white space and spells a word alike anywhere: its pieces are words.
+    """For a vocabulary that drops white space and case and spells a word alike anywhere.
 
-    Arrow cuts a batch into words and numbers the distinct ones, so that Python looks up each once a
-    batch; their ids are then put together in the order of the text.
+    Its pieces are words. To the model, Latin letters are one word and the marks after them another, so
+    both are remembered for themselves, letters A-Z in lower case. Arrow cuts a batch into words and
+    numbers the distinct ones, so that Python looks up each once a batch; their ids are then put
+    together in the order of the text.
     """
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -99,20 +98,33 @@ class WordMemory(PieceMemory):
         for batch in balanced(texts, self.batch):
             words = pc.ascii_split_whitespace(pa.array([part for _, part in batch], pa.string()))
             numbered = words.flatten().dictionary_encode()
-            distinct = numbered.dictionary.to_pylist()
+            cut = pc.extract_regex(numbered.dictionary, LATIN)
+            roots = pc.coalesce(pc.ascii_lower(pc.struct_field(cut, "root")), numbered.dictionary).dictionary_encode()
+            marks = pc.fill_null(pc.struct_field(cut, "marks"), "").dictionary_encode()
+            distinct = [*roots.dictionary.to_numpy(zero_copy_only=False), *marks.dictionary.to_numpy(zero_copy_only=False)]
             ids = list(map(self.learn(set(distinct)).__getitem__, distinct))
-            sizes = np.fromiter(map(len, ids), np.int32, len(ids)) >> 2
-            starts, which = np.cumsum(sizes, dtype=np.int32) - sizes, numbered.indices.to_numpy()
-            sizes = sizes[which]
-            ends = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
-            places = np.repeat(starts[which] - ends[:-1], sizes) + np.arange(ends[-1], dtype=np.int32)
-            joined = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
-            cuts = (4 * ends[words.offsets.to_numpy()].astype(np.int64)).tolist()
+            pieces = np.stack((roots.indices.to_numpy(), marks.indices.to_numpy() + np.int32(len(roots.dictionary))), axis=1)
+            spelled, ends = gathered(np.frombuffer(b"".join(ids), "<u4"), sizes_of(ids), pieces.ravel())
+            joined, ends = gathered(spelled, np.diff(ends[::2]), numbered.indices.to_numpy())
+            joined, cuts = joined.tobytes(), (4 * ends[words.offsets.to_numpy()].astype(np.int64)).tolist()
             for (i, _), a, b in zip(batch, cuts, cuts[1:]):
                 out[i] = out[i] + joined[a:b] if out[i] else joined[a:b]
         return out
 
 
+def sizes_of(ids: list[bytes]) -> np.ndarray:
+    """How many ids each entry holds."""
+    return np.fromiter(map(len, ids), np.int32, len(ids)) >> 2
+
+
+def gathered(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of entries `which`, in that order, and where each begins; `ids` holds entries of `sizes` ids side by side."""
+    starts = np.cumsum(sizes, dtype=np.int32) - sizes
+    sizes = sizes[which]
+    ends = np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32))
+    return ids[np.repeat(starts[which] - ends[:-1], sizes) + np.arange(ends[-1], dtype=np.int32)], ends
+
+
 @functools.cache
 def library_memory(path: str) -> PieceMemory:
     """One encoder per Python worker and vocabulary file of the tokenizers library."""
@@ -134,38 +146,25 @@ def library_memory(path: str) -> PieceMemory:
             [(self[point], _)] = tokenizer.pre_tokenizer.pre_tokenize_str(chr(point).lower())
             return self[point]
 
-    letters = Letters()
-
-    roots: dict[str, bytes] = {}
-
-    def spelled(word: str) -> bytes:
-        if len(roots) > MOST_ROOTS:
-            roots.clear()
-        roots[word] = ids = array("I", [token.id for token in model.tokenize(word)]).tobytes()
-        return ids
+    letters, latin = Letters(), re.compile(LATIN)
 
     def encode_words(pieces: list[str]) -> list[bytes]:
-        """To the model, Latin letters are one word and the marks after them another, found without its patterns."""
+        """The model spells Latin letters by itself, without the patterns that find words."""
         out, others = [], []
         for piece in pieces:
-            word = piece.rstrip(MARKS)
-            if word.isascii() and word.isalpha():
-                root = word.lower()
-            elif LATIN.fullmatch(word):
-                root = word.translate(letters)
-            else:
-                others.append(len(out))
-                out.append(b"")
-                continue
-            ids = roots.get(root) or spelled(root)
-            marks = piece[len(word) :]
-            out.append(ids + (roots.get(marks) or spelled(marks)) if marks else ids)
+            if not (piece.isascii() and piece.isalpha()):
+                if not latin.match(piece):
+                    others.append(len(out))
+                    out.append(b"")
+                    continue
+                piece = piece.translate(letters)
+            out.append(array("I", [token.id for token in model.tokenize(piece)]).tobytes())
         for i, ids in zip(others, encode_any([pieces[i] for i in others])):
             out[i] = ids
         return out
 
     drops_case_and_space = encode_any(["\n Words"]) == encode_any(["words"])
-    return WordMemory(encode_words, batch=1 << 23) if drops_case_and_space else PieceMemory(encode_any)
+    return WordMemory(encode_words, most=3 << 26, batch=1 << 23) if drops_case_and_space else PieceMemory(encode_any)
 
 
 def id_type(path: str) -> type:

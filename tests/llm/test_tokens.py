@@ -33,6 +33,12 @@ def test_pieces_encode_like_whole_texts(name):
     memory.batch = usual
 
 
+def test_forms_of_a_word_are_remembered_once():
+    memory = library_memory(tokenizer_file("word_bpe_49k.json"))
+    memory.encode(["Quixotry quixotry, QUIXOTRY. quixotry!?"])
+    assert [w for w in memory.known if "quixotry" in w.lower()] == ["quixotry"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_byte_pairs_encode_like_the_library(name):
     path = tokenizer_file(name)
