@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +18,39 @@ from sparktally.session import new_work_folder, stored
 # Log-likelihood ratio that chance alone exceeds once in a thousand times (chi-square, one degree).
 SIGNIFICANT = 10.83
 
+# Pairs that one task counts, which takes about 200 MB of its memory if half of them are distinct.
+PAIRS_PER_TASK = 1_250_000
+
+# Fewer words than this are dealt to several tasks, so that the list of them stays small.
+MOST_SHARED_WORDS = 10_000
 
-def near_pairs(text_lines: DataFrame, reach: int = 4) -> DataFrame:
+
+def near_pairs(text_lines: DataFrame, reach: int = 4, deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(word_a, word_b): every token of a line with each of the next `reach` tokens.
 
-    The tokens of a line are paired with copies of themselves moved by 1 to `reach` places, which
-    takes time in proportion to its length.
+    Each token first gets the tokens that follow it as one text, in a time that grows with the length
+    of the line. `deal` may move these rows (word_a, line_id, next) to other tasks, which takes fewer
+    bytes than moving pairs, and may put other columns in place of line_id; they stay beside the pairs.
     """
-    tokens = corpus_lines(text_lines).select(F.explode(F.array(token_array("line"))).alias("words"))
-    moved = [
-        F.zip_with(
-            F.slice("words", 1, F.greatest(F.size("words") - n, F.lit(0))), F.slice("words", n + 1, F.size("words")),
-            lambda a, b: F.struct(a.alias("word_a"), b.alias("word_b")))
-        for n in range(1, reach + 1)
-    ]
-    return tokens.select(F.inline(F.concat(*moved)))
+    line_id = F.xxhash64("file_path", "line_no").alias("line_id")
+    lines = corpus_lines(text_lines).select(line_id, F.explode(F.array(token_array("line"))).alias("words"))
+    following = [F.slice("words", n + 1, F.size("words")) for n in range(1, reach + 1)]
+    names = [f"_{n}" for n in range(1, reach + 1)]
+    places = lines.select("line_id", F.inline(F.arrays_zip("words", *following)).alias("word_a", *names))
+    rows = places.where(F.col("_1").isNotNull()).select("word_a", "line_id", F.concat_ws(" ", *names).alias("next"))
+    rows = deal(rows) if deal else rows.drop("line_id")
+    return rows.select(*[c for c in rows.columns if c != "next"], F.explode(F.split("next", " ")).alias("word_b"))
+
+
+def pair_totals(text_lines: DataFrame, reach: int = 4) -> DataFrame:
+    """(word, firsts, seconds): how many of the `near_pairs` have the word first, and how many second.
+
+    Both follow from the places of a word in its lines, so no pair is made.
+    """
+    words = corpus_lines(text_lines).select(F.explode(F.array(token_array("line"))).alias("words"))
+    places = words.select(F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    after, before = F.least(F.col("size") - F.col("place") - 1, F.lit(reach)), F.least("place", F.lit(reach))
+    return places.groupBy("word").agg(F.sum(after).alias("firsts"), F.sum(before).alias("seconds"))
 
 
 def log_likelihood(together: str, a: str, b: str, total: str):
@@ -49,14 +69,28 @@ def word_pairs(text_lines: DataFrame, reach: int = 4, least: int = 2, score: flo
     """(word_a, word_b, cnt, expected, score): words that follow each other closely more often than chance explains.
 
     `cnt` pairs of tokens at most `reach` places apart have word_a first and word_b second; `expected`
-    is that number if the words were independent. Pairs are counted once and stored. The totals of each
-    word come from these counts and are stored too, so that the joins can split a very common word.
+    is that number if the words were independent. All pairs that begin with one word are counted in one
+    task, and the number of pairs sets the number of tasks, so that the counts of a task fit in memory at
+    any size of the corpus. Words that begin too many pairs for one task are dealt to several by line, and
+    their counts are added up. The totals of each word are stored, so that the joins can split a common word.
     """
-    counts = stored(near_pairs(text_lines, reach).groupBy("word_a", "word_b").agg(F.count("*").alias("cnt")), "pair-counts")
-    firsts = stored(counts.groupBy("word_a").agg(F.sum("cnt").cast("double").alias("_a")), "first-words")
-    seconds = stored(counts.groupBy("word_b").agg(F.sum("cnt").cast("double").alias("_b")), "second-words")
-    total = firsts.select(F.sum("_a")).scalar()
-    both = counts.where(F.col("cnt") >= least).join(firsts, "word_a").join(seconds, "word_b").withColumn("_n", total)
+    totals = stored(pair_totals(text_lines, reach), "pair-totals")
+    total = totals.agg(F.sum("firsts")).first()[0] or 0
+    tasks = total // PAIRS_PER_TASK + 1
+    frequent = totals.where(F.col("firsts") > max(PAIRS_PER_TASK, total // MOST_SHARED_WORDS)).select(
+        F.col("word").alias("word_a"), F.ceil(F.col("firsts") / PAIRS_PER_TASK).alias("_shares"))
+
+    def by_first_word(rows: DataFrame) -> DataFrame:
+        shared = rows.join(F.broadcast(frequent), "word_a", "left")
+        return shared.select("word_a", F.expr("pmod(line_id, _shares)").alias("share"), "next").repartition(tasks, "word_a", "share")
+
+    counts = near_pairs(text_lines, reach, by_first_word).groupBy("word_a", "share", "word_b").agg(F.count("*").alias("cnt"))
+    counts = stored(counts.where(F.col("share").isNotNull() | (F.col("cnt") >= least)), "pair-counts")
+    added = counts.where(F.col("share").isNotNull()).groupBy("word_a", "word_b").agg(F.sum("cnt").alias("cnt"))
+    repeated = counts.where(F.col("share").isNull()).drop("share").unionByName(added.where(F.col("cnt") >= least))
+    firsts = totals.select(F.col("word").alias("word_a"), F.col("firsts").cast("double").alias("_a"))
+    seconds = totals.select(F.col("word").alias("word_b"), F.col("seconds").cast("double").alias("_b"))
+    both = repeated.join(firsts, "word_a").join(seconds, "word_b").withColumn("_n", F.lit(float(total)))
     scored = both.select(
         "word_a", "word_b", "cnt", F.expr("_a * _b / _n").alias("expected"), log_likelihood("cnt", "_a", "_b", "_n").alias("score"))
     return scored.where((F.col("cnt") > F.col("expected")) & (F.col("score") >= score))

@@ -6,6 +6,8 @@ import datetime as dt
 import itertools
 import os
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,36 @@ def test_pairs_of_a_line(spark):
     assert sorted(map(tuple, pairs.near_pairs(lines).collect())) == expected
 
 
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    """A word that begins a third of all pairs, equal lines, rows that appear twice, a null and an empty line."""
+    texts = [*(f"the w{i % 7} of the w{i % 5} x{i}" for i in range(60)), "the end", "the end", "", None, "one"]
+    rows = [("/a/x.txt", i + 1, text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame([*rows, *rows[:9]], "file_path string, line_no bigint, line string")
+    near = Counter()
+    for _, _, text in [*rows, *rows[:9]]:
+        words = (text or "").split()
+        near.update((a, b) for i, a in enumerate(words) for b in words[i + 1:i + 5])
+    first, second = Counter(), Counter()
+    for (a, b), n in near.items():
+        first[a] += n
+        second[b] += n
+    expected = {(a, b, n, first[a] * second[b] / near.total()) for (a, b), n in near.items() if n >= 2}
+
+    tasks = []
+
+    def stored(df, purpose, store=pairs.stored):
+        plan = df._jdf.queryExecution().toString()
+        tasks.extend(int(n) for n in re.findall(r"hashpartitioning\(word_a#\d+, share#\d+L?, (\d+)\)", plan))
+        return store(df, purpose)
+
+    monkeypatch.setattr(pairs, "stored", stored)
+    for size in (1_000_000, 100):
+        monkeypatch.setattr(pairs, "PAIRS_PER_TASK", size)
+        found = pairs.word_pairs(lines, score=0).collect()
+        assert {tuple(r)[:4] for r in found} == {r for r in expected if r[2] > r[3]} and len(found) == len({tuple(r)[:2] for r in found})
+    assert set(tasks) == {near.total() // 100 + 1}
+
+
 def test_phrases_in_sentences(spark, scratch):
     sentences = {"1": "a b a b a", "2": "b a, b\ta", "3": "the the the end", "4": "", "5": "the end of a b"}
     cells = spark.createDataFrame([(k, "content", "", v, 1) for k, v in sentences.items()], CELLS)
