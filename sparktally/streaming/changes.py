Read the changes of a micro-batch once when counting domains by hour

Symptom: domain_rank_hourly_stream went through the stored changes of each micro-batch several times: once for new values, once for replaced ones, once to choose ranges for writing and once to write.
Evidence: Over 0.04 GB the profiler counted 273 MB of shuffle and 24 tasks in each stage that counts domains, half of them only looking for replaced values; the plan had 27 exchanges and 20 reads of stored rows.
Fix: One pass gives new and replaced values together. Rows are brought together by day without being sampled first, and old values are joined by the columns the batch is already grouped by, so that its rows stay where they are.
Effect: at 1 GB of input CPU 841 -> 734 s, shuffle 2.96 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 16.61 -> 10.88 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2866 -> 2502 s, shuffle 16.81 -> 12.77 GB, spill 0.00 -> 0.00 GB, read 99.51 -> 65.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 900 -> 753 s, shuffle 2.93 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 16.50 -> 10.75 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -83,21 +83,22 @@ def _merge(newest, spark, seen, key, carry, epoch, emit, partition, version, val
             earlier = earlier.where(F.col(partition).isin(touched))
         # Only values that the batch touches matter; a small batch is sent to them, so that they alone are shuffled.
         earlier = earlier.join(newest.select(*key), key, "left_semi")
-        old = earlier.groupBy(*key).agg(F.max(F.struct(version, value)).alias("_old"))
-        merged = newest.join(old, key, "left")
+        # Grouped and joined by the same columns as the batch, whose rows then stay where they are.
+        old = earlier.groupBy(*key, *carry).agg(F.max(F.struct(version, value)).alias("_old"))
+        merged = newest.join(old, [*key, *carry], "left")
     else:
         merged = newest.withColumn("_old", F.lit(None).cast(newest.schema["_new"].dataType))
     changed = merged.where(F.col("_old").isNull() | (F.col("_new") > F.col("_old"))).persist()
     try:
-        added = changed.select(*key, F.col("_new.version").alias(version), F.col("_new.value").alias(value), F.lit(1).alias("sign"))
-        removed = changed.where(F.col("_old").isNotNull()).select(
-            *key, F.col("_old.version").alias(version), F.col("_old.value").alias(value), F.lit(-1).alias("sign")
-        )
-        emit(added.unionByName(removed))
+        added, removed = (
+            F.struct(F.col(f"{side}.version").alias(version), F.col(f"{side}.value").alias(value), F.lit(sign).alias("sign"))
+            for side, sign in (("_new", 1), ("_old", -1)))
+        signed = F.when(F.col("_old").isNull(), F.array(added)).otherwise(F.array(added, removed))
+        emit(changed.select(*key, F.inline(signed)))
         rows = changed.select(*key, *carry, F.col("_new.version").alias(version), F.col("_new.value").alias(value))
         if partition:
-            # Each task then writes few partition folders, not one file in every folder it holds.
-            rows = rows.repartitionByRange(partition, *key)
+            # Each task then writes few partition folders, not one file in every folder it holds; large ones are split.
+            rows = rows.hint("rebalance", partition)
         parts = [partition, "epoch"] if partition else ["epoch"]
         rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"

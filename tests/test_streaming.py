@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from sparktally.sources.store import KeyedStore
@@ -68,8 +69,6 @@ def test_hourly_counts_keep_greatest_value_per_observation(spark, scratch):
 
 
 def test_put_streams_drop_replays_and_apply_newest(spark, scratch):
-    import datetime as dt
-
     src = f"{scratch}/src"
     schema = jobs.PUT_LOG_SCHEMA
     t0 = dt.datetime(2026, 1, 1, 0, 0, 0, 123456, tzinfo=dt.timezone.utc)
@@ -132,3 +131,27 @@ def test_differences_take_missing_counts_as_zero(spark):
     counts = spark.createDataFrame([("a", 9), ("b", 1), ("e", 6)], "word string, cnt bigint")
     assert sorted(map(tuple, jobs.word_count_differences(stored, counts).collect())) == [
         ("a", 7, 9, 2), ("b", None, 1, 1), ("c", None, None, 0), ("d", 2, None, -2), ("e", None, 6, 6)]
+
+
+def test_changes_are_read_once_and_replace_older_values(spark, scratch):
+    """Repeats, older and equal values, rows without a key, a value or a day, in two batches."""
+    from sparktally.streaming.changes import apply_newest_values
+
+    schema = "key string, observed bigint, version bigint, value string, day date"
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    batches = [
+        [("a", 1, 0, "m", d1), ("a", 1, 0, "k", d1), ("b", 1, 0, "m", d1), ("c", 2, 0, "m", d2), (None, 1, 0, "n", d1), ("d", None, 0, "m", None), ("e", 1, 0, None, d1)],
+        [("a", 1, 0, "z", d1), ("a", 1, 0, "z", d1), ("b", 1, 0, "b", d1), ("c", 2, 0, "m", d2), (None, 1, 0, "n", d1), ("d", None, 0, "m", None), ("e", 1, 0, "v", d1)],
+    ]
+    emitted = []
+
+    def emit(changes):
+        assert changes._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+        emitted.append(sorted((tuple(r) for r in changes.select("key", "value", "sign").collect()), key=str))
+
+    for epoch, rows in enumerate(batches):
+        apply_newest_values(spark.createDataFrame(rows, schema), f"{scratch}/seen", ["key", "observed"], epoch, emit, partition="day")
+    assert emitted == [
+        [("a", "m", 1), ("b", "m", 1), ("c", "m", 1), ("d", "m", 1), ("e", None, 1), (None, "n", 1)],
+        [("a", "m", -1), ("a", "z", 1), ("d", "m", 1), ("e", "v", 1), ("e", None, -1), (None, "n", 1)],
+    ]
